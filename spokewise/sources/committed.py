@@ -1,0 +1,98 @@
+"""A Parquet folder whose contents change only by committed segments.
+
+Layout under ``root``::
+
+    segments/<id>/   the Parquet data of one write
+    _commits/<id>/   a one-row JSON marker, written after the data is complete
+
+Readers see only segments with a marker, so a write that stops half way is
+invisible and a rerun simply writes a new segment. An ``append`` commit adds
+its segment to the live set; a ``replace`` commit makes its segment the only
+live one. Nothing is ever deleted or renamed, which keeps commits safe on
+object stores without an atomic rename.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+_MARKER = StructType([StructField("segment", StringType()), StructField("mode", StringType())])
+MODES = ("append", "replace")
+
+
+class CommittedFolder:
+    """A table stored as committed Parquet segments under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _segment_path(self, segment: str) -> str:
+        return f"{self.root}/segments/{segment}"
+
+    def _markers(self) -> list[tuple[str, str]]:
+        try:
+            reader = self.spark.read.schema(_MARKER).option("recursiveFileLookup", "true")
+            rows = reader.json(f"{self.root}/_commits").collect()
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+                return []
+            raise
+        return sorted((row.segment, row.mode) for row in rows if row.segment)
+
+    def live_segments(self) -> list[str]:
+        """Segments visible to readers, oldest first."""
+        live: list[str] = []
+        for segment, mode in self._markers():
+            live = [segment] if mode == "replace" else [*live, segment]
+        return live
+
+    def write_segment(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as a new, not yet visible segment and return its id.
+
+        Segment ids start with the time in nanoseconds, so their order is the
+        order of the writes.
+        """
+        segment = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self._segment_path(segment))
+        return segment
+
+    def mark(self, segment: str, mode: str) -> None:
+        """Make a written segment visible: the commit point."""
+        if mode not in MODES:
+            raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
+        marker = self.spark.createDataFrame([(segment, mode)], _MARKER).coalesce(1)
+        marker.write.mode("errorifexists").json(f"{self.root}/_commits/{segment}")
+
+    def commit(self, df: DataFrame, mode: str = "append", partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as a segment and commit it; returns the segment id."""
+        segment = self.write_segment(df, partition_by)
+        self.mark(segment, mode)
+        return segment
+
+    def segment_rows(self, segment: str) -> int:
+        """Rows in a written segment (answered from Parquet footers)."""
+        return self.spark.read.parquet(self._segment_path(segment)).count()
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The union of the live segments; empty (with ``schema``) before any commit."""
+        paths = [self._segment_path(s) for s in self.live_segments()]
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"nothing committed under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        if len(paths) == 1:
+            return self.spark.read.option("basePath", paths[0]).parquet(paths[0])
+        frames = [self.spark.read.parquet(p) for p in paths]
+        result = frames[0]
+        for frame in frames[1:]:
+            result = result.unionByName(frame, allowMissingColumns=True)
+        return result
