@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import full_name
 from spokewise.operators import union_shards
+from spokewise.plans import sql_text as sql
 from spokewise.plans.datasets import sales_lines
 from spokewise.sources.tables import RetailTables
 
@@ -121,3 +122,46 @@ def single_order_customers(tables: RetailTables) -> DataFrame:
 def single_order_customer_count(tables: RetailTables) -> DataFrame:
     """Number of customers who placed exactly one distinct order."""
     return single_order_customers(tables).agg(F.count(F.lit(1)).alias("customer_count"))
+
+
+# Reference SQL (DuckDB) stating what each report returns; see ``sql_text``.
+
+INACTIVE_CUSTOMERS_SQL = sql.statement(
+    body="""
+SELECT c.* FROM customers c
+WHERE NOT EXISTS (SELECT 1 FROM lines l WHERE l.customer_key = c.customer_key)"""
+)
+
+_NO_QUANTITY = """no_quantity AS (
+  SELECT c.full_name, l.order_quantity
+  FROM named c LEFT JOIN lines l ON c.customer_key = l.customer_key
+  WHERE l.order_quantity IS NULL)"""
+
+INACTIVE_CUSTOMER_NAMES_SQL = sql.statement(_NO_QUANTITY, body="SELECT full_name, order_quantity FROM no_quantity")
+
+INACTIVE_CUSTOMER_COUNT_SQL = sql.statement(
+    _NO_QUANTITY, body="SELECT count(full_name) AS customer_count FROM no_quantity"
+)
+
+CUSTOMER_COUNT_SQL = sql.statement(body="SELECT count(first_name || ' ' || last_name) AS customer_count FROM customers")
+
+_ONE_UNIT = """one_unit AS (
+  SELECT DISTINCT c.full_name, l.order_quantity
+  FROM named c LEFT JOIN lines l ON c.customer_key = l.customer_key
+  WHERE l.order_quantity = 1)"""
+
+SINGLE_UNIT_BUYERS_SQL = sql.statement(_ONE_UNIT, body="SELECT full_name, order_quantity FROM one_unit")
+
+SINGLE_UNIT_BUYER_COUNT_SQL = sql.statement(
+    _ONE_UNIT, body="SELECT count(DISTINCT full_name) AS customer_count FROM one_unit"
+)
+
+_ONE_ORDER = """one_order AS (
+  SELECT c.customer_key, c.full_name
+  FROM named c
+  JOIN (SELECT customer_key FROM lines GROUP BY customer_key HAVING count(DISTINCT order_number) = 1) o
+    ON c.customer_key = o.customer_key)"""
+
+SINGLE_ORDER_CUSTOMERS_SQL = sql.statement(_ONE_ORDER, body="SELECT customer_key, full_name FROM one_order")
+
+SINGLE_ORDER_CUSTOMER_COUNT_SQL = sql.statement(_ONE_ORDER, body="SELECT count(*) AS customer_count FROM one_order")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import exact_ratio, to_double
 from spokewise.operators import ranked, top_n
+from spokewise.plans import sql_text as sql
 from spokewise.plans.common import asc_first, desc_rounded, period_totals, rounded
 from spokewise.sources.tables import RetailTables
 
@@ -57,3 +58,75 @@ def best_subcategory_per_year(tables: RetailTables, attribution: str = "line") -
     totals = period_totals(tables, ["year"], ["subcategory_name"], attribution)
     best = top_n(totals, [desc_rounded("revenue", 3), asc_first("subcategory_name")], 1, within=["year"])
     return best.select("year", "subcategory_name", rounded("revenue", 3), "rank")
+
+
+# Reference SQL (DuckDB) stating what each report returns; see ``sql_text``.
+
+REVENUE_BY_CATEGORY_SQL = sql.statement(
+    body=f"""
+SELECT category_name, {sql.money("sum(revenue)", 3)} AS revenue
+FROM categorized GROUP BY category_name ORDER BY revenue DESC NULLS LAST"""
+)
+
+AVG_REVENUE_BY_CATEGORY_SQL = sql.statement(
+    body=f"""
+SELECT category_name, {sql.exact_ratio("sum(revenue)", "count(revenue)", 3)} AS avg_revenue
+FROM categorized GROUP BY category_name ORDER BY avg_revenue DESC NULLS LAST"""
+)
+
+AVG_REVENUE_BY_SUBCATEGORY_SQL = sql.statement(
+    body=f"""
+SELECT subcategory_name, {sql.exact_ratio("sum(revenue)", "count(revenue)", 3)} AS avg_revenue
+FROM subcategorized GROUP BY subcategory_name ORDER BY avg_revenue DESC NULLS LAST"""
+)
+
+TOP_SUBCATEGORIES_SQL = sql.statement(
+    body=f"""
+SELECT subcategory_name, {sql.money("sum(revenue)", 3)} AS revenue,
+       CAST(row_number() OVER (ORDER BY round(sum(revenue), 3) DESC NULLS LAST,
+            subcategory_name ASC NULLS FIRST) AS INTEGER) AS rank
+FROM subcategorized GROUP BY subcategory_name
+QUALIFY rank <= 5"""
+)
+
+
+def _categories_in_year_sql(cte: str, source: str) -> str:
+    return sql.statement(
+        cte,
+        body=f"""
+SELECT year, category_name, {sql.money("sum(revenue)", 3)} AS revenue,
+       CAST(row_number() OVER (PARTITION BY year ORDER BY round(sum(revenue), 3) DESC NULLS LAST,
+            category_name ASC NULLS FIRST) AS INTEGER) AS rank
+FROM {source} GROUP BY year, category_name""",
+    )
+
+
+def _years_in_category_sql(cte: str, source: str) -> str:
+    return sql.statement(
+        cte,
+        body=f"""
+SELECT year, category_name, {sql.money("sum(revenue)", 3)} AS revenue,
+       CAST(row_number() OVER (PARTITION BY category_name ORDER BY round(sum(revenue), 3) DESC NULLS LAST,
+            year ASC NULLS FIRST) AS INTEGER) AS rank
+FROM {source} GROUP BY year, category_name""",
+    )
+
+
+def _best_subcategory_sql(cte: str, source: str) -> str:
+    return sql.statement(
+        cte,
+        body=f"""
+SELECT year, subcategory_name, {sql.money("sum(revenue)", 3)} AS revenue,
+       CAST(row_number() OVER (PARTITION BY year ORDER BY round(sum(revenue), 3) DESC NULLS LAST,
+            subcategory_name ASC NULLS FIRST) AS INTEGER) AS rank
+FROM {source} GROUP BY year, subcategory_name
+QUALIFY rank = 1""",
+    )
+
+
+CATEGORIES_RANKED_IN_YEAR_PAIRED_SQL = _categories_in_year_sql(sql.CATEGORY_PAIRS, "category_pairs")
+CATEGORIES_RANKED_IN_YEAR_BY_LINE_SQL = _categories_in_year_sql(sql.CATEGORY_BY_LINE, "category_by_line")
+YEARS_RANKED_IN_CATEGORY_PAIRED_SQL = _years_in_category_sql(sql.CATEGORY_PAIRS, "category_pairs")
+YEARS_RANKED_IN_CATEGORY_BY_LINE_SQL = _years_in_category_sql(sql.CATEGORY_BY_LINE, "category_by_line")
+BEST_SUBCATEGORY_PER_YEAR_PAIRED_SQL = _best_subcategory_sql(sql.SUBCATEGORY_PAIRS, "subcategory_pairs")
+BEST_SUBCATEGORY_PER_YEAR_BY_LINE_SQL = _best_subcategory_sql(sql.SUBCATEGORY_BY_LINE, "subcategory_by_line")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import full_name
 from spokewise.operators import priced_totals, top_n, union_shards
+from spokewise.plans import sql_text as sql
 from spokewise.plans.common import asc_first, customer_names, desc_rounded, rounded
 from spokewise.plans.datasets import dated, sales_lines
 from spokewise.sources.tables import RetailTables
@@ -136,3 +137,103 @@ def top_customers_by_orders(tables: RetailTables, n: int = 3) -> DataFrame:
     )
     best = top_n(per_key, [F.col("order_count").desc_nulls_last(), asc_first("customer_key")], n, within=["year"])
     return best.select("customer_key", "full_name", "year", "order_count", "rank")
+
+
+# Reference SQL (DuckDB) stating what each report returns; see ``sql_text``.
+
+TOP_CUSTOMERS_BY_UNITS_SQL = sql.statement(
+    """per_name AS (
+  SELECT c.full_name, CAST(year(l.order_date) AS INTEGER) AS year, CAST(sum(l.order_quantity) AS BIGINT) AS units
+  FROM lines l JOIN named c ON l.customer_key = c.customer_key
+  GROUP BY 1, 2)""",
+    body="""
+SELECT full_name, year, units,
+       CAST(row_number() OVER (PARTITION BY year ORDER BY units DESC NULLS LAST, full_name ASC NULLS FIRST)
+            AS INTEGER) AS rank
+FROM per_name QUALIFY rank <= 3""",
+)
+
+TOP_CUSTOMERS_BY_UNITS_BY_KEY_SQL = sql.statement(
+    """per_key AS (
+  SELECT c.customer_key, c.full_name, CAST(year(l.order_date) AS INTEGER) AS year,
+         CAST(sum(l.order_quantity) AS BIGINT) AS units
+  FROM lines l JOIN named c ON l.customer_key = c.customer_key
+  GROUP BY 1, 2, 3)""",
+    body="""
+SELECT customer_key, full_name, year, units,
+       CAST(row_number() OVER (PARTITION BY year ORDER BY units DESC NULLS LAST, customer_key ASC)
+            AS INTEGER) AS rank
+FROM per_key QUALIFY rank <= 3""",
+)
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = sql.statement(
+    body=f"""
+SELECT c.full_name, {sql.money("sum(p.revenue)", 3)} AS revenue,
+       CAST(row_number() OVER (ORDER BY round(sum(p.revenue), 3) DESC NULLS LAST, c.full_name ASC NULLS FIRST)
+            AS INTEGER) AS rank
+FROM priced p JOIN named c ON p.customer_key = c.customer_key
+GROUP BY c.full_name QUALIFY rank <= 10"""
+)
+
+TOP_CUSTOMERS_BY_REVENUE_BY_KEY_SQL = sql.statement(
+    body=f"""
+SELECT c.customer_key, c.full_name, {sql.money("sum(p.revenue)", 3)} AS revenue,
+       CAST(row_number() OVER (ORDER BY round(sum(p.revenue), 3) DESC NULLS LAST, c.customer_key ASC)
+            AS INTEGER) AS rank
+FROM priced p JOIN named c ON p.customer_key = c.customer_key
+GROUP BY c.customer_key, c.full_name QUALIFY rank <= 10"""
+)
+
+CUSTOMER_PROFITABILITY_SQL = sql.statement(
+    body=f"""
+SELECT c.full_name, CAST(sum(p.order_quantity) AS BIGINT) AS units, {sql.money("sum(p.profit)", 3)} AS profit
+FROM priced p JOIN named c ON p.customer_key = c.customer_key
+GROUP BY c.full_name ORDER BY profit DESC NULLS LAST"""
+)
+
+CUSTOMER_PROFITABILITY_BY_KEY_SQL = sql.statement(
+    body=f"""
+SELECT c.customer_key, c.full_name, CAST(sum(p.order_quantity) AS BIGINT) AS units,
+       {sql.money("sum(p.profit)", 3)} AS profit
+FROM priced p JOIN named c ON p.customer_key = c.customer_key
+GROUP BY c.customer_key, c.full_name ORDER BY profit DESC NULLS LAST"""
+)
+
+CUSTOMERS_BY_INCOME_ASC_SQL = sql.statement(
+    body="""
+SELECT full_name, gender, annual_income,
+       CAST(row_number() OVER (ORDER BY annual_income ASC NULLS FIRST, customer_key ASC) AS INTEGER) AS rank
+FROM named QUALIFY rank <= 10"""
+)
+
+HIGHEST_INCOME_CUSTOMERS_SQL = sql.statement(
+    body="""
+SELECT customer_key, full_name, gender, annual_income,
+       CAST(row_number() OVER (ORDER BY annual_income DESC NULLS LAST, customer_key ASC) AS INTEGER) AS rank
+FROM named QUALIFY rank <= 10"""
+)
+
+INCOME_REVENUE_OVERLAP_SQL = sql.statement(
+    """earners AS (
+  SELECT customer_key, annual_income,
+         CAST(row_number() OVER (ORDER BY annual_income DESC NULLS LAST, customer_key ASC) AS INTEGER) AS rank
+  FROM customers QUALIFY rank <= 10)""",
+    """buyers AS (
+  SELECT customer_key FROM priced WHERE customer_key IS NOT NULL GROUP BY customer_key
+  QUALIFY row_number() OVER (ORDER BY round(sum(revenue), 3) DESC NULLS LAST, customer_key ASC) <= 10)""",
+    body="""
+SELECT e.customer_key, e.annual_income, e.rank, b.customer_key IS NOT NULL AS is_top_buyer
+FROM earners e LEFT JOIN buyers b ON e.customer_key = b.customer_key""",
+)
+
+TOP_CUSTOMERS_BY_ORDERS_SQL = sql.statement(
+    """per_key AS (
+  SELECT c.customer_key, c.full_name, CAST(year(l.order_date) AS INTEGER) AS year,
+         count(DISTINCT l.order_number) AS order_count
+  FROM lines l JOIN named c ON l.customer_key = c.customer_key
+  GROUP BY 1, 2, 3)""",
+    body="""
+SELECT customer_key, full_name, year, order_count,
+       CAST(row_number() OVER (PARTITION BY year ORDER BY order_count DESC, customer_key ASC) AS INTEGER) AS rank
+FROM per_key QUALIFY rank <= 3""",
+)

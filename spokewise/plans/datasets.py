@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import MONEY, line_cost, line_profit, line_revenue, period_columns
 from spokewise.operators import LINE_COLUMNS, TERRITORY_LINE_COLUMNS, consolidate, distinct_lines
+from spokewise.plans import sql_text as sql
 from spokewise.sources.tables import RetailTables
 
 PRODUCT_COLUMNS = (
@@ -123,3 +124,24 @@ def register_views(tables: RetailTables) -> list[str]:
     for name, build in VIEWS.items():
         build(tables).createOrReplaceTempView(name)
     return list(VIEWS)
+
+
+# Reference SQL (DuckDB) stating what each dataset holds; see ``sql_text``.
+
+_PRICED_SELECT = """subcategory_key, customer_key, product_name, model_name, product_color, product_size,
+       product_style, product_price, product_cost, order_quantity,
+       CAST(revenue AS DECIMAL(38,4)) AS revenue, CAST(cost AS DECIMAL(38,4)) AS cost,
+       CAST(profit AS DECIMAL(38,4)) AS profit"""
+
+ALL_ROWS_SQL = sql.statement(body="SELECT * FROM all_rows")
+SALES_LINES_SQL = sql.statement(body="SELECT * FROM lines")
+TERRITORY_SALES_LINES_SQL = sql.statement(body="SELECT * FROM territory_lines")
+REGIONS_SQL = sql.statement(body="SELECT * FROM region_keys")
+PRICED_LINES_SQL = sql.statement(body=f"SELECT {_PRICED_SELECT} FROM priced")
+DATED_PRICED_LINES_SQL = sql.statement(body=f"SELECT {_PRICED_SELECT}, order_date FROM priced")
+PROFIT_LINES_SQL = sql.statement(
+    body="""
+SELECT subcategory_key, customer_key, product_name, model_name, product_color, product_size,
+       product_style, product_price, product_cost, order_quantity, CAST(profit AS DECIMAL(38,4)) AS profit
+FROM priced"""
+)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import exact_percent, to_double
 from spokewise.operators import top_n
+from spokewise.plans import sql_text as sql
 from spokewise.plans.common import asc_first, desc_rounded, period_totals, rounded
 from spokewise.plans.datasets import register_views
 from spokewise.sources.tables import RetailTables
@@ -68,3 +69,43 @@ def units_by_product_color(tables: RetailTables, spark: SparkSession | None = No
     """Units per product colour, answered in Spark SQL over the ``priced_lines`` view."""
     register_views(tables)
     return (spark or tables.spark).sql(UNITS_BY_PRODUCT_COLOR_QUERY)
+
+
+# Reference SQL (DuckDB) stating what each report returns; see ``sql_text``.
+
+TOP_PRODUCTS_BY_UNITS_SQL = sql.statement(
+    body="""
+SELECT p.product_name, CAST(sum(l.order_quantity) AS BIGINT) AS units,
+       CAST(row_number() OVER (ORDER BY sum(l.order_quantity) DESC NULLS LAST, p.product_name ASC NULLS FIRST)
+            AS INTEGER) AS rank
+FROM lines l JOIN products p ON l.product_key = p.product_key
+GROUP BY p.product_name QUALIFY rank <= 10"""
+)
+
+TOP_PRODUCTS_BY_REVENUE_SQL = sql.statement(
+    body=f"""
+SELECT product_name, {sql.money("sum(revenue)", 3)} AS revenue
+FROM priced GROUP BY product_name
+ORDER BY round(sum(revenue), 3) DESC NULLS LAST, product_name ASC NULLS FIRST LIMIT 5"""
+)
+
+TOP_PRODUCTS_BY_PROFIT_SQL = sql.statement(
+    body="""
+SELECT product_name, CAST(sum(profit) AS DOUBLE) AS profit,
+       CAST(row_number() OVER (ORDER BY sum(profit) DESC NULLS LAST, product_name ASC NULLS FIRST) AS INTEGER)
+         AS rank
+FROM priced GROUP BY product_name QUALIFY rank <= 5"""
+)
+
+MARKUP_BY_PRODUCT_SQL = sql.statement(
+    body=f"""
+SELECT product_name, CAST(sum(revenue) AS DOUBLE) AS revenue, CAST(sum(cost) AS DOUBLE) AS cost,
+       CAST(sum(profit) AS DOUBLE) AS profit,
+       {sql.exact_ratio("100 * sum(profit)", "sum(cost)", 2)} AS markup_pct
+FROM priced GROUP BY product_name ORDER BY markup_pct DESC NULLS LAST"""
+)
+
+UNITS_BY_PRODUCT_COLOR_SQL = sql.statement(
+    body="""
+SELECT product_color, CAST(sum(order_quantity) AS BIGINT) AS units FROM priced GROUP BY product_color"""
+)

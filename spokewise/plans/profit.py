@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import MONEY, exact_percent, line_profit, ratio_double, to_double
 from spokewise.operators import priced_totals, ranked
+from spokewise.plans import sql_text as sql
 from spokewise.plans.common import asc_first, desc_rounded, period_totals, rounded
 from spokewise.plans.datasets import priced_lines, sales_lines
 from spokewise.sources.tables import RetailTables
@@ -123,3 +124,89 @@ def line_markup(tables: RetailTables) -> DataFrame:
         )
         .orderBy(F.col("markup_pct").desc_nulls_last())
     )
+
+
+# Reference SQL (DuckDB) stating what each report returns; see ``sql_text``.
+
+PROFIT_BY_CATEGORY_SQL = sql.statement(
+    body=f"""
+SELECT category_name, {sql.money("sum(profit)", 3)} AS profit,
+       CAST(row_number() OVER (ORDER BY round(sum(profit), 3) DESC NULLS LAST, category_name ASC NULLS FIRST)
+            AS INTEGER) AS rank
+FROM categorized GROUP BY category_name"""
+)
+
+PROFIT_BY_SUBCATEGORY_SQL = sql.statement(
+    body=f"""
+SELECT category_name, subcategory_name, {sql.money("sum(profit)", 3)} AS profit,
+       CAST(row_number() OVER (PARTITION BY category_name ORDER BY round(sum(profit), 3) DESC NULLS LAST,
+            subcategory_name ASC NULLS FIRST) AS INTEGER) AS rank
+FROM categorized GROUP BY category_name, subcategory_name"""
+)
+
+
+def _profit_years_sql(cte: str, source: str) -> str:
+    return sql.statement(
+        cte,
+        body=f"""
+SELECT year, category_name, {sql.money("sum(profit)", 3)} AS profit,
+       CAST(row_number() OVER (PARTITION BY category_name ORDER BY round(sum(profit), 3) DESC NULLS LAST,
+            year ASC NULLS FIRST) AS INTEGER) AS rank
+FROM {source} GROUP BY year, category_name""",
+    )
+
+
+def _profit_by_year_sql(cte: str, source: str) -> str:
+    return sql.statement(
+        cte,
+        body=f"""
+SELECT year, {sql.money("sum(cost)", 3)} AS cost, {sql.money("sum(profit)", 3)} AS profit
+FROM {source} GROUP BY year""",
+    )
+
+
+def _markup_by_year_sql(cte: str, source: str) -> str:
+    return sql.statement(
+        cte,
+        f"yearly AS (SELECT year, round(sum(cost), 3) AS cost, round(sum(profit), 3) AS profit "
+        f"FROM {source} GROUP BY year)",
+        body=f"""
+SELECT year, CAST(cost AS DOUBLE) AS cost, CAST(profit AS DOUBLE) AS profit,
+       {sql.exact_ratio("100 * profit", "cost", 3)} AS markup_pct
+FROM yearly ORDER BY profit DESC NULLS LAST""",
+    )
+
+
+PROFIT_YEARS_IN_CATEGORY_PAIRED_SQL = _profit_years_sql(sql.CATEGORY_PAIRS, "category_pairs")
+PROFIT_YEARS_IN_CATEGORY_BY_LINE_SQL = _profit_years_sql(sql.CATEGORY_BY_LINE, "category_by_line")
+PROFIT_BY_YEAR_PAIRED_SQL = _profit_by_year_sql(sql.PAIRS, "pairs")
+PROFIT_BY_YEAR_BY_LINE_SQL = _profit_by_year_sql(sql.BY_LINE, "by_line")
+MARKUP_BY_YEAR_PAIRED_SQL = _markup_by_year_sql(sql.PAIRS, "pairs")
+MARKUP_BY_YEAR_BY_LINE_SQL = _markup_by_year_sql(sql.BY_LINE, "by_line")
+
+AVG_LINE_PROFIT_SQL = sql.statement(body="SELECT CAST(sum(profit) AS DOUBLE) / count(profit) AS avg_profit FROM priced")
+
+PROFIT_BAND_LINES_SQL = sql.statement(
+    "stats AS (SELECT sum(profit) AS total, count(profit) AS counted FROM priced)",
+    body="""
+SELECT p.product_name, CAST(p.profit AS DOUBLE) AS profit,
+       CAST(s.total AS DOUBLE) / s.counted AS avg_profit,
+       CASE WHEN p.profit * s.counted > s.total THEN 'Above Average' ELSE 'Below Average' END AS band
+FROM priced p, stats s""",
+)
+
+PROFIT_BAND_COUNTS_SQL = sql.statement(
+    "stats AS (SELECT sum(profit) AS total, count(profit) AS counted FROM priced)",
+    """banded AS (
+  SELECT p.product_name,
+         CASE WHEN p.profit * s.counted > s.total THEN 'Above Average' ELSE 'Below Average' END AS band
+  FROM priced p, stats s)""",
+    body="SELECT band, count(product_name) AS line_count FROM banded GROUP BY band ORDER BY line_count DESC",
+)
+
+LINE_MARKUP_SQL = sql.statement(
+    body=f"""
+SELECT product_name, CAST(revenue AS DOUBLE) AS revenue, CAST(cost AS DOUBLE) AS cost,
+       CAST(profit AS DOUBLE) AS profit, {sql.exact_ratio("100 * profit", "cost", 2)} AS markup_pct
+FROM priced ORDER BY markup_pct DESC NULLS LAST"""
+)

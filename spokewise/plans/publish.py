@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions import period_columns, to_double
 from spokewise.operators import consolidate, priced_totals
+from spokewise.plans import sql_text as sql
 from spokewise.plans.datasets import territory_sales_lines, with_regions
 from spokewise.sources.committed import CommittedFolder
 from spokewise.sources.schemas import SHARD
@@ -103,3 +104,23 @@ def publish_dashboard_feed(tables: RetailTables, feed: CommittedFolder) -> DataF
     finally:
         rows.unpersist()
     return back
+
+
+# Reference SQL (DuckDB) stating what the written outputs hold; see ``sql_text``.
+
+CONSOLIDATED_SALES_SQL = sql.statement(body="SELECT * FROM all_rows")
+
+DASHBOARD_FEED_SQL = sql.statement(
+    body="""
+SELECT CAST(year(l.order_date) AS INTEGER) AS year, CAST(month(l.order_date) AS INTEGER) AS month,
+       r.region, c.category_name, CAST(sum(l.order_quantity) AS BIGINT) AS units,
+       CAST(sum(p.product_price * l.order_quantity) AS DOUBLE) AS revenue,
+       CAST(sum(p.product_cost * l.order_quantity) AS DOUBLE) AS cost,
+       CAST(sum((p.product_price - p.product_cost) * l.order_quantity) AS DOUBLE) AS profit
+FROM territory_lines l
+JOIN products p ON l.product_key = p.product_key
+JOIN subcategories s ON p.subcategory_key = s.subcategory_key
+JOIN categories c ON s.category_key = c.category_key
+JOIN region_keys r ON l.territory_key = r.territory_key
+GROUP BY 1, 2, 3, 4"""
+)
