@@ -112,6 +112,34 @@ def priced_totals(
     )
 
 
+def _customer_totals(tables: RetailTables, lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Per customer and product ``attributes``: the :data:`TOTAL_COLUMNS` of its priced lines.
+
+    Products are attached with a left join, and a line whose product is
+    unknown adds nothing but still leaves its customer a row with
+    ``_priced`` = 0. An inner join would make Catalyst infer a
+    non-NULL product filter and push it into this branch's scan alone, and the
+    two sides of the customer pairing would then read and deduplicate the
+    sales lines twice instead of sharing one exchange.
+    """
+    attributes = list(attributes)
+    price, cost = F.col("product_price"), F.col("product_cost")
+    known = F.col("_known").isNotNull()
+    units, counted = F.col("units"), F.col("quantity_lines")
+    dim = product_dimension(tables, attributes).withColumn("_known", F.lit(1))
+    priced = product_totals(lines, ["customer_key"]).join(dim, "product_key", "left")
+    return priced.groupBy("customer_key", *attributes).agg(
+        F.sum(F.when(known, units)).alias("units"),
+        F.sum(price * units).alias("revenue"),
+        F.sum(cost * units).alias("cost"),
+        F.sum((price - cost) * units).alias("profit"),
+        F.sum(F.when(price.isNotNull(), counted).otherwise(0)).alias("revenue_lines"),
+        F.sum(F.when(cost.isNotNull(), counted).otherwise(0)).alias("cost_lines"),
+        F.sum(F.when(price.isNotNull() & cost.isNotNull(), counted).otherwise(0)).alias("profit_lines"),
+        F.count("_known").alias("_priced"),
+    )
+
+
 def customer_paired_totals(
     tables: RetailTables,
     left_rows: DataFrame,
@@ -122,7 +150,8 @@ def customer_paired_totals(
     """As-written totals: every left row paired with every priced line of its customer.
 
     ``left_rows`` holds ``customer_key`` and the ``keys`` columns; ``lines``
-    are the sales lines that get priced. NULL customer keys never pair. The
+    are the sales lines that get priced. NULL customer keys never pair, and a
+    group is kept only if at least one of its pairs has a priced line. The
     result has the columns of :func:`priced_totals`, each weighted by the
     number of pairs.
     """
@@ -131,13 +160,17 @@ def customer_paired_totals(
     rows_per_customer = (
         left_rows.where(has_customer).groupBy("customer_key", *keys).agg(F.count(F.lit(1)).alias("pairs"))
     )
-    per_customer = priced_totals(tables, lines.where(has_customer), ["customer_key"], attributes)
+    per_customer = _customer_totals(tables, lines.where(has_customer), attributes)
     pairs = F.col("pairs")
-    return (
+    totals = (
         rows_per_customer.join(per_customer, "customer_key")
         .groupBy(*keys, *attributes)
-        .agg(*[F.sum(pairs * F.col(name)).alias(name) for name in TOTAL_COLUMNS])
+        .agg(
+            *[F.sum(pairs * F.col(name)).alias(name) for name in TOTAL_COLUMNS],
+            F.sum(pairs * F.col("_priced")).alias("_priced"),
+        )
     )
+    return totals.where(F.col("_priced") > 0).drop("_priced")
 
 
 def summarize(

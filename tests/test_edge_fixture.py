@@ -141,3 +141,14 @@ def test_repeating_a_shard_changes_nothing(spark, t):
     doubled = fixture.tables(spark, shards=[*shards, shards[1], shards[0]])
     for report in (sales.units_by_year, regions.sales_lines_by_region, profit.profit_band_counts):
         assert sorted(rows(report(doubled)), key=str) == sorted(rows(report(t)), key=str)
+
+
+def test_year_whose_only_buyer_has_no_priced_line_has_no_row(spark):
+    # Customer 6 buys only an unknown product, and is the only buyer in 2018.
+    extra = fixture.SALES + [(date(2018, 1, 1), "Z", 99, 6, 1, 1, 1)]
+    t = fixture.tables(spark, sales=extra)
+    assert sorted(rows(sales.revenue_by_year(t, "customer"))) == [(2015, 151.01), (2016, 331.01), (2017, 331.01)]
+    assert 2018 not in dict(rows(sales.revenue_by_year(t, "line")))
+    per_category = rows(categories.categories_ranked_in_year(t, "customer"))
+    assert {r[0] for r in per_category} == {2015, 2016, 2017}
+    assert all(r[1] is not None for r in per_category)
