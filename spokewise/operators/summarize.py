@@ -68,10 +68,10 @@ def product_dimension(tables: RetailTables, attributes: Sequence[str] = ()) -> D
     )
     if wants_subcategory:
         subcategories = tables.subcategories.select("subcategory_key", "subcategory_name", "category_key")
+        categories = tables.categories.select("category_key", "category_name") if wants_category else None
         dim = dim.join(tables.small("subcategories", subcategories), "subcategory_key")
-    if wants_category:
-        categories = tables.categories.select("category_key", "category_name")
-        dim = dim.join(tables.small("categories", categories), "category_key")
+        if categories is not None:
+            dim = dim.join(tables.small("categories", categories), "category_key")
     return tables.small("products", dim.select("product_key", "product_price", "product_cost", *attributes))
 
 

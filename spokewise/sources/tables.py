@@ -7,7 +7,8 @@ Parquet folders, catalog tables or DataFrames built in a test.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ DEFAULT_SHARDS = ("order_lines_2015", "order_lines_2016", "order_lines_2017")
 # Largest dimension, in rows, that a join may broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 500_000
 
+# Dimensions that are small by nature and may be broadcast after a size check.
+SMALL_DIMENSIONS = ("products", "subcategories", "categories", "territories")
+
 
 class LayoutError(ValueError):
     """A table lacks a declared column or holds it in an incompatible type."""
@@ -84,9 +88,24 @@ def read_table(spark: SparkSession, path: str, declared: StructType, table: str)
     return conform(spark.read.parquet(path), declared, table)
 
 
+TableSource = DataFrame | Callable[[], DataFrame]
+
+_DIMENSIONS = {
+    "products": schemas.PRODUCTS,
+    "customers": schemas.CUSTOMERS,
+    "subcategories": schemas.SUBCATEGORIES,
+    "categories": schemas.CATEGORIES,
+    "territories": schemas.TERRITORIES,
+}
+
+
 class RetailTables:
     """The sales shards and the product, customer and territory dimensions.
 
+    Each table is given as a DataFrame or as a function that reads one, and is
+    checked against its declared layout on first use; a report therefore
+    reads only the tables it needs.
+
     Dimensions that are small by nature (products and their hierarchy,
     territories) are broadcast to the joins that use them, but only after a
     row count proves they are below ``broadcast_rows``; beyond it the joins
@@ -96,40 +115,92 @@ class RetailTables:
 
     def __init__(
         self,
-        shards: Sequence[DataFrame],
-        products: DataFrame,
-        customers: DataFrame,
-        subcategories: DataFrame,
-        categories: DataFrame,
-        territories: DataFrame,
+        shards: Sequence[TableSource],
+        products: TableSource,
+        customers: TableSource,
+        subcategories: TableSource,
+        categories: TableSource,
+        territories: TableSource,
         broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
         shard_names: Sequence[str] | None = None,
+        spark: SparkSession | None = None,
     ) -> None:
         if not shards:
             raise ValueError("at least one sales shard is needed")
-        self.shards = tuple(conform(s, schemas.SHARD, f"shard {i}") for i, s in enumerate(shards))
+        self._shard_sources = tuple(shards)
         self.shard_names = tuple(shard_names) if shard_names else tuple(f"shard_{i}" for i in range(len(shards)))
-        self.products = conform(products, schemas.PRODUCTS, "products")
-        self.customers = conform(customers, schemas.CUSTOMERS, "customers")
-        self.subcategories = conform(subcategories, schemas.SUBCATEGORIES, "subcategories")
-        self.categories = conform(categories, schemas.CATEGORIES, "categories")
-        self.territories = conform(territories, schemas.TERRITORIES, "territories")
+        self._sources: dict[str, TableSource] = {
+            "products": products,
+            "customers": customers,
+            "subcategories": subcategories,
+            "categories": categories,
+            "territories": territories,
+        }
+        self._tables: dict[str, DataFrame] = {}
+        self._shards: tuple[DataFrame, ...] | None = None
+        self._spark = spark
         self.broadcast_rows = broadcast_rows
         self._fits: dict[str, bool] = {}
 
+    @staticmethod
+    def _resolve(source: TableSource) -> DataFrame:
+        return source if isinstance(source, DataFrame) else source()
+
+    def _dimension(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = conform(self._resolve(self._sources[name]), _DIMENSIONS[name], name)
+        return self._tables[name]
+
+    @property
+    def shards(self) -> tuple[DataFrame, ...]:
+        if self._shards is None:
+            self._shards = tuple(
+                conform(self._resolve(s), schemas.SHARD, name) for s, name in zip(self._shard_sources, self.shard_names)
+            )
+        return self._shards
+
+    @property
+    def products(self) -> DataFrame:
+        return self._dimension("products")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._dimension("customers")
+
+    @property
+    def subcategories(self) -> DataFrame:
+        return self._dimension("subcategories")
+
+    @property
+    def categories(self) -> DataFrame:
+        return self._dimension("categories")
+
+    @property
+    def territories(self) -> DataFrame:
+        return self._dimension("territories")
+
     @property
     def spark(self) -> SparkSession:
-        return self.products.sparkSession
+        if self._spark is None:
+            given = [s for s in (*self._shard_sources, *self._sources.values()) if isinstance(s, DataFrame)]
+            self._spark = given[0].sparkSession if given else self.shards[0].sparkSession
+        return self._spark
 
     def fits_broadcast(self, name: str) -> bool:
         """Whether dimension ``name`` has at most ``broadcast_rows`` rows.
 
-        The count stops after ``broadcast_rows + 1`` rows, so checking a large
-        table costs little; the answer is remembered for this instance.
+        Each count stops after ``broadcast_rows + 1`` rows, so checking a large
+        table costs little. One job counts ``name`` together with every other
+        broadcast candidate (:data:`SMALL_DIMENSIONS`) already read and not yet
+        checked; answers are kept for this instance.
         """
         if name not in self._fits:
-            table: DataFrame = getattr(self, name)
-            self._fits[name] = table.limit(self.broadcast_rows + 1).count() <= self.broadcast_rows
+            names = [n for n in SMALL_DIMENSIONS if n in self._tables and n not in self._fits and n != name]
+            names.append(name)
+            cap = self.broadcast_rows + 1
+            probes = [getattr(self, n).select(F.lit(n).alias("table")).limit(cap) for n in names]
+            counts = dict(reduce(DataFrame.union, probes).groupBy("table").count().collect())
+            self._fits.update({n: counts.get(n, 0) <= self.broadcast_rows for n in names})
         return self._fits[name]
 
     def small(self, name: str, df: DataFrame) -> DataFrame:
@@ -139,13 +210,10 @@ class RetailTables:
     def with_shards(self, shards: Sequence[DataFrame], names: Sequence[str] | None = None) -> "RetailTables":
         return RetailTables(
             shards,
-            self.products,
-            self.customers,
-            self.subcategories,
-            self.categories,
-            self.territories,
+            *[self._tables.get(name, source) for name, source in self._sources.items()],
             broadcast_rows=self.broadcast_rows,
             shard_names=names,
+            spark=self._spark,
         )
 
 
@@ -159,16 +227,13 @@ def load_tables(
     root = root.rstrip("/")
     shard_names = list(shards)
 
-    def path(name: str) -> str:
-        return f"{root}/{name}.parquet"
+    def reader(name: str) -> Callable[[], DataFrame]:
+        return lambda: spark.read.parquet(f"{root}/{name}.parquet")
 
     return RetailTables(
-        [read_table(spark, path(name), schemas.SHARD, name) for name in shard_names],
-        read_table(spark, path("products"), schemas.PRODUCTS, "products"),
-        read_table(spark, path("customers"), schemas.CUSTOMERS, "customers"),
-        read_table(spark, path("subcategories"), schemas.SUBCATEGORIES, "subcategories"),
-        read_table(spark, path("categories"), schemas.CATEGORIES, "categories"),
-        read_table(spark, path("territories"), schemas.TERRITORIES, "territories"),
+        [reader(name) for name in shard_names],
+        *[reader(name) for name in _DIMENSIONS],
         broadcast_rows=broadcast_rows,
         shard_names=shard_names,
+        spark=spark,
     )
