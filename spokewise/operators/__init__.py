@@ -17,7 +17,7 @@ from spokewise.operators.summarize import (
     product_totals,
     summarize,
 )
-from spokewise.operators.trend import month_spine, previous, trailing
+from spokewise.operators.trend import fill_months, previous, trailing
 
 __all__ = [
     "LINE_COLUMNS",
@@ -27,7 +27,7 @@ __all__ = [
     "consolidate",
     "customer_paired_totals",
     "distinct_lines",
-    "month_spine",
+    "fill_months",
     "previous",
     "priced_totals",
     "product_dimension",

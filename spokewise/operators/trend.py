@@ -1,4 +1,4 @@
-"""Period-over-period changes, moving averages and a calendar month spine.
+"""Period-over-period changes, moving averages and filling empty calendar months.
 
 These run on aggregates with at most one row per calendar month, so their
 windows may order the whole result in one partition.
@@ -24,20 +24,23 @@ def trailing(order: Sequence[Column], rows: int, within: Sequence[str] | None =
     return window.rowsBetween(-(rows - 1), Window.currentRow)
 
 
-def month_spine(months: DataFrame) -> DataFrame:
-    """Every calendar month from the first to the last in ``months`` (year, month).
+def fill_months(monthly: DataFrame, values: Sequence[str], zero: Column) -> DataFrame:
+    """``monthly`` (year, month, ``values``) with every missing calendar month added.
 
-    Only the two end months are computed from ``months``; the spine itself
-    holds one row per month of the covered span.
+    Months between the first and the last row that have no row get ``zero``
+    in each of ``values``. Each month learns the next month present from a
+    ``lead`` over the (small) monthly result and emits itself plus the empty
+    months before that one, so no calendar is joined back. Rows with a NULL
+    year or month are dropped.
     """
-    bounds = months.where(F.col("year").isNotNull() & F.col("month").isNotNull()).agg(
-        F.min(F.make_date("year", "month", F.lit(1))).alias("first"),
-        F.max(F.make_date("year", "month", F.lit(1))).alias("last"),
-    )
-    spine = bounds.where(F.col("first").isNotNull()).select(
-        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
-    )
-    return spine.select(
-        F.year("month_start").alias("year"),
-        F.month("month_start").alias("month"),
+    start = F.make_date("year", "month", F.lit(1))
+    dated = monthly.where(F.col("year").isNotNull() & F.col("month").isNotNull()).withColumn("_start", start)
+    with_next = dated.withColumn("_next", F.lead("_start").over(Window.orderBy("_start")))
+    last = F.coalesce(F.add_months("_next", -1), F.col("_start"))
+    spans = with_next.withColumn("_month", F.explode(F.sequence("_start", last, F.expr("INTERVAL 1 MONTH"))))
+    present = F.col("_month") == F.col("_start")
+    return spans.select(
+        F.year("_month").alias("year"),
+        F.month("_month").alias("month"),
+        *[F.when(present, F.col(v)).otherwise(zero).alias(v) for v in values],
     )

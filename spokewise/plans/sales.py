@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import exact_percent, exact_ratio, round_half_away, to_double, year
-from spokewise.operators import month_spine, previous, priced_totals, ranked, trailing, union_shards
+from spokewise.operators import fill_months, previous, priced_totals, ranked, trailing, union_shards
 from spokewise.plans.common import asc_first, desc_rounded, period_totals, rounded
 from spokewise.plans import sql_text as sql
 from spokewise.plans.datasets import all_rows, dated, sales_lines
@@ -133,14 +133,8 @@ def trailing_three_months(tables: RetailTables) -> DataFrame:
     0, and the mean runs across year ends.
     """
     lines = dated(sales_lines(tables), "year", "month").where(F.col("order_date").isNotNull())
-    monthly = priced_totals(tables, lines, ["year", "month"]).select(
-        "year", "month", "revenue", F.lit(True).alias("sold")
-    )
-    calendar = month_spine(monthly).join(monthly, ["year", "month"], "left")
-    zero = F.lit(0).cast("decimal(38,4)")
-    filled = calendar.select(
-        "year", "month", F.when(F.col("sold").isNull(), zero).otherwise(F.col("revenue")).alias("revenue")
-    )
+    monthly = priced_totals(tables, lines, ["year", "month"]).select("year", "month", "revenue")
+    filled = fill_months(monthly, ["revenue"], F.lit(0).cast("decimal(38,4)"))
     frame = trailing([asc_first("year"), asc_first("month")], 3)
     mean = exact_ratio(F.sum("revenue").over(frame), F.count("revenue").over(frame), 2)
     return filled.select(
