@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import full_name
-from spokewise.operators import union_shards
 from spokewise.plans import sql_text as sql
-from spokewise.plans.datasets import sales_lines
+from spokewise.plans.datasets import sales_lines, shard_columns
 from spokewise.sources.tables import RetailTables
 
 
 def _buyer_keys(tables: RetailTables, condition: F.Column | None = None) -> DataFrame:
     """Distinct customer keys of the shard rows (matching ``condition``), NULL keys left out."""
-    rows = union_shards([s.select("customer_key", "order_quantity") for s in tables.shards])
+    rows = shard_columns(tables, "customer_key", "order_quantity")
     if condition is not None:
         rows = rows.where(condition)
     return rows.where(F.col("customer_key").isNotNull()).select("customer_key").distinct()
@@ -102,7 +101,7 @@ def _single_order_keys(tables: RetailTables) -> DataFrame:
     which a plain min/max aggregation finds with map-side partial aggregation
     and no distinct shuffle.
     """
-    rows = union_shards([s.select("customer_key", "order_number") for s in tables.shards])
+    rows = shard_columns(tables, "customer_key", "order_number")
     return (
         rows.where(F.col("customer_key").isNotNull() & F.col("order_number").isNotNull())
         .groupBy("customer_key")

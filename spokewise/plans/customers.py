@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import full_name
-from spokewise.operators import priced_totals, top_n, union_shards
+from spokewise.operators import priced_totals, top_n
 from spokewise.plans import sql_text as sql
 from spokewise.plans.common import asc_first, customer_names, desc_rounded, rounded
-from spokewise.plans.datasets import dated, sales_lines
+from spokewise.plans.datasets import dated, sales_lines, shard_columns
 from spokewise.sources.tables import RetailTables
 
 
@@ -128,7 +128,7 @@ def top_customers_by_orders(tables: RetailTables, n: int = 3) -> DataFrame:
     Distinct orders do not depend on the line grain, so shard rows are reduced
     to distinct (customer, year, order) directly.
     """
-    orders = union_shards([s.select("customer_key", "order_date", "order_number") for s in tables.shards])
+    orders = shard_columns(tables, "customer_key", "order_date", "order_number")
     per_key = (
         dated(orders, "year")
         .groupBy("customer_key", "year")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import MONEY, line_cost, line_profit, line_revenue, period_columns
-from spokewise.operators import LINE_COLUMNS, TERRITORY_LINE_COLUMNS, consolidate, distinct_lines
+from spokewise.operators import LINE_COLUMNS, TERRITORY_LINE_COLUMNS, consolidate, distinct_lines, union_shards
 from spokewise.plans import sql_text as sql
 from spokewise.sources.tables import RetailTables
 
@@ -52,19 +52,37 @@ PRICED_COLUMNS = (
 
 def all_rows(tables: RetailTables) -> DataFrame:
     """Every distinct shard row; copies equal in all columns appear once."""
-    return consolidate(tables.shards)
+    written = tables.grain("all_rows")
+    return written if written is not None else consolidate(tables.shards)
 
 
 def sales_lines(tables: RetailTables) -> DataFrame:
     """Distinct (product_key, customer_key, order_date, order_number, order_quantity)."""
-    return distinct_lines(tables.shards, LINE_COLUMNS)
+    written = tables.grain("sales_lines")
+    return written.select(*LINE_COLUMNS) if written is not None else distinct_lines(tables.shards, LINE_COLUMNS)
 
 
 def territory_sales_lines(tables: RetailTables) -> DataFrame:
     """Distinct sales lines that keep the territory of the sale."""
+    written = tables.grain("territory_sales_lines")
+    if written is not None:
+        return written.select(*TERRITORY_LINE_COLUMNS)
     return distinct_lines(tables.shards, TERRITORY_LINE_COLUMNS)
 
 
+def shard_columns(tables: RetailTables, *columns: str) -> DataFrame:
+    """``columns`` of every shard row, copies included, for results that ignore copies.
+
+    Distinct keys, distinct orders and existence are the same over the raw
+    rows and over the consolidated rows, so this reads the written
+    consolidated table when there is one.
+    """
+    written = tables.grain("all_rows")
+    if written is not None:
+        return written.select(*columns)
+    return union_shards([shard.select(*columns) for shard in tables.shards])
+
+
 def regions(tables: RetailTables) -> DataFrame:
     """Territories keyed by ``territory_key``, the name the sales use."""
     return tables.territories.select(

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from spokewise.functions import period_columns, to_double
 from spokewise.operators import consolidate, priced_totals
 from spokewise.plans import sql_text as sql
-from spokewise.plans.datasets import territory_sales_lines, with_regions
+from spokewise.plans.datasets import all_rows, sales_lines, territory_sales_lines, with_regions
 from spokewise.sources.committed import CommittedFolder
 from spokewise.sources.schemas import SHARD
-from spokewise.sources.tables import RetailTables, conform
+from spokewise.sources.tables import GRAINS, RetailTables, conform
 
 FEED_COLUMNS = ("year", "month", "region", "category_name", "units", "revenue", "cost", "profit")
 
@@ -32,6 +32,26 @@ def consolidate_sales(tables: RetailTables, table: CommittedFolder) -> DataFrame
     return table.read()
 
 
+def write_grains(tables: RetailTables, root: str) -> RetailTables:
+    """Write the consolidated grains once and return tables whose reports read them.
+
+    Each grain (every distinct row, the five-column lines, the lines with
+    their territory) replaces the content of ``<root>/<grain>``, a
+    :class:`CommittedFolder`. Reports on the returned tables read the written
+    grains, not the shards, so a run of many reports deduplicates the shards
+    once per grain, and each report's lineage starts at the written table.
+    ``root`` should be on storage shared by the cluster, such as the folder
+    named by ``spark.checkpoint.dir``.
+    """
+    builders = {"all_rows": all_rows, "sales_lines": sales_lines, "territory_sales_lines": territory_sales_lines}
+    written = {}
+    for name in GRAINS:
+        folder = CommittedFolder(tables.spark, f"{root.rstrip('/')}/{name}")
+        folder.commit(builders[name](tables), mode="replace")
+        written[name] = folder.read()
+    return tables.with_grains(written)
+
+
 def _date_bounds(shard: DataFrame) -> tuple[date | None, date | None]:
     row = shard.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")).first()
     return row["first"], row["last"]

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions import exact_percent, exact_ratio, round_half_away, to_double, year
-from spokewise.operators import fill_months, previous, priced_totals, ranked, trailing, union_shards
+from spokewise.operators import fill_months, previous, priced_totals, ranked, trailing
 from spokewise.plans.common import asc_first, desc_rounded, period_totals, rounded
 from spokewise.plans import sql_text as sql
-from spokewise.plans.datasets import all_rows, dated, sales_lines
+from spokewise.plans.datasets import all_rows, dated, sales_lines, shard_columns
 from spokewise.sources.tables import RetailTables
 
 
@@ -36,7 +36,7 @@ def orders_by_year(tables: RetailTables) -> DataFrame:
     depend on the line grain, so the shard rows are reduced to distinct
     (year, order) pairs directly.
     """
-    orders = union_shards([shard.select("order_date", "order_number") for shard in tables.shards])
+    orders = shard_columns(tables, "order_date", "order_number")
     return (
         dated(orders, "year")
         .groupBy("year")

@@ -7,7 +7,7 @@ Parquet folders, catalog tables or DataFrames built in a test.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,10 @@ DEFAULT_SHARDS = ("order_lines_2015", "order_lines_2016", "order_lines_2017")
 # Largest dimension, in rows, that a join may broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 500_000
 
+# Consolidated forms of the shards that may be written once and read back:
+# every distinct row, the five-column lines, and the lines with their territory.
+GRAINS = ("all_rows", "sales_lines", "territory_sales_lines")
+
 # Dimensions that are small by nature and may be broadcast after a size check.
 SMALL_DIMENSIONS = ("products", "subcategories", "categories", "territories")
 
@@ -124,6 +128,7 @@ class RetailTables:
         broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
         shard_names: Sequence[str] | None = None,
         spark: SparkSession | None = None,
+        grains: Mapping[str, TableSource] | None = None,
     ) -> None:
         if not shards:
             raise ValueError("at least one sales shard is needed")
@@ -139,6 +144,8 @@ class RetailTables:
         self._tables: dict[str, DataFrame] = {}
         self._shards: tuple[DataFrame, ...] | None = None
         self._spark = spark
+        self._grain_sources: dict[str, TableSource] = dict(grains or {})
+        self._grains: dict[str, DataFrame] = {}
         self.broadcast_rows = broadcast_rows
         self._fits: dict[str, bool] = {}
 
@@ -179,6 +186,23 @@ class RetailTables:
     def territories(self) -> DataFrame:
         return self._dimension("territories")
 
+    def grain(self, name: str) -> DataFrame | None:
+        """A consolidated grain given at construction (see :data:`GRAINS`), or None."""
+        if name not in self._grain_sources:
+            return None
+        if name not in self._grains:
+            self._grains[name] = self._resolve(self._grain_sources[name])
+        return self._grains[name]
+
+    def with_grains(self, grains: Mapping[str, TableSource]) -> "RetailTables":
+        """The same tables, with reports reading the given consolidated grains instead of the shards."""
+        unknown = set(grains) - set(GRAINS)
+        if unknown:
+            raise ValueError(f"unknown grain(s): {', '.join(sorted(unknown))}")
+        copy = self.with_shards(self.shards, self.shard_names)
+        copy._grain_sources = {**self._grain_sources, **grains}
+        return copy
+
     @property
     def spark(self) -> SparkSession:
         if self._spark is None:

@@ -141,3 +141,37 @@ def test_tables_are_read_only_when_used(spark):
     from spokewise.plans import categories
 
     assert categories.revenue_by_category(lazy).count() == 2
+
+
+GRAIN_REPORTS = (
+    "units_by_year",
+    "orders_by_year",
+    "revenue_by_year",
+    "revenue_by_region",
+    "revenue_by_region_by_line",
+    "customers_by_region",
+    "top_customers_by_orders",
+    "single_order_customers",
+    "inactive_customers",
+    "single_unit_buyers",
+    "trailing_three_months",
+    "profit_band_counts",
+)
+
+
+def test_reports_read_written_grains_with_the_same_results(spark, scratch):
+    from support import data_dir
+
+    from spokewise import load_tables
+    from spokewise.plans import activity, customers, profit, regions, sales
+
+    modules = (activity, customers, profit, regions, sales)
+    raw = load_tables(spark, data_dir("odd"))
+    written = publish.write_grains(raw, f"{scratch}/grains")
+    assert sorted(os.listdir(f"{scratch}/grains")) == ["all_rows", "sales_lines", "territory_sales_lines"]
+    for name in GRAIN_REPORTS:
+        by_line = name.endswith("_by_line")
+        base = name[: -len("_by_line")] if by_line else name
+        report = next(getattr(m, base) for m in modules if hasattr(m, base))
+        args = {"attribution": "line" if by_line else "customer"} if "attribution" in report.__code__.co_varnames else {}
+        assert row_set(report(written, **args)) == row_set(report(raw, **args)), name
