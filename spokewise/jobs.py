@@ -18,6 +18,24 @@ from spokewise.sources.committed import CommittedFolder
 from spokewise.sources.tables import load_tables
 
 
+def scan_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return datasets.scan(load_tables(spark, folder), "sales")
+
+def scan_products(spark: SparkSession, folder: str) -> DataFrame:
+    return datasets.scan(load_tables(spark, folder), "products")
+
+def scan_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return datasets.scan(load_tables(spark, folder), "customers")
+
+def scan_subcategories(spark: SparkSession, folder: str) -> DataFrame:
+    return datasets.scan(load_tables(spark, folder), "subcategories")
+
+def scan_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return datasets.scan(load_tables(spark, folder), "categories")
+
+def scan_territories(spark: SparkSession, folder: str) -> DataFrame:
+    return datasets.scan(load_tables(spark, folder), "territories")
+
 def sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     return datasets.sales_lines(load_tables(spark, folder))
 
@@ -213,6 +231,12 @@ def markup_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def markup_by_year_by_line(spark: SparkSession, folder: str) -> DataFrame:
     return profit.markup_by_year(load_tables(spark, folder), attribution="line")
 
+def margin_by_year_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    return profit.margin_by_year(load_tables(spark, folder), attribution="line")
+
+def repeat_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.repeat_customers_by_year(load_tables(spark, folder))
+
 def avg_line_profit(spark: SparkSession, folder: str) -> DataFrame:
     return profit.avg_line_profit(load_tables(spark, folder))
 

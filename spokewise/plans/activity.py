@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import full_name
+from spokewise.functions import exact_percent, full_name, to_double
 from spokewise.plans import sql_text as sql
-from spokewise.plans.datasets import sales_lines, shard_columns
+from spokewise.plans.datasets import dated, sales_lines, shard_columns
 from spokewise.sources.tables import RetailTables
 
 
@@ -94,6 +94,33 @@ def single_unit_buyer_count(tables: RetailTables) -> DataFrame:
     return _single_unit_buyers(tables).agg(F.count_distinct("full_name").alias("customer_count"))
 
 
+def repeat_customers_by_year(tables: RetailTables) -> DataFrame:
+    """Per year: buying customers, those with two or more distinct orders, and their share.
+
+    Customers are counted by key (NULL keys left out) and orders by order
+    number, in the calendar year of the order date; a NULL date is a year of
+    its own. Copies of a row change nothing, so the shard rows are used as they
+    are. The distinct count is planned as an aggregate over (year, customer,
+    order) first, so a customer with very many orders spreads over many tasks.
+    """
+    rows = shard_columns(tables, "customer_key", "order_date", "order_number")
+    orders = (
+        dated(rows.where(F.col("customer_key").isNotNull()), "year")
+        .groupBy("year", "customer_key")
+        .agg(F.count_distinct("order_number").alias("orders"))
+    )
+    counts = orders.groupBy("year").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("orders") >= 2).alias("repeat_buyers"),
+    )
+    return counts.select(
+        "year",
+        "buyers",
+        "repeat_buyers",
+        to_double(exact_percent("repeat_buyers", "buyers", 2)).alias("repeat_pct"),
+    ).orderBy(F.col("year").asc_nulls_first())
+
+
 def _single_order_keys(tables: RetailTables) -> DataFrame:
     """Customer keys with exactly one distinct order number over all years.
 
@@ -164,3 +191,13 @@ _ONE_ORDER = """one_order AS (
 SINGLE_ORDER_CUSTOMERS_SQL = sql.statement(_ONE_ORDER, body="SELECT customer_key, full_name FROM one_order")
 
 SINGLE_ORDER_CUSTOMER_COUNT_SQL = sql.statement(_ONE_ORDER, body="SELECT count(*) AS customer_count FROM one_order")
+
+REPEAT_CUSTOMERS_BY_YEAR_SQL = sql.statement(
+    """per_customer AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, customer_key, count(DISTINCT order_number) AS orders
+  FROM shard_rows WHERE customer_key IS NOT NULL GROUP BY 1, 2)""",
+    body=f"""
+SELECT year, count(*) AS buyers, count(*) FILTER (WHERE orders >= 2) AS repeat_buyers,
+       {sql.exact_ratio("100 * count(*) FILTER (WHERE orders >= 2)", "count(*)", 2)} AS repeat_pct
+FROM per_customer GROUP BY year ORDER BY year NULLS FIRST""",
+)

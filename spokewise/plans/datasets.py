@@ -83,6 +83,22 @@ def shard_columns(tables: RetailTables, *columns: str) -> DataFrame:
     return union_shards([shard.select(*columns) for shard in tables.shards])
 
 
+SCANNABLE = ("sales", "products", "customers", "subcategories", "categories", "territories")
+
+
+def scan(tables: RetailTables, table: str) -> DataFrame:
+    """A whole base table, as loaded and checked against its declared layout.
+
+    ``sales`` is every row of every shard, copies included, stacked by column
+    name; the others are the dimension tables.
+    """
+    if table not in SCANNABLE:
+        raise ValueError(f"table must be one of {SCANNABLE}, not {table!r}")
+    if table == "sales":
+        return union_shards(tables.shards)
+    return getattr(tables, table)
+
+
 def regions(tables: RetailTables) -> DataFrame:
     """Territories keyed by ``territory_key``, the name the sales use."""
     return tables.territories.select(
@@ -152,6 +168,12 @@ _PRICED_SELECT = """subcategory_key, customer_key, product_name, model_name, pro
        CAST(profit AS DECIMAL(38,4)) AS profit"""
 
 ALL_ROWS_SQL = sql.statement(body="SELECT * FROM all_rows")
+SCAN_SALES_SQL = sql.statement(body="SELECT * FROM shard_rows")
+SCAN_PRODUCTS_SQL = "SELECT * FROM products"
+SCAN_CUSTOMERS_SQL = "SELECT * FROM customers"
+SCAN_SUBCATEGORIES_SQL = "SELECT * FROM subcategories"
+SCAN_CATEGORIES_SQL = "SELECT * FROM categories"
+SCAN_TERRITORIES_SQL = "SELECT * FROM territories"
 SALES_LINES_SQL = sql.statement(body="SELECT * FROM lines")
 TERRITORY_SALES_LINES_SQL = sql.statement(body="SELECT * FROM territory_lines")
 REGIONS_SQL = sql.statement(body="SELECT * FROM region_keys")

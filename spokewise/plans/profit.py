@@ -58,6 +58,22 @@ def markup_by_year(tables: RetailTables, attribution: str = "line") -> DataFrame
     ).orderBy(F.col("profit").desc_nulls_last())
 
 
+def margin_by_year(tables: RetailTables, attribution: str = "line") -> DataFrame:
+    """Revenue, profit and gross margin percent per year, in year order.
+
+    The margin is 100 × profit ÷ revenue from the unrounded sums, rounded to 2
+    places; NULL when the revenue is 0. It complements the markup, which
+    divides by cost.
+    """
+    totals = period_totals(tables, ["year"], attribution=attribution)
+    return totals.select(
+        "year",
+        rounded("revenue", 3),
+        rounded("profit", 3),
+        to_double(exact_percent("profit", "revenue", 2)).alias("margin_pct"),
+    ).orderBy(asc_first("year"))
+
+
 def _profit_stats(tables: RetailTables) -> DataFrame:
     """One row: total profit of all priced lines and the number with a known profit."""
     return priced_totals(tables, sales_lines(tables), []).select("profit", "profit_lines")
@@ -210,3 +226,11 @@ SELECT product_name, CAST(revenue AS DOUBLE) AS revenue, CAST(cost AS DOUBLE) AS
        CAST(profit AS DOUBLE) AS profit, {sql.exact_ratio("100 * profit", "cost", 2)} AS markup_pct
 FROM priced ORDER BY markup_pct DESC NULLS LAST"""
 )
+
+MARGIN_BY_YEAR_BY_LINE_SQL = sql.statement(
+    sql.BY_LINE,
+    body=f"""
+SELECT year, {sql.money("sum(revenue)", 3)} AS revenue, {sql.money("sum(profit)", 3)} AS profit,
+       {sql.exact_ratio("100 * sum(profit)", "sum(revenue)", 2)} AS margin_pct
+FROM by_line GROUP BY year ORDER BY year NULLS FIRST""",
+)

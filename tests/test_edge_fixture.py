@@ -152,3 +152,18 @@ def test_year_whose_only_buyer_has_no_priced_line_has_no_row(spark):
     per_category = rows(categories.categories_ranked_in_year(t, "customer"))
     assert {r[0] for r in per_category} == {2015, 2016, 2017}
     assert all(r[1] is not None for r in per_category)
+
+
+def test_margin_divides_profit_by_revenue(t):
+    assert rows(profit.margin_by_year(t)) == [
+        (2015, 120.0, 52.0, 43.33),
+        (2016, 230.0, 98.0, 42.61),
+        (2017, 1.005, 1.005, 100.0),
+    ]
+
+
+def test_repeat_customers_count_distinct_orders_per_year(spark):
+    # Order G gives customer 1 a second order in 2017; B's two lines are one order.
+    extra = fixture.SALES + [(date(2017, 5, 1), "G", 2, 1, 1, 1, 1)]
+    t = fixture.tables(spark, sales=extra)
+    assert rows(activity.repeat_customers_by_year(t)) == [(2015, 2, 0, 0.0), (2016, 2, 0, 0.0), (2017, 2, 1, 50.0)]

@@ -30,6 +30,8 @@ SORTED = [
     ("profit_band_counts", "line_count", True),
     ("line_markup", "markup_pct", True),
     ("markup_by_year", "profit", True),
+    ("margin_by_year_by_line", "year", False),
+    ("repeat_customers_by_year", "year", False),
     ("markup_by_year_by_line", "profit", True),
 ]
 
