@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 # Settings that suit these reports: adaptive execution re-plans joins and
@@ -15,8 +17,36 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "spokewise", **conf: str) -> SparkSession:
-    """A session with :data:`RECOMMENDED_CONF` plus ``conf`` (dots as ``__`` in keys)."""
+# Input bytes per shuffle partition that keeps one task's share of the line
+# deduplication well inside executor memory.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 200) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for reports over ``input_bytes`` of shards.
+
+    The largest shuffle in every report is the deduplication of the sales
+    lines, which moves about as much as the line columns scanned. Adaptive
+    execution merges partitions that turn out small but cannot split large
+    ones (except in skewed joins), so the starting count is sized from the
+    input: about 400,000 partitions for 100 TB of shards.
+    """
+    return max(minimum, math.ceil(input_bytes / target_bytes))
+
+
+def build_session(
+    master: str | None = None,
+    app_name: str = "spokewise",
+    input_bytes: int | None = None,
+    **conf: str,
+) -> SparkSession:
+    """A session with :data:`RECOMMENDED_CONF` plus ``conf`` (dots as ``__`` in keys).
+
+    With ``input_bytes`` (the size of the sales shards) the shuffle partition
+    count is sized by :func:`shuffle_partitions_for` unless ``conf`` sets it.
+    """
+    if input_bytes is not None:
+        conf = {"spark__sql__shuffle__partitions": str(shuffle_partitions_for(input_bytes)), **conf}
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
