@@ -80,3 +80,18 @@ def test_approximate_customers_per_region_within_five_percent(spark, folder):
     assert estimate.keys() == exact.keys()
     for region, count in exact.items():
         assert abs(estimate[region] - count) <= 0.05 * count, (region, count, estimate[region])
+
+
+def test_dimensions_over_the_broadcast_bound_are_joined_by_shuffle(spark):
+    folder = data_dir("sf0.01")
+    small = load_tables(spark, folder)
+    bounded = load_tables(spark, folder, broadcast_rows=1)
+    for report in (
+        lambda t: regions.best_region_per_year(t, attribution="customer"),
+        lambda t: sales.months_ranked_in_year(t, attribution="line"),
+        profit.profit_band_counts,
+    ):
+        shuffled = report(bounded)
+        plan = shuffled._jdf.queryExecution().optimizedPlan().toString()
+        assert "strategy=broadcast" not in plan
+        assert sorted(map(tuple, shuffled.collect()), key=str) == sorted(map(tuple, report(small).collect()), key=str)
