@@ -234,6 +234,12 @@ def markup_by_year_by_line(spark: SparkSession, folder: str) -> DataFrame:
 def margin_by_year_by_line(spark: SparkSession, folder: str) -> DataFrame:
     return profit.margin_by_year(load_tables(spark, folder), attribution="line")
 
+def margin_by_category_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    return profit.margin_by_category(load_tables(spark, folder))
+
+def category_share_by_region_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    return region_reports.category_share_by_region(load_tables(spark, folder))
+
 def repeat_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return activity.repeat_customers_by_year(load_tables(spark, folder))
 

@@ -74,6 +74,26 @@ def margin_by_year(tables: RetailTables, attribution: str = "line") -> DataFrame
     ).orderBy(asc_first("year"))
 
 
+def margin_by_category(tables: RetailTables) -> DataFrame:
+    """Revenue, profit and gross margin percent per category, ranked by profit.
+
+    Each priced line counts once. The rank orders categories by profit to 3
+    places, as the category profit ranking does, so the margin reads beside it:
+    a category can lead on profit while earning less on each unit of revenue.
+    The margin is 100 × profit ÷ revenue from the unrounded sums, rounded to 2
+    places; NULL when the revenue is 0.
+    """
+    totals = period_totals(tables, [], ["category_name"])
+    ranks = ranked(totals, [desc_rounded("profit", 3), asc_first("category_name")])
+    return ranks.select(
+        "category_name",
+        rounded("revenue", 3),
+        rounded("profit", 3),
+        to_double(exact_percent("profit", "revenue", 2)).alias("margin_pct"),
+        "rank",
+    ).orderBy("rank")
+
+
 def _profit_stats(tables: RetailTables) -> DataFrame:
     """One row: total profit of all priced lines and the number with a known profit."""
     return priced_totals(tables, sales_lines(tables), []).select("profit", "profit_lines")
@@ -234,3 +254,12 @@ SELECT year, {sql.money("sum(revenue)", 3)} AS revenue, {sql.money("sum(profit)"
        {sql.exact_ratio("100 * sum(profit)", "sum(revenue)", 2)} AS margin_pct
 FROM by_line GROUP BY year ORDER BY year NULLS FIRST""",
 )
+
+MARGIN_BY_CATEGORY_BY_LINE_SQL = sql.statement(
+    body=f"""
+SELECT category_name, {sql.money("sum(revenue)", 3)} AS revenue, {sql.money("sum(profit)", 3)} AS profit,
+       {sql.exact_ratio("100 * sum(profit)", "sum(revenue)", 2)} AS margin_pct,
+       CAST(row_number() OVER (ORDER BY round(sum(profit), 3) DESC NULLS LAST, category_name ASC NULLS FIRST)
+            AS INTEGER) AS rank
+FROM categorized GROUP BY category_name ORDER BY rank""",
+)

@@ -162,6 +162,25 @@ def test_margin_divides_profit_by_revenue(t):
     ]
 
 
+def test_margin_per_category_sits_beside_the_profit_rank(t):
+    # The unsold category has no row; the sticker's zero cost still counts.
+    assert rows(profit.margin_by_category(t)) == [
+        ("Vehicles", 300.0, 120.0, 40.0, 1),
+        ("Extras", 51.005, 31.005, 60.79, 2),
+    ]
+
+
+def test_category_shares_add_up_within_each_region(t):
+    # Order D sold the same line in both territories, so each region counts it once.
+    got = sorted(rows(regions.category_share_by_region(t)))
+    assert got == [
+        ("North", "Extras", 21.005, 6.54, 2),
+        ("North", "Vehicles", 300.0, 93.46, 1),
+        ("South", "Extras", 30.0, 13.04, 2),
+        ("South", "Vehicles", 200.0, 86.96, 1),
+    ]
+
+
 def test_repeat_customers_count_distinct_orders_per_year(spark):
     # Order G gives customer 1 a second order in 2017; B's two lines are one order.
     extra = fixture.SALES + [(date(2017, 5, 1), "G", 2, 1, 1, 1, 1)]

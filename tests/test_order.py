@@ -31,6 +31,7 @@ SORTED = [
     ("line_markup", "markup_pct", True),
     ("markup_by_year", "profit", True),
     ("margin_by_year_by_line", "year", False),
+    ("margin_by_category_by_line", "rank", False),
     ("repeat_customers_by_year", "year", False),
     ("markup_by_year_by_line", "profit", True),
 ]
