@@ -240,6 +240,9 @@ def margin_by_category_by_line(spark: SparkSession, folder: str) -> DataFrame:
 def category_share_by_region_by_line(spark: SparkSession, folder: str) -> DataFrame:
     return region_reports.category_share_by_region(load_tables(spark, folder))
 
+def category_growth_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    return categories.category_growth(load_tables(spark, folder))
+
 def repeat_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return activity.repeat_customers_by_year(load_tables(spark, folder))
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import exact_ratio, to_double
-from spokewise.operators import ranked, top_n
+from spokewise.functions import exact_percent, exact_ratio, to_double
+from spokewise.operators import previous, ranked, top_n
 from spokewise.plans import sql_text as sql
 from spokewise.plans.common import asc_first, desc_rounded, period_totals, rounded
 from spokewise.sources.tables import RetailTables
@@ -18,6 +18,33 @@ def revenue_by_category(tables: RetailTables) -> DataFrame:
     return totals.select("category_name", rounded("revenue", 3)).orderBy(F.col("revenue").desc_nulls_last())
 
 
+def category_growth(tables: RetailTables) -> DataFrame:
+    """Revenue and profit per category and year, each with its growth over the prior year.
+
+    Each priced line counts once in its own year. A growth compares a year
+    with the calendar year just before it: it is NULL when the category had
+    no sales that year, when its figure there was 0, and for lines without an
+    order date. Growth is computed from the unrounded sums and rounded to 2
+    places. The window per category sees one row per year.
+    """
+    totals = period_totals(tables, ["year"], ["category_name"])
+    order = [asc_first("year")]
+    follows = previous(F.col("year"), order, within=["category_name"]) == F.col("year") - 1
+
+    def growth(measure: str) -> Column:
+        before = F.when(follows, previous(F.col(measure), order, within=["category_name"]))
+        return to_double(exact_percent(F.col(measure) - before, before, 2)).alias(f"{measure}_growth_pct")
+
+    return totals.select(
+        "category_name",
+        "year",
+        rounded("revenue", 3),
+        growth("revenue"),
+        rounded("profit", 3),
+        growth("profit"),
+    ).orderBy(asc_first("category_name"), asc_first("year"))
+
+
 def avg_revenue_by_category(tables: RetailTables) -> DataFrame:
     """Mean revenue of a priced line per category, to 3 places, largest first."""
     totals = period_totals(tables, [], ["category_name"])
@@ -130,3 +157,23 @@ YEARS_RANKED_IN_CATEGORY_PAIRED_SQL = _years_in_category_sql(sql.CATEGORY_PAIRS,
 YEARS_RANKED_IN_CATEGORY_BY_LINE_SQL = _years_in_category_sql(sql.CATEGORY_BY_LINE, "category_by_line")
 BEST_SUBCATEGORY_PER_YEAR_PAIRED_SQL = _best_subcategory_sql(sql.SUBCATEGORY_PAIRS, "subcategory_pairs")
 BEST_SUBCATEGORY_PER_YEAR_BY_LINE_SQL = _best_subcategory_sql(sql.SUBCATEGORY_BY_LINE, "subcategory_by_line")
+
+CATEGORY_GROWTH_BY_LINE_SQL = sql.statement(
+    sql.CATEGORY_BY_LINE,
+    """yearly AS (
+  SELECT category_name, year, sum(revenue) AS revenue, sum(profit) AS profit
+  FROM category_by_line GROUP BY category_name, year)""",
+    """stepped AS (
+  SELECT *,
+         CASE WHEN lag(year) OVER w = year - 1 THEN lag(revenue) OVER w END AS revenue_before,
+         CASE WHEN lag(year) OVER w = year - 1 THEN lag(profit) OVER w END AS profit_before
+  FROM yearly
+  WINDOW w AS (PARTITION BY category_name ORDER BY year ASC NULLS FIRST))""",
+    body=f"""
+SELECT category_name, year,
+       {sql.money("revenue", 3)} AS revenue,
+       {sql.exact_ratio("100 * (revenue - revenue_before)", "revenue_before", 2)} AS revenue_growth_pct,
+       {sql.money("profit", 3)} AS profit,
+       {sql.exact_ratio("100 * (profit - profit_before)", "profit_before", 2)} AS profit_growth_pct
+FROM stepped ORDER BY category_name ASC NULLS FIRST, year ASC NULLS FIRST""",
+)

@@ -181,6 +181,21 @@ def test_category_shares_add_up_within_each_region(t):
     ]
 
 
+def test_category_growth_compares_with_the_calendar_year_before(spark):
+    # Caps sell in 2015 and 2017 only, so 2017 has no prior year to grow from.
+    extra = fixture.SALES + [(date(2015, 6, 1), "H", 4, 3, 1, 1, 1), (date(2017, 6, 1), "I", 4, 3, 1, 1, 2)]
+    t = fixture.tables(spark, sales=extra)
+    assert rows(categories.category_growth(t)) == [
+        ("Apparel", 2015, 8.0, None, 3.0, None),
+        ("Apparel", 2017, 16.0, None, 6.0, None),
+        ("Extras", 2015, 20.0, None, 12.0, None),
+        ("Extras", 2016, 30.0, 50.0, 18.0, 50.0),
+        ("Extras", 2017, 1.005, -96.65, 1.005, -94.42),
+        ("Vehicles", 2015, 100.0, None, 40.0, None),
+        ("Vehicles", 2016, 200.0, 100.0, 80.0, 100.0),
+    ]
+
+
 def test_repeat_customers_count_distinct_orders_per_year(spark):
     # Order G gives customer 1 a second order in 2017; B's two lines are one order.
     extra = fixture.SALES + [(date(2017, 5, 1), "G", 2, 1, 1, 1, 1)]

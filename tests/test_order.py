@@ -32,6 +32,7 @@ SORTED = [
     ("markup_by_year", "profit", True),
     ("margin_by_year_by_line", "year", False),
     ("margin_by_category_by_line", "rank", False),
+    ("category_growth_by_line", "category_name", False),
     ("repeat_customers_by_year", "year", False),
     ("markup_by_year_by_line", "profit", True),
 ]
