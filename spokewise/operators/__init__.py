@@ -4,7 +4,9 @@ from spokewise.operators.consolidate import (
     LINE_COLUMNS,
     TERRITORY_LINE_COLUMNS,
     consolidate,
+    copy_pieces,
     distinct_lines,
+    repeat_rows,
     union_shards,
 )
 from spokewise.operators.rank import ranked, top_n
@@ -25,8 +27,10 @@ __all__ = [
     "TERRITORY_LINE_COLUMNS",
     "TOTAL_COLUMNS",
     "consolidate",
+    "copy_pieces",
     "customer_paired_totals",
     "distinct_lines",
+    "repeat_rows",
     "fill_months",
     "previous",
     "priced_totals",

@@ -3,7 +3,8 @@
 The shards overlap (late lines, reloaded rows, exact copies), so every
 consolidation is a deduplicating union. There are three grains and they are
 not interchangeable: all columns, the five line columns, and the five line
-columns plus the territory.
+columns plus the territory. ``repeat_rows`` goes the other way and rebuilds
+repeated rows from counts taken before a join.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The five columns that identify a sales line in most reports.
 LINE_COLUMNS = ("product_key", "customer_key", "order_date", "order_number", "order_quantity")
@@ -38,3 +40,35 @@ def consolidate(shards: Sequence[DataFrame]) -> DataFrame:
 def distinct_lines(shards: Sequence[DataFrame], columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
     """Distinct rows over ``columns`` only; rows differing elsewhere merge."""
     return union_shards([shard.select(*columns) for shard in shards]).distinct()
+
+
+# Most copies that one row expands into at once.
+COPY_PIECE = 1_000_000
+
+
+def copy_pieces(df: DataFrame, count: str, piece: int = COPY_PIECE) -> DataFrame:
+    """Each row of ``df`` as pieces of at most ``piece`` copies, in column ``copies``.
+
+    The pieces of a row add up to its ``count``; ``count`` itself is dropped,
+    and rows with a NULL count or one below 1 have no piece.
+    """
+    n = F.col(count).cast("long")
+    kept = [c for c in df.columns if c != count]
+    numbers = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(piece)).cast("long"))
+    split = df.where(n > 0).select(*kept, n.alias("_n"), F.explode(numbers).alias("_piece"))
+    size = F.least(F.lit(piece).cast("long"), F.col("_n") - F.col("_piece") * piece).cast("int")
+    return split.select(*kept, size.alias("copies"))
+
+
+def repeat_rows(df: DataFrame, count: str, piece: int = COPY_PIECE) -> DataFrame:
+    """Each row of ``df`` repeated ``count`` times, without the ``count`` column.
+
+    Rows with a NULL count or one below 1 drop. The count is expanded piece by
+    piece (:func:`copy_pieces`), so memory stays bounded and counts beyond the
+    range of an int are exact: no array holds more than ``piece`` elements, or
+    more than count ÷ ``piece`` piece numbers. The copies of one row are
+    streamed out by the task that holds the row.
+    """
+    kept = [c for c in df.columns if c != count]
+    pieces = copy_pieces(df, count, piece)
+    return pieces.select(*kept, F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_copy")).drop("_copy")

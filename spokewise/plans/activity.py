@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import exact_percent, full_name, to_double
+from spokewise.operators import repeat_rows
 from spokewise.plans import sql_text as sql
 from spokewise.plans.datasets import dated, sales_lines, shard_columns
 from spokewise.sources.tables import RetailTables
@@ -55,12 +56,8 @@ def _rows_without_quantity(tables: RetailTables) -> DataFrame:
 
 def inactive_customer_names(tables: RetailTables) -> DataFrame:
     """Names of customers without a counted order, one row per joined row, not deduplicated."""
-    rows = _rows_without_quantity(tables)
-    return rows.select(
-        "full_name",
-        F.lit(None).cast("int").alias("order_quantity"),
-        F.explode(F.array_repeat(F.lit(0), F.col("kept").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    rows = _rows_without_quantity(tables).select("full_name", F.lit(None).cast("int").alias("order_quantity"), "kept")
+    return repeat_rows(rows, "kept")
 
 
 def inactive_customer_count(tables: RetailTables) -> DataFrame:
