@@ -243,6 +243,9 @@ def category_share_by_region_by_line(spark: SparkSession, folder: str) -> DataFr
 def category_growth_by_line(spark: SparkSession, folder: str) -> DataFrame:
     return categories.category_growth(load_tables(spark, folder))
 
+def region_growth_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    return region_reports.region_growth(load_tables(spark, folder))
+
 def repeat_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return activity.repeat_customers_by_year(load_tables(spark, folder))
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import exact_percent, exact_ratio, to_double
-from spokewise.operators import previous, ranked, top_n
+from spokewise.functions import exact_ratio, to_double
+from spokewise.operators import ranked, top_n
 from spokewise.plans import sql_text as sql
-from spokewise.plans.common import asc_first, desc_rounded, period_totals, rounded
+from spokewise.plans.common import asc_first, desc_rounded, growth_over_prior_year, period_totals, rounded
 from spokewise.sources.tables import RetailTables
 
 
@@ -28,20 +28,13 @@ def category_growth(tables: RetailTables) -> DataFrame:
     places. The window per category sees one row per year.
     """
     totals = period_totals(tables, ["year"], ["category_name"])
-    order = [asc_first("year")]
-    follows = previous(F.col("year"), order, within=["category_name"]) == F.col("year") - 1
-
-    def growth(measure: str) -> Column:
-        before = F.when(follows, previous(F.col(measure), order, within=["category_name"]))
-        return to_double(exact_percent(F.col(measure) - before, before, 2)).alias(f"{measure}_growth_pct")
-
     return totals.select(
         "category_name",
         "year",
         rounded("revenue", 3),
-        growth("revenue"),
+        growth_over_prior_year("revenue", ["category_name"]),
         rounded("profit", 3),
-        growth("profit"),
+        growth_over_prior_year("profit", ["category_name"]),
     ).orderBy(asc_first("category_name"), asc_first("year"))
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions import full_name, round_half_away, to_double
-from spokewise.operators import summarize
+from spokewise.functions import exact_percent, full_name, round_half_away, to_double
+from spokewise.operators import previous, summarize
 from spokewise.plans.datasets import all_rows, dated, sales_lines, territory_sales_lines, with_regions
 from spokewise.sources.tables import RetailTables
 
@@ -67,3 +67,16 @@ def customer_names(tables: RetailTables) -> DataFrame:
 def asc_first(name: str) -> Column:
     """Ascending with NULL first."""
     return F.col(name).asc_nulls_first()
+
+
+def growth_over_prior_year(measure: str, within: Sequence[str]) -> Column:
+    """100 × (this year − the calendar year before) ÷ the year before, per ``within`` group.
+
+    Rows are one per group and ``year``. The growth is NULL when the group has
+    no row for the year before, when its figure there is 0, and for a NULL
+    year. It is computed from the unrounded sums and rounded to 2 places.
+    """
+    order = [asc_first("year")]
+    follows = previous(F.col("year"), order, within=within) == F.col("year") - 1
+    before = F.when(follows, previous(F.col(measure), order, within=within))
+    return to_double(exact_percent(F.col(measure) - before, before, 2)).alias(f"{measure}_growth_pct")

@@ -196,6 +196,16 @@ def test_category_growth_compares_with_the_calendar_year_before(spark):
     ]
 
 
+def test_region_growth_counts_each_line_in_its_own_territory(t):
+    # North's 2017 growth is -99.4975 percent, a half that rounds away from zero.
+    assert rows(regions.region_growth(t)) == [
+        ("North", 2015, 120.0, None),
+        ("North", 2016, 200.0, 66.67),
+        ("North", 2017, 1.005, -99.5),
+        ("South", 2016, 230.0, None),
+    ]
+
+
 def test_repeat_customers_count_distinct_orders_per_year(spark):
     # Order G gives customer 1 a second order in 2017; B's two lines are one order.
     extra = fixture.SALES + [(date(2017, 5, 1), "G", 2, 1, 1, 1, 1)]

@@ -33,6 +33,7 @@ SORTED = [
     ("margin_by_year_by_line", "year", False),
     ("margin_by_category_by_line", "rank", False),
     ("category_growth_by_line", "category_name", False),
+    ("region_growth_by_line", "region", False),
     ("repeat_customers_by_year", "year", False),
     ("markup_by_year_by_line", "profit", True),
 ]
