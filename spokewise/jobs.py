@@ -246,6 +246,9 @@ def category_growth_by_line(spark: SparkSession, folder: str) -> DataFrame:
 def region_growth_by_line(spark: SparkSession, folder: str) -> DataFrame:
     return region_reports.region_growth(load_tables(spark, folder))
 
+def subcategory_share_of_category_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    return categories.subcategory_share_of_category(load_tables(spark, folder))
+
 def repeat_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return activity.repeat_customers_by_year(load_tables(spark, folder))
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions import exact_ratio, to_double
+from spokewise.functions import exact_percent, exact_ratio, to_double
 from spokewise.operators import ranked, top_n
 from spokewise.plans import sql_text as sql
 from spokewise.plans.common import asc_first, desc_rounded, growth_over_prior_year, period_totals, rounded
@@ -38,6 +38,26 @@ def category_growth(tables: RetailTables) -> DataFrame:
     ).orderBy(asc_first("category_name"), asc_first("year"))
 
 
+def subcategory_share_of_category(tables: RetailTables) -> DataFrame:
+    """Each subcategory's revenue per year and its share of its category's revenue that year.
+
+    Each priced line counts once in its own year. The share is 100 ×
+    subcategory revenue ÷ the category's revenue in the same year, from the
+    unrounded sums and rounded to 2 places, so a category's shares add up to
+    100 (up to rounding); NULL when the category had no revenue. The window per
+    year and category sees one row per subcategory.
+    """
+    totals = period_totals(tables, ["year"], ["category_name", "subcategory_name"])
+    category_revenue = F.sum("revenue").over(Window.partitionBy("year", "category_name"))
+    return totals.select(
+        "year",
+        "category_name",
+        "subcategory_name",
+        rounded("revenue", 3),
+        to_double(exact_percent("revenue", category_revenue, 2)).alias("share_pct"),
+    ).orderBy(asc_first("year"), asc_first("category_name"), asc_first("subcategory_name"))
+
+
 def avg_revenue_by_category(tables: RetailTables) -> DataFrame:
     """Mean revenue of a priced line per category, to 3 places, largest first."""
     totals = period_totals(tables, [], ["category_name"])
@@ -170,3 +190,16 @@ SELECT category_name, year,
        {sql.exact_ratio("100 * (profit - profit_before)", "profit_before", 2)} AS profit_growth_pct
 FROM stepped ORDER BY category_name ASC NULLS FIRST, year ASC NULLS FIRST""",
 )
+
+SUBCATEGORY_SHARE_OF_CATEGORY_BY_LINE_SQL = sql.statement(
+    """yearly AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, category_name, subcategory_name, sum(revenue) AS revenue
+  FROM categorized GROUP BY 1, 2, 3)""",
+    """with_totals AS (
+  SELECT *, sum(revenue) OVER (PARTITION BY year, category_name) AS category_revenue FROM yearly)""",
+    body=f"""
+SELECT year, category_name, subcategory_name, {sql.money("revenue", 3)} AS revenue,
+       {sql.exact_ratio("100 * revenue", "category_revenue", 2)} AS share_pct
+FROM with_totals
+ORDER BY year ASC NULLS FIRST, category_name ASC NULLS FIRST, subcategory_name ASC NULLS FIRST""",
+)

@@ -34,6 +34,7 @@ SORTED = [
     ("margin_by_category_by_line", "rank", False),
     ("category_growth_by_line", "category_name", False),
     ("region_growth_by_line", "region", False),
+    ("subcategory_share_of_category_by_line", "year", False),
     ("repeat_customers_by_year", "year", False),
     ("markup_by_year_by_line", "profit", True),
 ]
