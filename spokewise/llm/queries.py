@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import bpe_codec, line_rules, mixing, personal_data, simhash, token_counts
+from spokewise.llm import bpe_codec, license_scan as licenses, line_rules, mixing, personal_data, repeated_passages as passages, simhash, sketches, token_counts, toxicity
 from spokewise.llm.rows import read_documents
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -69,3 +69,42 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(joined(base), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned without the fifth of the documents that is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out)
+    scored = toxicity.score_toxicity(read_documents(spark, folder), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat an earlier passage of 20 words, and a digest of the others."""
+    found = passages.remove_repeats(read_documents(spark, folder), window=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketches of every document and of an edited copy that ends with the beginning of the next document."""
+    rows = sketches.with_next(sketches.sketch_documents(read_documents(spark, folder)), "doc_id", ["text", "sketch"])
+    n_chars = F.char_length("text")
+    changed = F.floor(n_chars / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - changed), F.substring("next_text", F.lit(1), changed))
+    both = rows.select("doc_id", n_chars.cast("long").alias("n_chars"), "sketch", "next_sketch", edited.alias("edited"))
+    sketched = both.withColumn("edited_sketch", sketches.sketch(F.col("edited")))
+    return sketched.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        sketches.as_string(F.col("sketch")).alias("fingerprint"),
+        sketches.as_string(F.col("edited_sketch")).alias("edited_fingerprint"),
+        sketches.containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        sketches.containment(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+    )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    found = licenses.scan_licenses(read_documents(spark, folder))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
