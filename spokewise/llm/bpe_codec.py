@@ -7,9 +7,12 @@ The ids equal those of the ``tokenizers`` library without added special tokens.
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +21,12 @@ from spokewise.llm.byte_bpe import ByteBpe, load
 from spokewise.llm.rows import text_or_empty
 
 
-def encode_text(bpe: ByteBpe, text: str) -> list[int]:
-    ids: list[int] = []
+def encode_text(bpe: ByteBpe, text: str) -> Iterator[int]:
     for k, section in enumerate(bpe.sections(text)):
         if k % 2:
-            ids.append(bpe.added[section])
+            yield bpe.added[section]
         elif section:
-            ids.extend(chain.from_iterable(map(bpe.piece_ids.__getitem__, bpe.pieces(section))))
-    return ids
+            yield from chain.from_iterable(map(bpe.piece_ids.__getitem__, bpe.pieces(section)))
 
 
 def decode_ids(bpe: ByteBpe, ids: list[int]) -> str:
@@ -41,8 +42,11 @@ def encoder(df: DataFrame, vocabulary_file: str):
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe = load(spec.value)
-        return pa.array((encode_text(bpe, t.as_py() or "") for t in texts), pa.list_(pa.int32()))
+        bpe, ids, ends = load(spec.value), array("i"), [0]
+        for text in texts:
+            ids.extend(encode_text(bpe, text.as_py()))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     return lambda column: encode(text_or_empty(column))
 

@@ -38,7 +38,7 @@ def _pre_token_pattern() -> re.Pattern:
 PRE_TOKEN = _pre_token_pattern()
 
 # Distinct pre-tokens remembered by a Python worker before it starts afresh.
-MEMO_SIZE = 400_000
+MEMO_SIZE = 100_000
 
 
 def _byte_of_char() -> dict[str, int]:
