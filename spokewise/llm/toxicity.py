@@ -123,11 +123,12 @@ class LabelModel:
     def fit(self, votes: np.ndarray, n: np.ndarray, correlated: float = 0.3, largest: int = 3) -> np.ndarray:
         """Learns from vote patterns and their numbers; gives each pattern's posterior.
 
-        Voters whose remaining correlation exceeds ``correlated`` get a joint
-        table, ``largest`` of them at most.
+        A first guess goes by the number of votes. Voters whose correlation it
+        leaves above ``correlated`` get a joint table, ``largest`` of them at
+        most, so that they do not count as independent witnesses.
         """
         self.groups = [[k] for k in range(self.n_voters)]
-        toxic = self._settle(votes, n, np.where(votes.any(axis=1), 0.9, 0.01))
+        toxic = np.array([0.01, 0.5, 0.95])[np.minimum(votes.sum(axis=1), 2)]
         left = self.correlations(votes, n, toxic)
         for a, b in sorted(combinations(range(self.n_voters), 2), key=lambda p: -left[p]):
             of_a, of_b = (next(g for g in self.groups if k in g) for k in (a, b))
