@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.plans import activity, categories, customers, datasets, products, profit, publish, sales
+from spokewise.plans import activity, categories, customer_base, customers, datasets, products, profit, publish, quality, sales
 from spokewise.plans import regions as region_reports
 from spokewise.session import output_root
 from spokewise.sources.committed import CommittedFolder
@@ -308,3 +308,29 @@ def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the dashboard feed to ``<output root>/dashboard_feed`` and return it as read back."""
     feed = CommittedFolder(spark, f"{output_root(spark)}/dashboard_feed")
     return publish.publish_dashboard_feed(load_tables(spark, folder), feed)
+
+
+def revenue_by_income_band(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_base.revenue_by_income_band(load_tables(spark, folder))
+
+
+def new_and_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_base.new_and_returning_revenue(load_tables(spark, folder))
+
+
+def customer_base_by_region_and_year(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_base.customer_base_by_region_and_year(load_tables(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_base.products_bought_together(load_tables(spark, folder))
+
+
+def suspicious_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.suspicious_orders(load_tables(spark, folder))
+
+
+def sales_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the shards; rows of unknown products go to ``<output root>/unpriced_sales``."""
+    quarantine = CommittedFolder(spark, f"{output_root(spark)}/unpriced_sales")
+    return quality.sales_quality_report(load_tables(spark, folder), quarantine)

@@ -43,7 +43,7 @@ def distinct_lines(shards: Sequence[DataFrame], columns: Sequence[str] = LINE_CO
 
 
 # Most copies that one row expands into at once.
-COPY_PIECE = 1_000_000
+COPY_PIECE = 100_000
 
 
 def copy_pieces(df: DataFrame, count: str, piece: int = COPY_PIECE) -> DataFrame:
@@ -70,5 +70,6 @@ def repeat_rows(df: DataFrame, count: str, piece: int = COPY_PIECE) -> DataFrame
     streamed out by the task that holds the row.
     """
     kept = [c for c in df.columns if c != count]
-    pieces = copy_pieces(df, count, piece)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a given number is not merged again
+    pieces = copy_pieces(df, count, piece).repartition(tasks)
     return pieces.select(*kept, F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_copy")).drop("_copy")

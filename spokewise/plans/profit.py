@@ -9,7 +9,7 @@ from spokewise.functions import MONEY, exact_percent, line_profit, ratio_double,
 from spokewise.operators import priced_totals, ranked
 from spokewise.plans import sql_text as sql
 from spokewise.plans.common import asc_first, desc_rounded, period_totals, rounded
-from spokewise.plans.datasets import priced_lines, sales_lines
+from spokewise.plans.datasets import dated_priced_lines, priced_lines, sales_lines
 from spokewise.sources.tables import RetailTables
 
 ABOVE, BELOW = "Above Average", "Below Average"
@@ -148,18 +148,15 @@ def profit_band_counts(tables: RetailTables) -> DataFrame:
 
 
 def line_markup(tables: RetailTables) -> DataFrame:
-    """Revenue, cost, profit and markup percent of every priced line, highest markup first."""
-    return (
-        priced_lines(tables)
-        .select(
-            "product_name",
-            to_double("revenue").alias("revenue"),
-            to_double("cost").alias("cost"),
-            to_double("profit").alias("profit"),
-            to_double(exact_percent("profit", "cost", 2)).alias("markup_pct"),
-        )
-        .orderBy(F.col("markup_pct").desc_nulls_last())
-    )
+    """Revenue, cost, profit and markup percent of every priced line, highest markup first.
+
+    All lines of a product share its markup, so the sort goes on by the line's
+    own columns; else one task would sort every line of the best-selling product.
+    """
+    markup = to_double(exact_percent("profit", "cost", 2)).alias("markup_pct")
+    lines = dated_priced_lines(tables).select("*", markup)
+    ordered = lines.orderBy(F.col("markup_pct").desc_nulls_last(), "product_name", "order_date", "customer_key", "order_quantity")
+    return ordered.select("product_name", *[to_double(c).alias(c) for c in ("revenue", "cost", "profit")], "markup_pct")
 
 
 # Reference SQL (DuckDB) stating what each report returns; see ``sql_text``.

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import period_columns, to_double
-from spokewise.operators import consolidate, priced_totals
+from spokewise.operators import LINE_COLUMNS, TERRITORY_LINE_COLUMNS, distinct_lines, priced_totals, union_shards
 from spokewise.plans import sql_text as sql
-from spokewise.plans.datasets import all_rows, sales_lines, territory_sales_lines, with_regions
-from spokewise.sources.committed import CommittedFolder
+from spokewise.plans.datasets import territory_sales_lines, with_regions
+from spokewise.sources.committed import CommitConflict, CommittedFolder
 from spokewise.sources.schemas import SHARD
-from spokewise.sources.tables import GRAINS, RetailTables, conform
+from spokewise.sources.tables import RetailTables, conform
 
 FEED_COLUMNS = ("year", "month", "region", "category_name", "units", "revenue", "cost", "profit")
 
@@ -22,69 +20,90 @@ class FeedCheckError(RuntimeError):
     """The feed read back differs from the feed that was written."""
 
 
+def in_date_order(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by date, so that a written file spans few dates and a date filter skips the others."""
+    return rows.repartitionByRange("order_date", "order_number")
+
+
 def consolidate_sales(tables: RetailTables, table: CommittedFolder) -> DataFrame:
     """Write every distinct shard row as the new content of ``table`` and read it back.
 
     The shards were checked against the declared layout when loaded; columns
-    are matched by name and extra columns are kept.
+    are matched by name and extra columns are kept. Equal rows have equal dates,
+    so the shuffle that orders the files also brings the copies together.
     """
-    table.commit(consolidate(tables.shards), mode="replace")
+    rows = in_date_order(union_shards(tables.shards)).distinct()
+    table.commit(rows.sortWithinPartitions("order_date", "order_number"), mode="replace")
     return table.read()
 
 
 def write_grains(tables: RetailTables, root: str) -> RetailTables:
     """Write the consolidated grains once and return tables whose reports read them.
 
-    Each grain (every distinct row, the five-column lines, the lines with
-    their territory) replaces the content of ``<root>/<grain>``, a
-    :class:`CommittedFolder`. Reports on the returned tables read the written
-    grains, not the shards, so a run of many reports deduplicates the shards
-    once per grain, and each report's lineage starts at the written table.
-    ``root`` should be on storage shared by the cluster, such as the folder
-    named by ``spark.checkpoint.dir``.
+    Each grain replaces the content of ``<root>/<grain>``, a
+    :class:`CommittedFolder`: every distinct row, then from those the lines with
+    their territory, then from these the five-column lines. Only the first reads
+    the shards. Reports on the returned tables read the written grains, so each
+    report's lineage starts at a written table. ``root`` should be on storage
+    shared by the cluster, such as the folder named by ``spark.checkpoint.dir``.
     """
-    builders = {"all_rows": all_rows, "sales_lines": sales_lines, "territory_sales_lines": territory_sales_lines}
-    written = {}
-    for name in GRAINS:
-        folder = CommittedFolder(tables.spark, f"{root.rstrip('/')}/{name}")
-        folder.commit(builders[name](tables), mode="replace")
+    root = root.rstrip("/")
+    written = {"all_rows": consolidate_sales(tables, CommittedFolder(tables.spark, f"{root}/all_rows"))}
+    finer = "all_rows"
+    for name, columns in (("territory_sales_lines", TERRITORY_LINE_COLUMNS), ("sales_lines", LINE_COLUMNS)):
+        folder = CommittedFolder(tables.spark, f"{root}/{name}")
+        folder.commit(distinct_lines([written[finer]], columns), mode="replace")
         written[name] = folder.read()
+        finer = name
     return tables.with_grains(written)
 
 
-def _date_bounds(shard: DataFrame) -> tuple[date | None, date | None]:
-    row = shard.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")).first()
-    return row["first"], row["last"]
+def _within_dates_of(shard: DataFrame, existing: DataFrame) -> DataFrame:
+    """Rows of ``existing`` that can equal a row of ``shard`` by their date; the bounds reach the Parquet scan."""
+    first, last = shard.agg(F.min("order_date"), F.max("order_date")).first()
+    missing = F.col("order_date").isNull()
+    return existing.where(missing if first is None else missing | F.col("order_date").between(F.lit(first), F.lit(last)))
 
 
 def append_shard(table: CommittedFolder, shard: DataFrame) -> int:
     """Merge a newly arrived shard into ``table``; returns the number of rows added.
 
-    A row is added only if no row equal in every column (NULL equal to NULL)
-    is already committed, so rerunning the merge, or restarting it after a
-    stop at any point, leaves the same table: an interrupted write has no
-    commit marker and stays invisible, and the rerun finds the committed rows
-    and skips them. Only committed rows whose order date lies within the new
-    shard's date range (or is NULL) can match, so the comparison reads just
-    those, with the date bounds pushed down to the Parquet scan.
+    A row is added only if no row equal in every column is already committed,
+    with NULL equal to NULL and a column that one side lacks read as NULL. So
+    rerunning the merge, or restarting it after a stop at any point, leaves the
+    same table. If another writer commits meanwhile, the comparison is made
+    again with the new content.
     """
     shard = conform(shard, SHARD, "arriving shard")
-    existing = table.read(shard.schema)
-    columns = shard.columns
-    first, last = _date_bounds(shard)
-    date_col = F.col("order_date")
-    if first is None:
-        candidates = existing.where(date_col.isNull())
-    else:
-        candidates = existing.where(date_col.isNull() | date_col.between(F.lit(first), F.lit(last)))
-    candidates = candidates.select(*columns)
-    same_row = [shard[c].eqNullSafe(candidates[c]) for c in columns]
-    fresh = shard.distinct().join(candidates.distinct(), same_row, "left_anti")
-    segment = table.write_segment(fresh)
-    added = table.segment_rows(segment)
-    if added:
-        table.mark(segment, "append")
-    return added
+    while True:
+        version = table.version()
+        existing = _within_dates_of(shard, table.read(shard.schema, version))
+        both = union_shards([shard.withColumn("_present", F.lit(False)), existing.withColumn("_present", F.lit(True))])
+        columns = [c for c in both.columns if c != "_present"]
+        fresh = both.groupBy(*columns).agg(F.max("_present").alias("_present")).where("not _present").select(*columns)
+        segment = table.write_segment(in_date_order(fresh))
+        added = table.segment_rows(segment, fresh.schema)
+        try:
+            if added:
+                table.publish(segment, fresh.schema, "append", based_on=version)
+            return added
+        except CommitConflict:
+            continue
+
+
+def compact(table: CommittedFolder) -> DataFrame:
+    """Rewrite all live segments as one in date order, with the same rows, and read it back.
+
+    Many small appends leave many files; readers keep the version they started with.
+    """
+    while True:
+        version = table.version()
+        rows = table.read(version=version)
+        segment = table.write_segment(in_date_order(rows).sortWithinPartitions("order_date", "order_number"))
+        try:
+            return table.read(version=table.publish(segment, rows.schema, "replace", based_on=version))
+        except CommitConflict:
+            continue
 
 
 def feed_rows(tables: RetailTables) -> DataFrame:
@@ -117,9 +136,8 @@ def publish_dashboard_feed(tables: RetailTables, feed: CommittedFolder) -> DataF
     try:
         feed.commit(rows, mode="replace", partition_by=["year"])
         back = feed.read().select(*FEED_COLUMNS)
-        missing = rows.exceptAll(back).limit(1).count()
-        extra = back.exceptAll(rows).limit(1).count()
-        if missing or extra:
+        both = rows.withColumn("_n", F.lit(1)).unionByName(back.withColumn("_n", F.lit(-1)))
+        if not both.groupBy(*FEED_COLUMNS).agg(F.sum("_n").alias("_n")).where("_n <> 0").isEmpty():
             raise FeedCheckError(f"feed under {feed.root} differs from what was written")
     finally:
         rows.unpersist()

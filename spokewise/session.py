@@ -17,23 +17,32 @@ RECOMMENDED_CONF = {
 }
 
 
-# Input bytes per shuffle partition that keeps one task's share of the line
-# deduplication well inside executor memory.
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Shuffled bytes per partition, and the largest input split. A shuffle has one
+# block for each input split and partition, so for very large inputs both must be
+# large, or the blocks become too many and too small to fetch.
+TARGET_PARTITION_BYTES = 2 * 1024**3
+SMALL_SPLIT_BYTES = 128 * 1024**2
+LARGE_SPLIT_BYTES = 1024**3
+LARGE_INPUT_BYTES = 1024**4
 
 
 def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 200) -> int:
     """A starting ``spark.sql.shuffle.partitions`` for reports over ``input_bytes`` of shards.
 
-    The largest shuffle in every report is the deduplication of the sales
-    lines, which moves about as much as the line columns scanned. Adaptive
-    execution merges partitions that turn out small but cannot split large
-    ones (except in skewed joins), so the starting count is sized from the
-    input: about 400,000 partitions for 100 TB of shards.
+    The largest shuffle in every report is the deduplication of the sales lines,
+    which moves about as much as the line columns scanned, and spills to disk
+    where a partition outgrows memory. Adaptive execution merges partitions that
+    turn out small. For 100 TB this gives about 51,000 partitions; with splits of
+    :func:`input_split_for` that is 5 x 10^9 blocks of some 20 KB.
     """
     return max(minimum, math.ceil(input_bytes / target_bytes))
 
 
+def input_split_for(input_bytes: int) -> int:
+    """``spark.sql.files.maxPartitionBytes``: larger splits from a terabyte on."""
+    return LARGE_SPLIT_BYTES if input_bytes >= LARGE_INPUT_BYTES else SMALL_SPLIT_BYTES
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "spokewise",
@@ -42,11 +51,15 @@ def build_session(
 ) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` plus ``conf`` (dots as ``__`` in keys).
 
-    With ``input_bytes`` (the size of the sales shards) the shuffle partition
-    count is sized by :func:`shuffle_partitions_for` unless ``conf`` sets it.
+    With ``input_bytes`` (the size of the sales shards) the shuffle partitions
+    and input splits are sized for it unless ``conf`` sets them.
     """
     if input_bytes is not None:
-        conf = {"spark__sql__shuffle__partitions": str(shuffle_partitions_for(input_bytes)), **conf}
+        sizes = {
+            "spark__sql__shuffle__partitions": str(shuffle_partitions_for(input_bytes)),
+            "spark__sql__files__maxPartitionBytes": str(input_split_for(input_bytes)),
+        }
+        conf = {**sizes, **conf}
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -56,15 +69,15 @@ def build_session(
 
 
 def output_root(spark: SparkSession) -> str:
-    """The shared folder for written outputs.
+    """The shared folder for written outputs, ``spark.checkpoint.dir``.
 
-    This is the cluster's ``spark.checkpoint.dir``; sessions without one use
-    the SQL warehouse folder, where managed tables are written too.
+    Only a local session may go without one and then uses its SQL warehouse
+    folder. On a cluster that folder can be the driver's own disk, which the
+    executors do not share, so there the setting is required.
     """
-    checkpoint = spark.sparkContext.getCheckpointDir()
+    checkpoint = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if checkpoint:
         return checkpoint.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

@@ -7,7 +7,6 @@ from spokewise.sources.tables import (
     RetailTables,
     conform,
     load_tables,
-    read_table,
 )
 
 __all__ = [
@@ -17,5 +16,4 @@ __all__ = [
     "RetailTables",
     "conform",
     "load_tables",
-    "read_table",
 ]

@@ -1,98 +1,142 @@
-"""A Parquet folder whose contents change only by committed segments.
+"""A Parquet folder whose contents change only by committed versions.
 
 Layout under ``root``::
 
-    segments/<id>/   the Parquet data of one write
-    _commits/<id>/   a one-row JSON marker, written after the data is complete
+    segments/<id>/       the Parquet data of one write
+    _versions/<number>/  the live segments and the schema of one version
 
-Readers see only segments with a marker, so a write that stops half way is
-invisible and a rerun simply writes a new segment. An ``append`` commit adds
-its segment to the live set; a ``replace`` commit makes its segment the only
-live one. Nothing is ever deleted or renamed, which keeps commits safe on
-object stores without an atomic rename.
+A version's folder is written aside and then renamed into place, which fails if
+another writer has taken the number. So versions are ordered by their commit,
+readers see whole versions only, and a write that stops half way is invisible.
+Readers open one version file, however many commits came before. Nothing that an
+earlier run has written is deleted; unused segments can be expired by the store.
 """
 
 from __future__ import annotations
 
-import time
+import json
 import uuid
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-_MARKER = StructType([StructField("segment", StringType()), StructField("mode", StringType())])
 MODES = ("append", "replace")
 
 
+class CommitConflict(RuntimeError):
+    """The table has changed since the version that a commit was based on."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """The state of a table after one commit; number 0 is the empty table."""
+
+    number: int = 0
+    segments: tuple[str, ...] = ()
+    schema: StructType | None = None
+
+
+def merged_schema(old: StructType | None, new: StructType) -> StructType:
+    """The fields of ``old``, then those only in ``new``; a field's type may not change."""
+    fields = {f.name: f for f in (old.fields if old else [])}
+    for field in new.fields:
+        known = fields.setdefault(field.name, field)
+        if known.dataType != field.dataType:
+            raise ValueError(f"column {field.name} is {field.dataType.simpleString()}, the table has {known.dataType.simpleString()}")
+    return StructType([f for f in fields.values()])
+
+
 class CommittedFolder:
     """A table stored as committed Parquet segments under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _segment_path(self, segment: str) -> str:
-        return f"{self.root}/segments/{segment}"
-
-    def _markers(self) -> list[tuple[str, str]]:
-        try:
-            reader = self.spark.read.schema(_MARKER).option("recursiveFileLookup", "true")
-            rows = reader.json(f"{self.root}/_commits").collect()
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-                return []
-            raise
-        return sorted((row.segment, row.mode) for row in rows if row.segment)
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+
+    def _path(self, name: str):
+        return self._hadoop.Path(f"{self.root}/{name}")
+
+    def _files(self):
+        return self._hadoop.FileContext.getFileContext(self._path("").toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def version(self) -> Version:
+        """The latest committed version."""
+        files = self._files()
+        if not files.util().exists(self._path("_versions")):
+            return Version()
+        names = [s.getPath().getName() for s in files.util().listStatus(self._path("_versions"))]
+        number = max((int(name) for name in names if name.isdigit()), default=0)
+        if not number:
+            return Version()
+        stored = json.loads(self.spark.read.text(f"{self.root}/_versions/{number:012d}").first()[0])
+        return Version(number, tuple(stored["segments"]), StructType.fromJson(stored["schema"]))
 
     def live_segments(self) -> list[str]:
         """Segments visible to readers, oldest first."""
-        live: list[str] = []
-        for segment, mode in self._markers():
-            live = [segment] if mode == "replace" else [*live, segment]
-        return live
+        return list(self.version().segments)
 
     def write_segment(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new, not yet visible segment and return its id.
-
-        Segment ids start with the time in nanoseconds, so their order is the
-        order of the writes.
-        """
-        segment = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._segment_path(segment))
+        """Write ``df`` as a new, not yet visible segment and return its id."""
+        segment = uuid.uuid4().hex
+        df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(f"{self.root}/segments/{segment}")
         return segment
 
-    def mark(self, segment: str, mode: str) -> None:
-        """Make a written segment visible: the commit point."""
+    def publish(self, segment: str, schema: StructType, mode: str, based_on: Version | None = None) -> Version:
+        """Make a written segment visible: the commit point.
+
+        With ``based_on`` the commit raises :class:`CommitConflict` if the table
+        has another version by now; without, it is applied to the latest one.
+        """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-        marker = self.spark.createDataFrame([(segment, mode)], _MARKER).coalesce(1)
-        marker.write.mode("errorifexists").json(f"{self.root}/_commits/{segment}")
+        while True:
+            latest = self.version()
+            if based_on is not None and latest.number != based_on.number:
+                raise CommitConflict(f"{self.root} has version {latest.number}, not {based_on.number}")
+            kept = latest if mode == "append" else Version()
+            after = Version(latest.number + 1, (*kept.segments, segment), merged_schema(kept.schema, schema))
+            if self._put(after):
+                return after
+
+    def _put(self, version: Version) -> bool:
+        """Write ``version`` unless its number is taken."""
+        aside = f"_aside/{uuid.uuid4().hex}"
+        text = json.dumps({"segments": version.segments, "schema": version.schema.jsonValue()})
+        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{self.root}/{aside}")
+        files = self._files()
+        files.mkdir(self._path("_versions"), self._hadoop.permission.FsPermission.getDirDefault(), True)
+        try:
+            no_options = self.spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 0)
+            files.rename(self._path(aside), self._path(f"_versions/{version.number:012d}"), no_options)
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" in str(error.java_exception):
+                return False
+            raise
+        return True
 
     def commit(self, df: DataFrame, mode: str = "append", partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a segment and commit it; returns the segment id."""
         segment = self.write_segment(df, partition_by)
-        self.mark(segment, mode)
+        self.publish(segment, df.schema, mode)
         return segment
 
-    def segment_rows(self, segment: str) -> int:
+    def segment_rows(self, segment: str, schema: StructType) -> int:
         """Rows in a written segment (answered from Parquet footers)."""
-        return self.spark.read.parquet(self._segment_path(segment)).count()
+        return self.spark.read.schema(schema).parquet(f"{self.root}/segments/{segment}").count()
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The union of the live segments; empty (with ``schema``) before any commit."""
-        paths = [self._segment_path(s) for s in self.live_segments()]
-        if not paths:
+    def read(self, schema: StructType | None = None, version: Version | None = None) -> DataFrame:
+        """All rows of a version (the latest), in one scan with the stored schema.
+
+        A column that a segment lacks is NULL there. Before any commit the table
+        is empty if a ``schema`` is given.
+        """
+        version = version or self.version()
+        if not version.segments:
             if schema is None:
                 raise FileNotFoundError(f"nothing committed under {self.root}")
             return self.spark.createDataFrame([], schema)
-        if len(paths) == 1:
-            return self.spark.read.option("basePath", paths[0]).parquet(paths[0])
-        frames = [self.spark.read.parquet(p) for p in paths]
-        result = frames[0]
-        for frame in frames[1:]:
-            result = result.unionByName(frame, allowMissingColumns=True)
-        return result
+        paths = [f"{self.root}/segments/{s}" for s in version.segments]
+        return self.spark.read.schema(version.schema).option("basePath", f"{self.root}/segments").parquet(*paths)

@@ -87,11 +87,6 @@ def conform(df: DataFrame, declared: StructType, table: str) -> DataFrame:
     return df.select(*columns)
 
 
-def read_table(spark: SparkSession, path: str, declared: StructType, table: str) -> DataFrame:
-    """Read one Parquet table by path and check it against its declared layout."""
-    return conform(spark.read.parquet(path), declared, table)
-
-
 TableSource = DataFrame | Callable[[], DataFrame]
 
 _DIMENSIONS = {

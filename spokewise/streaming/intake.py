@@ -13,9 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from spokewise.operators import union_shards
 from spokewise.plans.publish import append_shard
 from spokewise.sources.committed import CommittedFolder
 from spokewise.sources.schemas import SHARD
+from spokewise.sources.tables import conform
+
+# What the stream carries: one row for each arriving file, never its content.
+FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def start_shard_intake(
@@ -24,21 +29,24 @@ def start_shard_intake(
     table: CommittedFolder,
     checkpoint: str,
     once: bool = True,
-    max_files_per_batch: int | None = None,
+    max_files_per_batch: int = 100,
 ) -> StreamingQuery:
     """Start merging Parquet shard files that land under ``landing`` into ``table``.
 
-    Files are read with the declared shard layout. ``checkpoint`` must be on
-    storage shared by the cluster. With ``once`` the query merges every file
-    present at start and stops (``availableNow``); otherwise it keeps watching.
+    The stream lists arriving files; each is then read with its own stored
+    schema and checked against the declared layout. A missing column raises
+    :class:`~spokewise.sources.LayoutError` and stops the query; extra columns are
+    kept. ``checkpoint`` must be on storage shared by the cluster. With ``once``
+    the query merges every file present at start and stops (``availableNow``);
+    otherwise it keeps watching.
     """
-    reader = spark.readStream.schema(SHARD)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    arriving = reader.parquet(landing)
+    reader = spark.readStream.format("binaryFile").schema(FILES).option("maxFilesPerTrigger", max_files_per_batch)
+    arriving = reader.option("pathGlobFilter", "*.parquet").load(landing).select("path")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        append_shard(table, batch)
+        paths = sorted(row.path for row in batch.collect())  # max_files_per_batch at most
+        if paths:
+            append_shard(table, union_shards([conform(spark.read.parquet(p), SHARD, p) for p in paths]))
 
     writer = arriving.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")

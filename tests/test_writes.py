@@ -7,11 +7,12 @@ from datetime import date
 
 import fixture
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from spokewise.plans import publish
+from spokewise.plans import publish, quality
 from spokewise.sources import LayoutError, RetailTables
-from spokewise.sources.committed import CommittedFolder
+from spokewise.sources.committed import CommitConflict, CommittedFolder, Version
 from spokewise.streaming import start_shard_intake
 
 
@@ -86,6 +87,64 @@ def test_append_treats_null_as_equal_to_null(spark, scratch):
     assert table.read().count() == 1
 
 
+def test_append_with_extra_columns_on_either_side_equals_the_union_of_all_columns(spark, scratch):
+    first, second = (fixture.shard(spark, rows) for rows in (fixture.SALES[:5], fixture.SALES[3:]))
+    for k, (old, new) in enumerate([(first.withColumn("batch", F.lit("a")), second), (first, second.withColumn("batch", F.lit("b")))]):
+        table = CommittedFolder(spark, f"{scratch}/sales{k}")
+        publish.consolidate_sales(fixture.tables(spark, shards=[old]), table)
+        publish.append_shard(table, new)
+        expected = row_set(old.unionByName(new, allowMissingColumns=True).distinct().select(*table.read().columns))
+        assert row_set(table.read()) == expected
+        assert publish.append_shard(table, new) == 0
+
+
+def test_appends_that_overlap_other_commits_lose_and_repeat_nothing(spark, scratch, monkeypatch):
+    old, new = fixture.shard(spark, fixture.SALES[:4]), fixture.shard(spark, fixture.SALES[4:])
+    for k, meanwhile in enumerate([lambda t: t.commit(old.limit(1), mode="replace"), lambda t: publish.append_shard(t, new)]):
+        table = CommittedFolder(spark, f"{scratch}/sales{k}")
+        table.commit(old.distinct())
+        write, pending = table.write_segment, [meanwhile]
+
+        def write_while_another_commits(df, *args):
+            segment = write(df, *args)
+            if pending:
+                pending.pop()(CommittedFolder(spark, table.root))
+            return segment
+
+        monkeypatch.setattr(table, "write_segment", write_while_another_commits)
+        publish.append_shard(table, new)
+        kept = old.limit(1) if k == 0 else old
+        assert row_set(table.read()) == row_set(kept.union(new).distinct())
+
+
+def test_a_taken_version_number_is_not_overwritten(spark, scratch):
+    table = CommittedFolder(spark, f"{scratch}/sales")
+    shard = fixture.shard(spark, fixture.SALES)
+    table.commit(shard)
+    assert not table._put(table.version())
+    with pytest.raises(CommitConflict):
+        table.publish(table.write_segment(shard), shard.schema, "append", based_on=Version())
+
+
+def test_compaction_keeps_the_rows_in_one_segment(spark, scratch):
+    table = CommittedFolder(spark, f"{scratch}/sales")
+    for rows in fixture.by_year(fixture.SALES):
+        publish.append_shard(table, fixture.shard(spark, rows))
+    assert len(table.live_segments()) == 3
+    assert row_set(publish.compact(table)) == distinct_fixture_rows(spark)
+    assert len(table.live_segments()) == 1
+
+
+def test_dashboard_feed_without_rows_or_dates(spark, scratch):
+    feed = CommittedFolder(spark, f"{scratch}/feed")
+    kinds = [("year", "int"), ("month", "int"), ("region", "string"), ("category_name", "string"), ("units", "bigint"), ("revenue", "double"), ("cost", "double"), ("profit", "double")]
+    empty = publish.publish_dashboard_feed(fixture.tables(spark, shards=[fixture.shard(spark, [])]), feed)
+    assert empty.dtypes == kinds and empty.count() == 0
+    undated = fixture.shard(spark, fixture.SALES).withColumn("order_date", F.lit(None).cast("date"))
+    got = publish.publish_dashboard_feed(fixture.tables(spark, shards=[undated]), feed)
+    assert got.dtypes == kinds and got.where("year is null").count() == got.count() > 0
+
+
 def test_dashboard_feed_is_partitioned_by_year_and_replaced_on_rerun(spark, scratch):
     t = fixture.tables(spark)
     feed = CommittedFolder(spark, f"{scratch}/feed")
@@ -132,6 +191,28 @@ def test_streaming_intake_merges_arriving_files_once(spark, scratch):
     assert row_set(table.read()) == distinct_fixture_rows(spark)
 
 
+def test_streaming_intake_checks_each_file_and_keeps_extra_columns(spark, scratch):
+    shard, table = fixture.shard(spark, fixture.SALES), CommittedFolder(spark, f"{scratch}/sales")
+    shard.withColumn("batch", F.lit("x")).coalesce(1).write.parquet(f"{scratch}/landing/one")
+    start_shard_intake(spark, f"{scratch}/landing/*", table, f"{scratch}/checkpoint").awaitTermination(300)
+    assert table.read().where("batch = 'x'").count() == 8
+    shard.drop("order_quantity").coalesce(1).write.parquet(f"{scratch}/landing/two")
+    with pytest.raises(StreamingQueryException, match="missing column"):
+        start_shard_intake(spark, f"{scratch}/landing/*", table, f"{scratch}/checkpoint").awaitTermination(300)
+    assert table.read().count() == 8
+
+
+def test_rows_of_unknown_products_are_set_aside(spark, scratch):
+    t = fixture.tables(spark)
+    named = t.with_shards(t.shards, ["lines_2015", "lines_2016", "lines_2017"])
+    quarantine = CommittedFolder(spark, f"{scratch}/quarantine")
+    for _ in range(2):
+        report = {(r[0], r[1]): r[2] for r in quality.sales_quality_report(named, quarantine).collect()}
+    assert [tuple(r) for r in quarantine.read().select("order_number", "shard_year").collect()] == [("F", 2017)]
+    assert (report[2015, "rows"], report[2015, "exact_copies"], report[2017, "unknown_product_key"], report[2016, "late"]) == (4, 1, 1, 0)
+    assert len(report) == 3 * len(quality.CHECKS)
+
+
 def test_tables_are_read_only_when_used(spark):
     def fail():
         raise AssertionError("customers should not be read")
