@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.byte_bpe import ByteBpe, load
-from spokewise.llm.rows import text_or_empty
+from spokewise.llm.rows import bound_batches, text_or_empty
 
 
 def encode_text(bpe: ByteBpe, text: str) -> Iterator[int]:
@@ -68,11 +68,13 @@ def decoder(df: DataFrame, vocabulary_file: str):
 
 def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every row; repeated rows stay repeated."""
+    bound_batches(docs)
     return docs.select("doc_id", encoder(docs, vocabulary_file)("text").alias("ids"))
 
 
 def decode_documents(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
     """The rows of :func:`encode_documents` with the ``decoded`` text beside the ids."""
+    bound_batches(encoded)
     return encoded.select("doc_id", "ids", decoder(encoded, vocabulary_file)("ids").alias("decoded"))
 
 

@@ -70,22 +70,30 @@ class ByteBpe:
         added = {a["content"]: a["id"] for a in data["added_tokens"]}
         ids = {as_bytes(t): i for t, i in model["vocab"].items() if t not in added}
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        self.merges = [(as_bytes(a), as_bytes(b)) for a, b in merges]
         self.byte_ids = [ids[bytes([b])] for b in range(256)]
-        self.merged = {}  # pair of ids -> (rank, id of the merged token)
-        for rank, (a, b) in enumerate(merges):
-            a, b = as_bytes(a), as_bytes(b)
-            self.merged[ids[a], ids[b]] = (rank, ids[a + b])
         self.joined = {pair for t in ids for pair in zip(t, t[1:])}
         self.token_bytes = {i: t for t, i in ids.items()} | {i: t.encode() for t, i in added.items()}
         self.vocabulary = ids
         self.added = added
         self._added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         # Ids follow the order of the merge rules, so a merger by rank gives the same tokens.
-        by_rank = all(i == 256 + rank for rank, i in self.merged.values())
+        by_rank = all(ids[a + b] == 256 + rank for rank, (a, b) in enumerate(self.merges))
         self._merger = tiktoken.Encoding("fragments", pat_str=r"[\s\S]+", mergeable_ranks=ids, special_tokens={}) if by_rank else None
-        self._library = Tokenizer.from_str(spec).pre_tokenizer
+        self._spec = spec
         self.piece_ids = Memo(self._encode_piece)
 
+    @functools.cached_property
+    def merged(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """The rank and merged token by pair of tokens."""
+        ids = self.vocabulary
+        return {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(self.merges)}
+
+    @functools.cached_property
+    def _library(self):
+        """The library's own split into pre-tokens."""
+        return Tokenizer.from_str(self._spec).pre_tokenizer
+
     def merge(self, fragment: bytes) -> list[int]:
         """Token ids of a fragment: the best-ranked pair merges first, leftmost first."""
         ids = [self.byte_ids[b] for b in fragment]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.rows import text_or_empty
+from spokewise.llm.rows import bound_batches, text_or_empty
 
 # Phrases whose every place counts, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -150,6 +150,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``base_labels`` come from the fixed phrases, ``labels`` also from the
     templates. Null and empty texts have none, and score 0.
     """
+    bound_batches(docs)
     weights = word_weights(docs)
 
     def scan(texts: pa.Array) -> pa.Array:

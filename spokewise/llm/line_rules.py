@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.rows import cut_lineage, packed, text_or_empty, with_text
+from spokewise.llm.rows import bound_batches, cut_lineage, packed, text_or_empty, with_text
 from spokewise.llm.word_windows import covered, window_hashes, word_hashes
 
 SYMBOLS = re.compile(r"[#*$%&|<>]")
@@ -88,6 +88,7 @@ def judge_documents(
     Null texts are empty and fail; a null source is a host of its own. The columns
     are doc_id, host, text_key, the counts, base_failed, common_lines and kept.
     """
+    bound_batches(docs)
     text = text_or_empty(docs["text"])
     measured = cut_lineage(
         docs.select("doc_id", F.xxhash64(docs["source"]).alias("host"), F.md5(text).alias("text_key"), F.arrow_udf(measure, MEASURES)(text).alias("m")).select(
@@ -131,6 +132,7 @@ def without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
 
 def keep_good_documents(docs: DataFrame, **limits: float) -> DataFrame:
     """The kept rows of ``docs``, all columns, their common lines removed from ``text``."""
+    bound_batches(docs)
     verdicts = judge_documents(docs, **limits).filter("kept").select("host", "text_key", "common_lines").dropDuplicates(["host", "text_key"])
     rows = packed(docs, host=F.xxhash64(docs["source"]), text_key=F.md5(text_or_empty(docs["text"])))
     kept = rows.join(verdicts, ["host", "text_key"])

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Python workers wait for their next task beside the executor's heap. With the
+# system's allocator they hand back what a batch of texts took; others keep it.
+pa.set_memory_pool(pa.system_memory_pool())
+
 # A word is a run of characters other than ASCII white space. On UTF-8 bytes
 # this is what ``bytes.split()`` returns.
 WORD_SQL = r"[^\x20\x09-\x0D]+"
@@ -21,6 +26,17 @@ def text_or_empty(column: str | Column = "text") -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
 
+def bound_batches(docs: DataFrame, rows: int = 1000) -> None:
+    """Let Spark hand at most ``rows`` texts at once to Python for the rest of the session.
+
+    Its default of 10,000 suits short values. Texts of many pages would take
+    gigabytes beside the executor's heap. A smaller setting stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(docs.sparkSession.conf.get(name)) <= rows:
+        docs.sparkSession.conf.set(name, str(rows))
+
+
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     """Each row as one struct ``row`` beside the named working columns.
 

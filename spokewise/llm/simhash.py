@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.components import connected_components
-from spokewise.llm.rows import cut_lineage, packed, text_or_empty
+from spokewise.llm.rows import bound_batches, cut_lineage, packed, text_or_empty
 
 BITS = 64
 SEED = 42
@@ -207,12 +207,14 @@ def group_near_copies(signed: DataFrame, distance: int = 3) -> DataFrame:
 
 def near_copies(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """``doc_id``, ``fp`` and ``component_id`` for every row of ``docs``. Null texts count as empty."""
+    bound_batches(docs)
     signed = cut_lineage(docs.select("doc_id", simhash_column(docs["text"], shingle_words).alias("fp")))
     return signed.join(group_near_copies(signed, distance), "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """One row of each group of near copies: the one with the smallest doc_id, of equal ones any."""
+    bound_batches(docs)
     kept = (
         near_copies(docs, shingle_words, distance)
         .groupBy("component_id")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.byte_bpe import ByteBpe, Memo, load
-from spokewise.llm.rows import text_or_empty
+from spokewise.llm.rows import bound_batches, text_or_empty
 
 
 def piece_counts(bpe: ByteBpe) -> Memo:
@@ -34,6 +34,7 @@ def token_counts(docs: DataFrame, vocabulary_file: str, limit: int = 512) -> Dat
 
     Null and empty texts count zero; repeated rows stay repeated.
     """
+    bound_batches(docs)
     spec = docs.sparkSession.sparkContext.broadcast(Path(vocabulary_file).read_text())  # a file of fixed size
 
     @F.arrow_udf("long")

@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.rows import cut_lineage, text_or_empty
+from spokewise.llm.rows import bound_batches, cut_lineage, text_or_empty
 
 # General insults by kind: called names, qualities denied, people called waste.
 LEXICONS = (
@@ -147,6 +147,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, seed: int = 5, max_labe
     label model. Null and empty texts have no patterns and get the lowest score.
     Without labelled rows the general insults alone vote.
     """
+    bound_batches(docs)
     text = text_or_empty(docs["text"]).alias("text")
     labels = labelled.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     chance = min(1.0, max_labelled / max(labels.count(), 1))
