@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.rows import bound_batches, packed, text_or_empty, with_text
+from spokewise.llm.rows import bound_batches, cut_lineage, packed, text_or_empty, with_text
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = len(KINDS)  # the kind after them: a disclosing word
@@ -126,7 +126,7 @@ def disclosing_terms(docs: DataFrame, words: int = 3, min_share: float = 0.002,
     ``1 / min_share`` such words for each kind, however large the corpus is.
     """
     bound_batches(docs)
-    beside = _beside_identifiers(docs, words)
+    beside = cut_lineage(_beside_identifiers(docs, words))
     totals = {r["kind"]: r["places"] for r in beside.groupBy("kind").agg(F.sum("places").alias("places")).collect()}  # a row for each kind
     if not totals:
         return {}
