@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.rows import WORD_SQL, packed, text_or_empty
+from spokewise.llm.rows import WORD_SQL, cut_lineage, packed, text_or_empty
 
 
 def share_out(words: Sequence[int], weights: Sequence[float], total: float, most: float) -> list[float]:
@@ -75,7 +75,7 @@ def allot(
     block = F.pmod(F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]), F.lit(blocks)).cast("int")
     source = F.coalesce(F.concat(F.lit("="), docs["source"]), F.lit(""))  # never null, so it can be joined on
     sized = packed(docs, source=source, size=F.regexp_count(text_or_empty(docs["text"]), F.lit(WORD_SQL)).cast("long"), block=block)
-    block_words = sized.groupBy("source", "block").agg(F.sum("size").alias("words"))
+    block_words = cut_lineage(sized.groupBy("source", "block").agg(F.sum("size").alias("words")))  # read three times below
 
     totals = {r["source"]: r["words"] for r in block_words.groupBy("source").agg(F.sum("words").alias("words")).collect()}
     keys = sorted(totals, key=lambda key: (not key, key))
