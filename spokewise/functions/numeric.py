@@ -30,14 +30,15 @@ def exact_ratio(numerator: Column | str, denominator: Column | str, places: int)
     """``numerator / denominator`` rounded half away from zero to ``places`` digits.
 
     Both operands are decimal or integral. The result is a decimal with
-    ``places`` digits, NULL when the denominator is 0 or NULL. The integer part
-    of the quotient must fit in a long, which holds for means and percentages.
+    ``places`` digits, NULL when the denominator is 0 or NULL. A quotient whose
+    digits do not fit in a long raises an error; means and percentages fit.
     """
     den_raw = as_column(denominator).cast(MONEY)
     den = F.when(den_raw != 0, den_raw)
     power = F.lit(10**places).cast("decimal(20,0)")
     scaled = as_column(numerator).cast(MONEY) * power
-    quotient = F.call_function("div", scaled, den)
+    too_large = F.abs(to_double(scaled)) >= F.abs(to_double(den)) * 9.2e18
+    quotient = F.when(too_large, F.raise_error("ratio too large").cast("long")).otherwise(F.call_function("div", scaled, den))
     remainder = scaled - quotient.cast("decimal(20,0)") * den
     bump = F.when(F.abs(remainder) * 2 >= F.abs(den), F.signum(scaled) * F.signum(den)).otherwise(0)
     units = (quotient + bump.cast("long")).cast("decimal(38,0)")
