@@ -6,7 +6,10 @@ removed. Documents that fail the basic rules, or of which too little is left,
 are rejected.
 
 Copies of a document count as one document, so that a good text is not rejected
-for having been copied. Documents with the same longest line are taken as copies.
+for having been copied. What tells documents apart is the least hash of their
+word windows, which copies with a few edits nearly always share. For each line
+only windows outside it count, so different documents below one long notice
+stay different.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from spokewise.llm.word_windows import covered, window_hashes, word_hashes
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 WHITE_SPACE = " \t\n\v\f\r"
 REPEAT_WINDOW = 8
+COPY_WINDOW = 3
 SAME_DIGIT = bytes.maketrans(b"123456789", b"000000000")
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -53,22 +57,37 @@ def count_text(text: str) -> tuple[int, ...]:
     return len(words), word_chars, len(SYMBOLS.findall(text)), len(lines) - len(set(lines)), repeated
 
 
-MEASURES = f"struct<{', '.join(f'{c}: long' for c in COUNTS)}, lines: array<long>, line_words: array<int>, longest: long>"
+MEASURES = f"struct<{', '.join(f'{c}: long' for c in COUNTS)}, lines: array<long>, line_words: array<int>, least_line: long, least: long, least_elsewhere: long>"
+
+
+def least_windows(lines: list[bytes], hashes: list[int], sizes: list[int]) -> tuple[int, int, int]:
+    """The line in which the word window with the least hash begins, that hash, and the least one of the other lines.
+
+    Lines are named by their ``hashes``. Without other lines the last value is zero.
+    """
+    if not lines:
+        return 0, 0, 0
+    words = np.append(word_hashes(b" ".join(lines).split()), np.zeros(COPY_WINDOW - 1, np.uint64))
+    windows = window_hashes(words, COPY_WINDOW).view(np.int64)
+    least = np.minimum.reduceat(windows, np.cumsum([0, *sizes[:-1]])).tolist()
+    first, line = min(zip(least, hashes))
+    return line, first, min((h for h, other in zip(least, hashes) if other != line), default=0)
 
 
 def measure(texts: pa.Array) -> pa.Array:
-    """The counts of each text, its lines' hashes and word numbers, and the hash of its longest line."""
-    counts, hashes, sizes, longest = [], [], [], []
+    """The counts of each text, its lines' hashes and word numbers, and its :func:`least_windows`."""
+    counts, hashes, sizes, least = [], [], [], []
     for value in texts:
         text = value.as_py()
         counts.append(count_text(text))
         lines = [line for line in normalised_lines(text) if line.strip()]
         hashes.append([line_hash(line) for line in lines])
         sizes.append([len(line.split()) for line in lines])
-        longest.append(max(zip(sizes[-1], hashes[-1]), default=(0, 0))[1])
+        least.append(least_windows(lines, hashes[-1], sizes[-1]))
     columns = [pa.array((row[k] for row in counts), pa.int64()) for k in range(len(COUNTS))]
-    columns += [pa.array(hashes, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32())), pa.array(longest, pa.int64())]
-    return pa.StructArray.from_arrays(columns, [*COUNTS, "lines", "line_words", "longest"])
+    columns += [pa.array(hashes, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32()))]
+    columns += [pa.array((row[k] for row in least), pa.int64()) for k in range(3)]
+    return pa.StructArray.from_arrays(columns, [*COUNTS, "lines", "line_words", "least_line", "least", "least_elsewhere"])
 
 
 def judge_documents(
@@ -96,13 +115,14 @@ def judge_documents(
         )
     )
     texts = measured.dropDuplicates(["host", "text_key"])
-    lines = texts.select("host", "text_key", "longest", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
-        "host", "text_key", "longest", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")
+    rest = F.when(F.col("l.lines") == F.col("least_line"), F.col("least_elsewhere")).otherwise(F.col("least"))
+    lines = texts.select("host", "text_key", "least_line", "least", "least_elsewhere", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
+        "host", "text_key", rest.alias("rest"), F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")
     )
-    hosts = texts.groupBy("host").agg(F.count_distinct("longest").alias("documents"))
+    hosts = texts.groupBy("host").agg(F.count_distinct("least").alias("documents"))
     common = (
         lines.groupBy("host", "line")
-        .agg(F.count_distinct("longest").alias("having"))
+        .agg(F.count_distinct("rest").alias("having"))
         .filter(F.col("having") > min_documents)
         .join(hosts, "host")
         .filter(F.col("having") > max_share * F.col("documents"))

@@ -36,6 +36,20 @@ def test_copies_of_a_good_document_are_kept(spark):
     assert line_rules.judge_documents(docs, min_documents=5).filter("kept").count() == 50
 
 
+def test_long_notices_above_short_texts_are_common(spark):
+    notice = f"{words(40, 900)}\n{words(30, 901)}"
+    docs = documents(spark, [f"{notice}\n{words(30, k)}" for k in range(60)]).withColumn("source", F.lit("one"))
+    kept = {r["doc_id"]: r["text"] for r in line_rules.keep_good_documents(docs, min_left=0.2).collect()}
+    assert kept == {k: words(30, k) for k in range(60)}
+
+
+def test_edited_copies_count_as_one_document(spark):
+    lines = [words(30, k) for k in range(5)]
+    edited = ["\n".join([*lines[: k % 5], f"{lines[k % 5]} edit{chr(97 + k)}", *lines[k % 5 + 1 :]]) for k in range(25)]
+    docs = documents(spark, edited).withColumn("source", F.lit("one"))
+    assert {r["doc_id"]: r["text"] for r in line_rules.keep_good_documents(docs).collect()} == dict(enumerate(edited))
+
+
 def test_line_rules_on_odd_rows(spark):
     docs = odd_documents(spark)
     judged = line_rules.judge_documents(docs)
