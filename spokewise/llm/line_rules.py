@@ -15,6 +15,7 @@ stay different.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ def count_text(text: str) -> tuple[int, ...]:
     return len(words), word_chars, len(SYMBOLS.findall(text)), len(lines) - len(set(lines)), repeated
 
 
-MEASURES = f"struct<{', '.join(f'{c}: long' for c in COUNTS)}, lines: array<long>, line_words: array<int>, least_line: long, least: long, least_elsewhere: long>"
+MEASURES = f"struct<{', '.join(f'{c}: long' for c in COUNTS)}, lines: array<long>, line_words: array<int>, line_times: array<int>, least_line: long, least: long, least_elsewhere: long>"
 
 
 def least_windows(lines: list[bytes], hashes: list[int], sizes: list[int]) -> tuple[int, int, int]:
@@ -75,37 +76,47 @@ def least_windows(lines: list[bytes], hashes: list[int], sizes: list[int]) -> tu
 
 
 def measure(texts: pa.Array) -> pa.Array:
-    """The counts of each text, its lines' hashes and word numbers, and its :func:`least_windows`."""
-    counts, hashes, sizes, least = [], [], [], []
+    """The counts of each text, its distinct lines' hashes, word numbers and times, and its :func:`least_windows`."""
+    counts, hashes, sizes, times, least = [], [], [], [], []
     for value in texts:
         text = value.as_py()
         counts.append(count_text(text))
         lines = [line for line in normalised_lines(text) if line.strip()]
-        hashes.append([line_hash(line) for line in lines])
-        sizes.append([len(line.split()) for line in lines])
-        least.append(least_windows(lines, hashes[-1], sizes[-1]))
+        own, own_sizes = [line_hash(line) for line in lines], [len(line.split()) for line in lines]
+        least.append(least_windows(lines, own, own_sizes))
+        words, seen = dict(zip(own, own_sizes)), Counter(own)
+        hashes.append(list(words))
+        sizes.append(list(words.values()))
+        times.append([seen[line] for line in words])
     columns = [pa.array((row[k] for row in counts), pa.int64()) for k in range(len(COUNTS))]
-    columns += [pa.array(hashes, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32()))]
+    columns += [pa.array(hashes, pa.list_(pa.int64())), *(pa.array(n, pa.list_(pa.int32())) for n in (sizes, times))]
     columns += [pa.array((row[k] for row in least), pa.int64()) for k in range(3)]
-    return pa.StructArray.from_arrays(columns, [*COUNTS, "lines", "line_words", "least_line", "least", "least_elsewhere"])
+    return pa.StructArray.from_arrays(columns, [*COUNTS, "lines", "line_words", "line_times", "least_line", "least", "least_elsewhere"])
 
 
 def judge_documents(
     docs: DataFrame,
     min_documents: int = 10,
     max_share: float = 0.01,
+    long_line: int = 8,
+    max_edited: float = 0.15,
     min_left: float = 0.3,
     min_words: int = 20,
     max_repeated: float = 0.3,
 ) -> DataFrame:
     """Counts and verdict for every row of ``docs``.
 
-    A line is common if more than ``min_documents`` documents of its host have it
-    and more than ``max_share`` of them. A document is kept if it passes the basic
-    rules (at least ``min_words`` words, at most ``max_repeated`` of them in
-    repeated windows) and at least ``min_left`` of its words stand in other lines.
-    Null texts are empty and fail; a null source is a host of its own. The columns
-    are doc_id, host, text_key, the counts, base_failed, common_lines and kept.
+    A line is common if more than ``min_documents`` documents of its host have it.
+    Lines of fewer than ``long_line`` words also recur by chance, so more than
+    ``max_share`` of the host's documents must have them. Among very many edited
+    copies of one text some differ in their least window too; a line stays if the
+    texts that have it differ in no more than a share of ``max_edited``.
+
+    A document is kept if it passes the basic rules (at least ``min_words`` words,
+    at most ``max_repeated`` of them in repeated windows) and at least ``min_left``
+    of its words stand in other lines. Null texts are empty and fail; a null source
+    is a host of its own. The columns are doc_id, host, text_key, the counts,
+    base_failed, common_lines and kept.
     """
     bound_batches(docs)
     text = text_or_empty(docs["text"])
@@ -116,19 +127,19 @@ def judge_documents(
     )
     texts = measured.dropDuplicates(["host", "text_key"])
     rest = F.when(F.col("l.lines") == F.col("least_line"), F.col("least_elsewhere")).otherwise(F.col("least"))
-    lines = texts.select("host", "text_key", "least_line", "least", "least_elsewhere", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
-        "host", "text_key", rest.alias("rest"), F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")
+    lines = texts.select("host", "text_key", "least_line", "least", "least_elsewhere", F.explode(F.arrays_zip("lines", "line_words", "line_times")).alias("l")).select(
+        "host", "text_key", rest.alias("rest"), F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"), F.col("l.line_times").alias("times")
     )
     hosts = texts.groupBy("host").agg(F.count_distinct("least").alias("documents"))
     common = (
         lines.groupBy("host", "line")
-        .agg(F.count_distinct("rest").alias("having"))
-        .filter(F.col("having") > min_documents)
+        .agg(F.count_distinct("rest").alias("having"), F.count("*").alias("texts"), F.first("words").alias("words"))
+        .filter((F.col("having") > min_documents) & (F.col("having") > max_edited * F.col("texts")))
         .join(hosts, "host")
-        .filter(F.col("having") > max_share * F.col("documents"))
+        .filter((F.col("words") >= long_line) | (F.col("having") > max_share * F.col("documents")))
         .select("host", "line")
     )
-    removed = lines.join(common, ["host", "line"]).groupBy("host", "text_key").agg(F.sum("words").alias("removed"), F.collect_set("line").alias("common_lines"))
+    removed = lines.join(common, ["host", "line"]).groupBy("host", "text_key").agg(F.sum(F.col("words") * F.col("times")).alias("removed"), F.collect_set("line").alias("common_lines"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     return (

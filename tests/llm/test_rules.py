@@ -50,6 +50,25 @@ def test_edited_copies_count_as_one_document(spark):
     assert {r["doc_id"]: r["text"] for r in line_rules.keep_good_documents(docs).collect()} == dict(enumerate(edited))
 
 
+def test_long_lines_are_common_in_hosts_of_every_size(spark):
+    footer, greeting = words(12, 900), "hello there"
+    texts = [f"{words(25, k)}\n{footer}\n{greeting}" if k < 12 else words(25, k) for k in range(1500)]
+    docs = documents(spark, texts).withColumn("source", F.lit("one"))
+    kept = {r["doc_id"]: r["text"] for r in line_rules.keep_good_documents(docs).collect()}
+    assert kept == {k: f"{words(25, k)}\n{greeting}" if k < 12 else words(25, k) for k in range(1500)}
+
+
+def test_very_many_edited_copies_keep_their_lines(spark):
+    lines = [words(40, k).split() for k in range(5)]
+    edited = []
+    for k in range(700):
+        copy = [list(line) for line in lines]
+        copy[k % 5][k // 5 % 40] = f"edit{chr(97 + k % 26)}{chr(97 + k // 26)}"
+        edited.append("\n".join(map(" ".join, copy)))
+    docs = documents(spark, edited).withColumn("source", F.lit("one"))
+    assert {r["doc_id"]: r["text"] for r in line_rules.keep_good_documents(docs).collect()} == dict(enumerate(edited))
+
+
 def test_line_rules_on_odd_rows(spark):
     docs = odd_documents(spark)
     judged = line_rules.judge_documents(docs)
