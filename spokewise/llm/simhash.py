@@ -193,23 +193,24 @@ def near_links(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
 
 
 def group_near_copies(signed: DataFrame, distance: int = 3) -> DataFrame:
-    """``fp`` and ``component_id`` for every distinct fingerprint of ``signed`` (doc_id, fp).
+    """``fp``, ``root`` and ``component_id`` for every distinct fingerprint of ``signed`` (doc_id, fp).
 
-    ``component_id`` is the smallest doc_id reachable over links; rows without
-    doc_id do not count, and a group of only such rows has none.
+    ``root``, the smallest fingerprint reachable over links, identifies the group.
+    ``component_id`` is the smallest doc_id in it; rows without doc_id do not
+    count, and a group of only such rows has none.
     """
     smallest = cut_lineage(signed.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(near_links(smallest.select("fp"), distance))
     rooted = smallest.join(roots, smallest["fp"] == roots["node"], "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(ids, "root").select("fp", "component_id")
+    return rooted.join(ids, "root").select("fp", "root", "component_id")
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """``doc_id``, ``fp`` and ``component_id`` for every row of ``docs``. Null texts count as empty."""
+    """``doc_id``, ``fp``, ``root`` and ``component_id`` for every row of ``docs``. Null texts count as empty."""
     bound_batches(docs)
     signed = cut_lineage(docs.select("doc_id", simhash_column(docs["text"], shingle_words).alias("fp")))
-    return signed.join(group_near_copies(signed, distance), "fp").select("doc_id", "fp", "component_id")
+    return signed.join(group_near_copies(signed, distance), "fp").select("doc_id", "fp", "root", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
@@ -217,7 +218,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
     bound_batches(docs)
     kept = (
         near_copies(docs, shingle_words, distance)
-        .groupBy("component_id")
+        .groupBy("root")
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "fp")).alias("first"))
         .select(F.col("first.doc_id").alias("kept_id"), F.col("first.fp").alias("kept_fp"))
     )

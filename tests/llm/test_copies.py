@@ -60,6 +60,13 @@ def test_near_copies_of_odd_rows(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(groups.values()))
 
 
+def test_unrelated_texts_stay_without_or_with_equal_ids(spark):
+    texts = {words(60, k): doc_id for k, doc_id in enumerate([None, None, None, 7, 7])}
+    copies = [*((doc_id, text) for text, doc_id in texts.items()), (None, words(60, 0)), (9, words(60, 3))]
+    docs = spark.createDataFrame(copies, "doc_id long, text string")
+    assert sorted(map(str, simhash.drop_near_copies(docs).collect())) == sorted(str(r) for r in docs.limit(5).collect())
+
+
 def test_blocks_of_a_large_group_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK", 4)
     rng = random.Random(5)
