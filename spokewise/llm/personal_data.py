@@ -10,7 +10,6 @@ above the threshold are generalised to a placeholder as the identifiers are.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -33,6 +32,9 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 WORD = re.compile(r"[^\W\d_]{2,}")
 
+# Tables of up to so many rows are sent to every executor; larger ones are joined by shuffle.
+BROADCAST_ROWS = 100_000
+
 Span = tuple[int, int, int]  # kind, start, end
 
 
@@ -101,47 +103,48 @@ def _beside_identifiers(docs: DataFrame, words: int) -> DataFrame:
     return found.groupBy("kind", "term", "identifier").agg(F.count("*").alias("n")).groupBy("kind", "term").agg(F.count("*").alias("beside"), F.sum("n").alias("places"))
 
 
-def _uses(docs: DataFrame, terms: set[str]) -> tuple[int, dict[str, int]]:
-    """The number of words in all texts, and of each of ``terms``."""
+def _uses(docs: DataFrame, most: int = 100_000) -> DataFrame:
+    """``term`` and its number ``n`` for every word of all texts; a task holds about ``most`` different words at once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = 0, Counter()
+        seen: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["term", "n"])
+
         for batch in batches:
             for value in batch.column(0):
-                words = WORD.findall(value.as_py().lower())
-                total += len(words)
-                seen.update(filter(terms.__contains__, words))
-        yield pa.RecordBatch.from_arrays([pa.array(["", *seen], pa.string()), pa.array([total, *seen.values()], pa.int64())], ["term", "n"])
+                seen.update(WORD.findall(value.as_py().lower()))
+                if len(seen) >= most:
+                    yield counted()
+                    seen.clear()
+        yield counted()
 
-    rows = docs.select(text_or_empty(docs["text"]).alias("text")).mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
-    counts = {r["term"]: r["n"] for r in rows}
-    return counts.pop("", 0), counts
+    return docs.select(text_or_empty(docs["text"]).alias("text")).mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def disclosing_terms(docs: DataFrame, words: int = 3, min_share: float = 0.002, min_identifiers: int = 20, threshold: float = 0.9) -> dict[str, str]:
-    """Words that reveal an identifier of some kind close by, with that kind.
+def disclosing_terms(docs: DataFrame, words: int = 3, min_identifiers: int = 20, threshold: float = 0.9) -> DataFrame:
+    """Words (``term``) that reveal an identifier close by, with the ``kind`` they reveal most often.
 
-    A word is looked at if it stands next to at least ``min_identifiers`` different
-    identifiers and ``min_share`` of all words beside the kind. So there are at most
-    ``1 / min_share`` such words for each kind, however large the corpus is.
+    Every word is looked at that stands next to at least ``min_identifiers``
+    different identifiers of a kind, however large the corpus is.
     """
     bound_batches(docs)
     beside = cut_lineage(_beside_identifiers(docs, words))
-    totals = {r["kind"]: r["places"] for r in beside.groupBy("kind").agg(F.sum("places").alias("places")).collect()}  # a row for each kind
-    if not totals:
-        return {}
-    enough = F.create_map(*[F.lit(x) for kind, places in totals.items() for x in (kind, min_share * places)])
-    near = beside.filter((F.col("beside") >= min_identifiers) & (F.col("places") >= enough[F.col("kind")])).collect()
-    if not near:
-        return {}
-    n_words, uses = _uses(docs, {r["term"] for r in near})
-    found: dict[str, str] = {}
-    for r in sorted(near, key=lambda r: (r["term"], r["places"])):
-        chance = totals[r["kind"]] / n_words  # that a word stands beside this kind
-        given = min(1.0, r["places"] / max(uses.get(r["term"], 0), 1))
-        if chance < 1 and math.log(given / chance) >= threshold * -math.log(chance):
-            found[r["term"]] = KINDS[r["kind"]]
-    return found
+    uses = cut_lineage(_uses(docs))
+    places = {r["kind"]: r["places"] for r in beside.groupBy("kind").agg(F.sum("places").alias("places")).collect()}  # a row for each kind
+    n_words = uses.agg(F.sum("n")).first()[0] or 1
+    by_kind = lambda values: F.array(*map(F.lit, values))[F.col("kind")]
+    chance = by_kind([places.get(k, 0) / n_words for k in range(len(KINDS))])  # that a word stands beside this kind
+    given = F.least(F.lit(1.0), F.col("places") / F.col("n"))
+    return (
+        beside.filter(F.col("beside") >= min_identifiers)
+        .join(uses, "term")
+        .filter((chance < 1) & (F.log(given / chance) >= -threshold * F.log(chance)))
+        .groupBy("term")
+        .agg(F.max(F.struct("places", "kind"))["kind"].alias("kind"))
+        .select("term", by_kind(KINDS).alias("kind"))
+    )
 
 
 def all_spans(text: str, terms: dict[str, str]) -> list[Span]:
@@ -152,6 +155,33 @@ def all_spans(text: str, terms: dict[str, str]) -> list[Span]:
     return spans
 
 
+def _sent_if_small(df: DataFrame) -> DataFrame:
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def _with_terms(docs: DataFrame, **settings: float) -> DataFrame:
+    """Each row of ``docs`` as ``row``, with the disclosing words that its text has as ``terms`` (term, kind); null if none."""
+    terms = _sent_if_small(disclosing_terms(docs, **settings))
+
+    @F.arrow_udf("array<string>")
+    def distinct_words(texts: pa.Array) -> pa.Array:
+        return pa.array((list({w.lower() for w in set(WORD.findall(t.as_py()))}) for t in texts), pa.list_(pa.string()))
+
+    text = text_or_empty(docs["text"])
+    found = (
+        docs.select(F.md5(text).alias("text_key"), F.explode(distinct_words(text)).alias("term"))
+        .join(terms, "term")
+        .groupBy("text_key")
+        .agg(F.collect_set(F.struct("term", "kind")).alias("terms"))
+    )
+    return packed(docs, text_key=F.md5(text)).join(_sent_if_small(found), "text_key", "left")
+
+
+def _kinds(terms: pa.Scalar) -> dict[str, str]:
+    return {t["term"]: t["kind"] for t in terms.as_py() or ()}
+
+
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -160,15 +190,15 @@ def find_personal_data(docs: DataFrame, **settings: float) -> DataFrame:
 
     Null and empty texts have no spans.
     """
-    terms = disclosing_terms(docs, **settings)
 
     @F.arrow_udf(SPANS)
-    def find(texts: pa.Array) -> pa.Array:
+    def find(texts: pa.Array, terms: pa.Array) -> pa.Array:
         names = (*KINDS, "term")
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        return pa.array(([{"kind": names[k], "start": a, "end": b} for k, a, b in all_spans(t.as_py(), terms)] for t in texts), kind)
+        found = (all_spans(text.as_py(), _kinds(own)) for text, own in zip(texts, terms))
+        return pa.array(([{"kind": names[k], "start": a, "end": b} for k, a, b in spans] for spans in found), kind)
 
-    return docs.select("doc_id", find(text_or_empty(docs["text"])).alias("spans"))
+    return _with_terms(docs, **settings).select(F.col("row.doc_id").alias("doc_id"), find(text_or_empty("row.text"), F.col("terms")).alias("spans"))
 
 
 def generalised(text: str, terms: dict[str, str]) -> str:
@@ -183,10 +213,9 @@ def generalised(text: str, terms: dict[str, str]) -> str:
 
 def remove_personal_data(docs: DataFrame, **settings: float) -> DataFrame:
     """All rows of ``docs`` with personal data in ``text`` replaced by placeholders; null texts stay null."""
-    terms = disclosing_terms(docs, **settings)
 
     @F.arrow_udf("string")
-    def replace(texts: pa.Array) -> pa.Array:
-        return pa.array((None if (text := t.as_py()) is None else generalised(text, terms) for t in texts), pa.string())
+    def replace(texts: pa.Array, terms: pa.Array) -> pa.Array:
+        return pa.array((None if (text := t.as_py()) is None else generalised(text, _kinds(own)) for t, own in zip(texts, terms)), pa.string())
 
-    return with_text(packed(docs), docs, replace(F.col("row.text")))
+    return with_text(_with_terms(docs, **settings), docs, replace(F.col("row.text"), F.col("terms")))

@@ -109,13 +109,24 @@ def test_identifiers_equal_the_patterns():
 def test_disclosing_words_are_generalised(spark):
     texts = [f"{words(30, k)} callback +1 (555) 123-{4000 + k} {words(30, k + 200)}" for k in range(60)] + [None, "", "callback later"]
     docs = documents(spark, texts)
-    assert personal_data.disclosing_terms(docs) == {"callback": "phone"}
+    assert dict(personal_data.disclosing_terms(docs).collect()) == {"callback": "phone"}
     cleaned = {r["doc_id"]: r["text"] for r in personal_data.remove_personal_data(docs).collect()}
     assert "[phone context] [phone] " in cleaned[0] and cleaned[60] is None and cleaned[62] == "[phone context] later"
     spans = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(docs).collect()}
     assert [texts[0][s["start"] : s["end"]] for s in spans[0]] == ["+1 (555) 123-4000", "callback"] and spans[61] == []
 
 
+@pytest.mark.parametrize("broadcast", [0, 100_000])
+def test_rare_disclosing_words_are_found_among_many_identifiers(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(personal_data, "BROADCAST_ROWS", broadcast)
+    # Addresses made up for the test: 25 beside one word, 3,000 beside others.
+    common = [" ".join(f"{words(8, 40 * k + j)} n{k}x{j}@example.org" for j in range(30)) for k in range(100)]
+    rare = [f"{words(60, 9000 + k)} Writeto r{k}@example.org {words(60, 9500 + k)}" for k in range(25)]
+    docs = documents(spark, [*common, *rare])
+    cleaned = {r["doc_id"]: r["text"] for r in personal_data.remove_personal_data(docs).collect()}
+    assert len(cleaned) == 125 and all("[email context] [email]" in cleaned[k] for k in range(100, 125))
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = odd_documents(spark)
     cleaned = personal_data.remove_personal_data(docs)
