@@ -59,7 +59,7 @@ def customer_base_by_region_and_year(tables: RetailTables) -> DataFrame:
     rows = dated(shard_columns(tables, "territory_key", "customer_key", "order_date", "order_number").where("order_date is not null"), "year")
     orders = with_regions(tables, rows.select("territory_key", "customer_key", "year", "order_number").distinct())
     buyers = orders.groupBy("region", "year", "customer_key").agg(F.count_distinct("order_number").alias("orders"))
-    known = buyers.join(tables.customers.select("customer_key"), "customer_key")
+    known = buyers.join(tables.customers.select("customer_key").distinct(), "customer_key")
     place = F.row_number().over(Window.partitionBy("customer_key", "year").orderBy(F.desc("orders"), "region"))
     counted = known.withColumn("home", (place == 1).cast("int")).groupBy("region", "year").agg(F.count("*").alias("customer_count"), F.sum("home").alias("home_count"))
     growth = growth_over_prior_year("customer_count", ["region"]).alias("growth_pct")
@@ -70,10 +70,11 @@ def products_bought_together(tables: RetailTables) -> DataFrame:
     """Pairs of products in the same order, and how much more often than chance they meet.
 
     An order holds each product once, so its pairs are bounded by the product
-    table. They are formed and counted within a task before the shuffle.
+    table. They are formed and counted within a task before the shuffle. Rows
+    without an order number belong to no order.
     """
     known = tables.small("products", tables.products.select("product_key"))
-    items = shard_columns(tables, "order_number", "product_key").join(known, "product_key")
+    items = shard_columns(tables, "order_number", "product_key").where("order_number is not null").join(known, "product_key")
     baskets = items.groupBy("order_number").agg(F.collect_set("product_key").alias("products"))
     first = baskets.select("products", F.explode("products").alias("product_a"))
     pairs = first.select("product_a", F.explode(F.filter("products", lambda p: p > F.col("product_a"))).alias("product_b"))

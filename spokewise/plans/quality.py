@@ -34,9 +34,14 @@ def set_aside_unpriced(tables: RetailTables, quarantine: CommittedFolder) -> Non
 
 
 def _unknown(counted: DataFrame, key: str, known: DataFrame) -> DataFrame:
-    """Rows per shard whose ``key`` is not in ``known``; each key is looked up once per shard."""
+    """Rows per shard whose ``key`` is not in ``known``; each key is looked up once per shard.
+
+    The lookup marks known keys instead of dropping them: Spark would move an
+    anti join below the sum, and then every row would be shuffled by its key.
+    """
     keys = counted.where(F.col(key).isNotNull()).groupBy("shard_year", key).agg(F.sum("n").alias("n"))
-    missing = keys.join(known, key, "left_anti").groupBy("shard_year").agg(F.sum("n").alias("row_count"))
+    marked = keys.join(known.withColumn("known", F.lit(True)), key, "left").where("known is null")
+    missing = marked.groupBy("shard_year").agg(F.sum("n").alias("row_count"))
     return missing.select("shard_year", F.lit(f"unknown_{key}").alias("check_name"), "row_count")
 
 
