@@ -22,7 +22,7 @@ import xxhash
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.rows import bound_batches, cut_lineage, text_or_empty
@@ -44,27 +44,33 @@ def patterns(text: str) -> set[str]:
     return words | {f"{w[:n]}*" for n in PREFIXES for w in words if len(w) > n}
 
 
-def _having(texts: DataFrame, among: frozenset[str] | None = None) -> DataFrame:
-    """``pattern`` and the number ``n`` of texts that have it, if given only of patterns in ``among``."""
+def _having(texts: DataFrame) -> DataFrame:
+    """``pattern`` and the number ``n`` of texts that have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
         for batch in batches:
+            seen: Counter[str] = Counter()
             for value in batch.column(0):
-                found = patterns(value.as_py())
-                seen.update(found if among is None else found & among)
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["pattern", "n"])
+                seen.update(patterns(value.as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["pattern", "n"])
 
     return texts.select("text").mapInArrow(count, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
 
 
-def learned_patterns(labelled: DataFrame, least: int = 4, precision: float = 0.8, most: int = 4000) -> list[str]:
-    """Patterns that stand in at least ``least`` texts labelled toxic and seldom in others; the ``most`` frequent ones."""
-    toxic = _having(labelled.filter("toxic = 1")).filter(F.col("n") >= least).orderBy(F.desc("n"), "pattern").limit(10 * most).collect()
-    if not toxic:
-        return []
-    clean = {r["pattern"]: r["n"] for r in _having(labelled.filter("toxic = 0"), frozenset(r["pattern"] for r in toxic)).collect()}
-    return [r["pattern"] for r in toxic if r["n"] >= precision * (r["n"] + clean.get(r["pattern"], 0))][:most]
+def learned_patterns(labelled: DataFrame, least: int = 4, precision: float = 0.8) -> list[str]:
+    """All patterns that stand in at least ``least`` texts labelled toxic and seldom in others.
+
+    The labelled texts are a bounded sample, and so are their patterns.
+    """
+    toxic = _having(labelled.filter("toxic = 1")).filter(F.col("n") >= least)
+    clean = _having(labelled.filter("toxic = 0")).withColumnRenamed("n", "clean")
+    precise = F.col("n") >= precision * (F.col("n") + F.coalesce("clean", F.lit(0)))
+    return sorted(r["pattern"] for r in toxic.join(clean, "pattern", "left").filter(precise).select("pattern").collect())
+
+
+def _chosen(share: float, *columns: str, seed: int) -> Column:
+    """True for about ``share`` of the rows, the same ones in every run; shares far below one in a billion work too."""
+    return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(2**62)) < int(min(share, 1.0) * 2**62)
 
 
 def voters(learned: list[str]) -> list[frozenset[str]]:
@@ -144,14 +150,13 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, seed: int = 5, max_labe
     ``labelled`` has columns doc_id and toxic (0 or 1; others are ignored) and
     only serves to find patterns, on about ``max_labelled`` rows chosen by hash.
     The classifier is trained on about ``max_trained`` documents labelled by the
-    label model. Null and empty texts have no patterns and get the lowest score.
+    label model. Of several labels for one doc_id the toxic one counts. Null and empty texts have no patterns and get the lowest score.
     Without labelled rows the general insults alone vote.
     """
     bound_batches(docs)
     text = text_or_empty(docs["text"]).alias("text")
-    labels = labelled.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    chance = min(1.0, max_labelled / max(labels.count(), 1))
-    sample = labels.filter(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) < int(chance * 1_000_000))
+    labels = labelled.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = labels.filter(_chosen(max_labelled / max(labels.count(), 1), "doc_id", seed=seed))
     texts = cut_lineage(docs.select("doc_id", text).join(F.broadcast(sample), "doc_id"))  # about max_labelled rows
     named = voters(learned_patterns(texts))
     vocabulary = sorted(set().union(*named))
@@ -172,8 +177,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, seed: int = 5, max_labe
     toxic = F.create_map(*[F.lit(x) for r, p in zip(counts, posterior) for x in (r["votes"], float(p))])[F.col("votes")]
 
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="hits", outputCol="features", minTF=1, binary=True)
-    chance = min(1.0, max_trained / n.sum())
-    chosen = seen.filter(F.pmod(F.xxhash64(F.lit(seed), "doc_id", "hits"), F.lit(1_000_000)) < int(chance * 1_000_000)).withColumn("toxic", toxic)
+    chosen = seen.filter(_chosen(max_trained / n.sum(), "doc_id", "hits", seed=seed)).withColumn("toxic", toxic)
     grouped = chosen.groupBy("hits").agg(F.count("*").alias("n"), F.first("toxic").alias("toxic"))
     either = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), (F.col("toxic") * F.col("n")).alias("weight")), F.struct(F.lit(0.0).alias("label"), ((1 - F.col("toxic")) * F.col("n")).alias("weight"))))
     training = cut_lineage(grouped.select("hits", either.alias("e")).select("hits", "e.*").filter("weight > 0"))
