@@ -59,6 +59,7 @@ def allot(
     total_share: float = 1.5,
     most: float = 2.0,
     shards: int | None = None,
+    blocks: int = 4096,
     seed: int = 17,
 ) -> DataFrame:
     """Every row of ``docs`` as the struct ``row``, with the output shards that get it.
@@ -66,12 +67,16 @@ def allot(
     ``weights`` gives a weight by source; without it ``weigh`` does, from the
     sorted names. The mix holds ``total_share`` times all words, and no row more
     than ``most`` times. Columns beside ``row``: ``size`` (words, null texts
-    none), ``source_size``, ``target`` and ``in_shards``. Sources are what a
-    mixture is configured by, so their list is held by the driver.
+    none), ``source_size``, ``target`` and ``in_shards``.
+
+    Each source is dealt into ``blocks``, which decide what is drawn: the same
+    documents with the same ``blocks`` and ``seed`` give the same draws in every
+    session, however many ``shards`` there are. Sources are what a mixture is
+    configured by. Their list, and the number of blocks of each in every shard,
+    are held by the driver: some thousand sources, not millions of hosts.
     """
     spark = docs.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(256, 4 * shards)
     block = F.pmod(F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]), F.lit(blocks)).cast("int")
     source = F.coalesce(F.concat(F.lit("="), docs["source"]), F.lit(""))  # never null, so it can be joined on
     sized = packed(docs, source=source, size=F.regexp_count(text_or_empty(docs["text"]), F.lit(WORD_SQL)).cast("long"), block=block)
