@@ -24,6 +24,7 @@ from spokewise.llm.rows import text_or_empty
 from spokewise.llm.word_windows import covered, doubled, window_hashes, word_hashes
 
 SHARD_CHARS = 8_000_000
+RANGE_CHARS = 128_000_000  # their short windows' hashes take some 40 MB
 LEAST_LENGTH = 5
 
 BLOCKS = "shard long, level int, part int, hashes binary, ids binary"
@@ -53,8 +54,8 @@ class Shard:
     """The documents of one shard in order, as one run of words."""
 
     def __init__(self, table: pa.Table, window: int):
-        rows = [(i is not None, i or 0, t) for i, t in zip(table["doc_id"].to_pylist(), table["text"].to_pylist())]
-        self.rows = sorted(rows)
+        columns = (table[c].to_pylist() for c in ("doc_id", "place", "text"))
+        self.rows = sorted((i is not None, place, text) for i, place, text in zip(*columns))
         self.words = [row[2].encode().split() for row in self.rows]
         self.sizes = np.array([len(w) for w in self.words], np.int64)
         self.window = window
@@ -157,17 +158,22 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     A word goes if it lies in a window of ``window`` words that also starts
     earlier: in a smaller doc_id, or before in the same document. Kept words are
     joined by one space. Null texts have no words. Rows without doc_id come
-    first; rows with equal ids are ordered by text.
+    first, in the order of their texts' hashes; rows with equal ids are ordered
+    by text.
     """
     chars = docs.agg(F.sum(F.char_length("text"))).first()[0] or 0
-    shards = chars // SHARD_CHARS + 1
-    key = F.pmod(F.coalesce(F.xxhash64("doc_id"), F.xxhash64("text")), F.lit(shards)).alias("shard")
-    dealt = docs.select(key, F.col("doc_id").cast("long").alias("doc_id"), text_or_empty(docs["text"]).alias("text"))
+    shards, ranges = chars // SHARD_CHARS + 1, chars // RANGE_CHARS + 1
+    text, doc_id = text_or_empty(docs["text"]), docs["doc_id"].cast("long")
+    # Rows without an id are dealt by ranges of their place, so shards follow each other in its order.
+    place = F.when(doc_id.isNotNull(), doc_id).otherwise(F.shiftrightunsigned(F.xxhash64(text), 1))
+    by_range = F.least(F.floor(place * F.lit(shards / 2**63)), F.lit(shards - 1))
+    shard = F.when(doc_id.isNotNull(), F.pmod(F.xxhash64(doc_id), F.lit(shards))).otherwise(by_range)
+    dealt = docs.select(shard.alias("shard"), doc_id.alias("doc_id"), place.alias("place"), text.alias("text"))
     found = docs.sparkSession.createDataFrame([], FOUND)
     by_shard = lambda found: dealt.groupBy("shard").cogroup(found.groupBy("shard"))
     steps = lengths(window)
     for level in range(len(steps)):
-        blocks = by_shard(found).applyInArrow(_sender(level, window, shards), BLOCKS)
+        blocks = by_shard(found).applyInArrow(_sender(level, window, ranges), BLOCKS)
         found = found.union(blocks.groupBy("part").applyInArrow(_comparer(level == len(steps) - 1), FOUND))
 
     def finish(table, found):
