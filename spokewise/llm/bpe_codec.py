@@ -8,12 +8,12 @@ The ids equal those of the ``tokenizers`` library without added special tokens.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,61 +21,75 @@ from spokewise.llm.byte_bpe import ByteBpe, load
 from spokewise.llm.rows import bound_batches, text_or_empty
 
 
-def encode_text(bpe: ByteBpe, text: str) -> Iterator[int]:
+def encode_text(bpe: ByteBpe, text: str) -> bytes:
+    """The text's token ids as 32-bit integers, one after the other."""
+    found = []
     for k, section in enumerate(bpe.sections(text)):
         if k % 2:
-            yield bpe.added[section]
+            found.append(array("i", [bpe.added[section]]).tobytes())
         elif section:
-            yield from chain.from_iterable(map(bpe.piece_ids.__getitem__, bpe.pieces(section)))
+            found += map(bpe.packed_ids.__getitem__, bpe.pieces(section))
+    return b"".join(found)
 
 
-def decode_ids(bpe: ByteBpe, ids: list[int]) -> str:
+def decode_ids(bpe: ByteBpe, ids: Sequence[int]) -> str:
     return b"".join(map(bpe.token_bytes.__getitem__, ids)).decode(errors="replace")
 
 
-def encoder(df: DataFrame, vocabulary_file: str):
-    """A function that turns a text column into its token ids (array of int).
+def _encoded(bpe: ByteBpe, texts: pa.Array) -> pa.ListArray:
+    packed = [encode_text(bpe, text.as_py()) for text in texts]
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
-    Null and empty texts give an empty array.
-    """
-    spec = df.sparkSession.sparkContext.broadcast(Path(vocabulary_file).read_text())  # a file of fixed size
+
+def _decoded(bpe: ByteBpe, ids: pa.ListArray) -> pa.Array:
+    flat, ends = ids.values.to_numpy().tolist(), ids.offsets.to_pylist()  # a null list has no values
+    return pa.array((decode_ids(bpe, flat[a:b]) for a, b in zip(ends, ends[1:])), pa.string())
+
+
+def _vocabulary(df: DataFrame, vocabulary_file: str) -> Broadcast:
+    return df.sparkSession.sparkContext.broadcast(Path(vocabulary_file).read_text())  # a file of fixed size
+
+
+def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
+    """``doc_id`` and the token ``ids`` of every row; null and empty texts have none, repeated rows stay repeated."""
+    bound_batches(docs)
+    spec = _vocabulary(docs, vocabulary_file)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe, ids, ends = load(spec.value), array("i"), [0]
-        for text in texts:
-            ids.extend(encode_text(bpe, text.as_py()))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        return _encoded(load(spec.value), texts)
 
-    return lambda column: encode(text_or_empty(column))
+    return docs.select("doc_id", encode(text_or_empty(docs["text"])).alias("ids"))
 
 
-def decoder(df: DataFrame, vocabulary_file: str):
-    """A function that turns an array of token ids back into text; null gives the empty text.
+def decode_documents(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
+    """The rows of :func:`encode_documents` with the ``decoded`` text beside the ids; null ids give the empty text.
 
     Bytes that are not valid UTF-8 become replacement characters.
     """
-    spec = df.sparkSession.sparkContext.broadcast(Path(vocabulary_file).read_text())
+    bound_batches(encoded)
+    spec = _vocabulary(encoded, vocabulary_file)
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        bpe = load(spec.value)
-        return pa.array((decode_ids(bpe, x.as_py() or []) for x in ids), pa.string())
+        return _decoded(load(spec.value), ids)
 
-    return decode
+    return encoded.select("doc_id", "ids", decode("ids").alias("decoded"))
 
 
-def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of every row; repeated rows stay repeated."""
+def round_trip(docs: DataFrame, vocabulary_file: str) -> DataFrame:
+    """``doc_id``, ``ids`` and the text ``decoded`` from them for every row, each text encoded once."""
     bound_batches(docs)
-    return docs.select("doc_id", encoder(docs, vocabulary_file)("text").alias("ids"))
+    spec = _vocabulary(docs, vocabulary_file)
 
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        bpe = load(spec.value)
+        ids = _encoded(bpe, texts)
+        return pa.StructArray.from_arrays([ids, _decoded(bpe, ids)], ["ids", "decoded"])
 
-def decode_documents(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
-    """The rows of :func:`encode_documents` with the ``decoded`` text beside the ids."""
-    bound_batches(encoded)
-    return encoded.select("doc_id", "ids", decoder(encoded, vocabulary_file)("ids").alias("decoded"))
+    return docs.select("doc_id", both(text_or_empty(docs["text"])).alias("coded")).select("doc_id", "coded.*")
 
 
 def joined_ids(ids: str) -> Column:

@@ -14,6 +14,7 @@ import functools
 import json
 import re
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterable
 
 import tiktoken
@@ -81,7 +82,7 @@ class ByteBpe:
         by_rank = all(ids[a + b] == 256 + rank for rank, (a, b) in enumerate(self.merges))
         self._merger = tiktoken.Encoding("fragments", pat_str=r"[\s\S]+", mergeable_ranks=ids, special_tokens={}) if by_rank else None
         self._spec = spec
-        self.piece_ids = Memo(self._encode_piece)
+        self.packed_ids = Memo(lambda piece: array("i", self.encode_piece(piece)).tobytes())
 
     @functools.cached_property
     def merged(self) -> dict[tuple[int, int], tuple[int, int]]:
@@ -128,7 +129,7 @@ class ByteBpe:
                 pass
         return self.merge(fragment)
 
-    def _encode_piece(self, piece: str) -> list[int]:
+    def encode_piece(self, piece: str) -> list[int]:
         return [i for fragment in self.fragments(piece.encode()) for i in self.encode_fragment(fragment)]
 
     def sections(self, text: str) -> Iterable[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.llm import bpe_codec, license_scan as licenses, line_rules, mixing, personal_data, repeated_passages as passages, simhash, sketches, token_counts, toxicity
-from spokewise.llm.rows import read_documents
+from spokewise.llm.rows import read_documents, text_or_empty
 
 BYTE_BPE = "byte_bpe_50k.json"
 

@@ -46,7 +46,7 @@ def test_fragments_join_to_the_piece_and_merge_alone():
     for piece in ["hello", "qxzvkj", "überßqx", "日本語"]:
         fragments = bpe.fragments(piece.encode())
         assert b"".join(fragments) == piece.encode()
-        assert bpe.merge(piece.encode()) == [i for f in fragments for i in bpe.merge(f)] == bpe.piece_ids[piece]
+        assert bpe.merge(piece.encode()) == [i for f in fragments for i in bpe.merge(f)] == bpe.encode_piece(piece)
 
 
 def test_no_rows(spark):
