@@ -20,8 +20,7 @@ def vocabulary_path(name: str = BYTE_BPE) -> str:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token number and digests of the ids and of the decoded text for every document."""
-    vocabulary = vocabulary_path()
-    coded = bpe_codec.decode_documents(bpe_codec.encode_documents(read_documents(spark, folder), vocabulary), vocabulary)
+    coded = bpe_codec.round_trip(read_documents(spark, folder), vocabulary_path())
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -87,12 +86,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Sketches of every document and of an edited copy that ends with the beginning of the next document."""
-    rows = sketches.with_next(sketches.sketch_documents(read_documents(spark, folder)), "doc_id", ["text", "sketch"])
+    docs = read_documents(spark, folder).select("doc_id", text_or_empty().alias("text"))
+    rows = sketches.with_next(docs, "doc_id", ["text"])
     n_chars = F.char_length("text")
     changed = F.floor(n_chars / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n_chars - changed), F.substring("next_text", F.lit(1), changed))
-    both = rows.select("doc_id", n_chars.cast("long").alias("n_chars"), "sketch", "next_sketch", edited.alias("edited"))
-    sketched = both.withColumn("edited_sketch", sketches.sketch(F.col("edited")))
+    both = rows.select("doc_id", n_chars.cast("long").alias("n_chars"), edited.alias("edited"), "text", "next_text")
+    sketched = both.select("doc_id", "n_chars", "edited", *[sketches.sketch(F.col(text)).alias(name) for text, name in (("text", "sketch"), ("edited", "edited_sketch"), ("next_text", "next_sketch"))])
     return sketched.select(
         "doc_id",
         "n_chars",

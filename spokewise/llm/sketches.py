@@ -14,10 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.rows import text_or_empty
+from spokewise.llm.rows import packed, stored, text_or_empty
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 8
+FRACTION = 1 / 4
 LEAST = -(2**63)
 
 
@@ -64,26 +64,22 @@ def as_string(sketched: Column) -> Column:
 def with_next(docs: DataFrame, order: str, columns: list[str]) -> DataFrame:
     """``docs`` with ``next_<column>`` of the row after it in descending ``order``; after the last comes the first.
 
-    Rows are dealt into ranges of ``order`` by its quantiles. Each range also gets
-    the first row of the range after it, so no task sees more than its range.
-    Nulls come last; rows that tie are ordered by the hash of ``columns``.
+    Rows are dealt into ranges of ``order``. Each range also gets the first row of
+    the range after it, so no task sees more than its range. Nulls come last;
+    rows that tie are ordered, and spread over ranges, by the hash of ``columns``.
     """
-    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    place = F.coalesce(docs[order], F.lit(LEAST))
-    shares = [k / ranges for k in range(1, ranges)]
-    bounds = sorted(set(docs.agg(F.percentile_approx(place, shares, 100 * ranges)).first()[0] or []))
-    ranged = docs.withColumn("place", place).withColumn("range", F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<long>"), lambda b: b > F.col("place"))))
-    firsts = dict(ranged.groupBy("range").agg(F.max("place")).collect())  # a row for each range
-    used = sorted(firsts)
-    before = dict(zip(used, used[-1:] + used[:-1]))
-    heads = F.array(*[F.lit(firsts.get(k)) for k in range(ranges + 1)])
-    senders = F.array(*[F.lit(before.get(k, 0)) for k in range(ranges + 1)])
-    own = F.struct(F.lit(False).alias("extra"), F.col("range").alias("to"))
-    also = F.struct(F.lit(True).alias("extra"), senders[F.col("range")].alias("to"))
-    sent = ranged.withColumn("sent", F.explode(F.when(F.col("place") == heads[F.col("range")], F.array(own, also)).otherwise(F.array(own))))
-    following = Window.partitionBy("sent.to").orderBy("sent.extra", F.desc("place"), F.xxhash64(*columns))
-    with_lead = sent.select("*", *[F.lead(c).over(following).alias(f"next_{c}") for c in columns])
-    return with_lead.filter(~F.col("sent.extra")).drop("sent", "range", "place")
+    keyed = packed(docs, place=docs[order], tie=F.xxhash64(*[docs[c] for c in columns]))
+    # Written once, because a range's bounds come from a sample and may differ the next time.
+    ranged = stored(keyed.repartitionByRange(F.desc_nulls_last("place"), "tie").withColumn("range", F.spark_partition_id()))
+    first = F.max_by(F.struct("row", "place", "tie"), F.struct("place", F.bitwise_not("tie"))).alias("first")
+    heads = ranged.groupBy("range").agg(first)
+    used = ranged.select("range").distinct()  # a number for each range
+    before = F.coalesce(F.lag("range").over(Window.orderBy("range")), F.max("range").over(Window.partitionBy()))
+    sent = heads.join(F.broadcast(used.select("range", before.alias("before"))), "range").select("first.*", F.col("before").alias("range"), F.lit(True).alias("extra"))
+    following = Window.partitionBy("range").orderBy("extra", F.desc_nulls_last("place"), "tie")
+    both = ranged.withColumn("extra", F.lit(False)).unionByName(sent)
+    with_lead = both.select("row", "extra", *[F.lead(F.col("row")[c]).over(following).alias(f"next_{c}") for c in columns])
+    return with_lead.filter("not extra").select("row.*", *[f"next_{c}" for c in columns])
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:

@@ -134,7 +134,7 @@ def test_sketch_keeps_all_hashes_below_the_fraction(spark):
     docs = documents(spark, [text, text.upper(), "two words", "", None])
     all_hashes, sketched = docs.select(sketches.sketch(F.col("text"), 1 - 2**-50), sketches.sketch(F.col("text"))).first()
     assert len(all_hashes) == len(set(shingles))
-    assert sketched == [h for h in all_hashes if h < -(2**63) + 2**61]
+    assert sketched == [h for h in all_hashes if h < -(2**63) + 2**62]
     rows = [r["sketch"] for r in sketches.sketch_documents(docs).collect()]
     assert rows[0] == rows[1] and len(rows[2]) == 1 and rows[3] == rows[4] == []
 
