@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import bpe_codec, license_scan as licenses, line_rules, mixing, personal_data, repeated_passages as passages, simhash, sketches, token_counts, toxicity
+from spokewise.llm import bpe_codec, license_scan as licenses, line_rules, mixing, personal_data, repeated_passages as passages, simhash, sketches, source_divergence as divergence, token_counts, toxicity
 from spokewise.llm.rows import read_documents, text_or_empty
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -108,3 +108,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices of every document."""
     found = licenses.scan_licenses(read_documents(spark, folder))
     return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source differs from the others of its language, and by which terms."""
+    return divergence.source_divergence(read_documents(spark, folder), min_documents=10, top_terms=10)
