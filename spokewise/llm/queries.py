@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import bpe_codec, license_scan as licenses, line_rules, mixing, personal_data, repeated_passages as passages, simhash, sketches, source_divergence as divergence, token_counts, toxicity
+from spokewise.llm import bpe_codec, collocations as phrases, license_scan as licenses, line_rules, mixing, personal_data, repeated_passages as passages, simhash, sketches, source_divergence as divergence, token_counts, toxicity
 from spokewise.llm.rows import read_documents, text_or_empty
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -113,3 +113,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far each source differs from the others of its language, and by which terms."""
     return divergence.source_divergence(read_documents(spark, folder), min_documents=10, top_terms=10)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_documents(spark, folder), min_count=30, top=2000)
