@@ -39,7 +39,10 @@ RELATION = "entry long, places array<int>, phrases array<long>"
 SENT_PHRASES = 5_000_000
 
 # Different words or phrases that a task counts before it hands them on.
-MOST_COUNTED = 500_000
+MOST_COUNTED = 250_000
+
+# A row of a relation ends with the document that fills it up to so many entries.
+ROW_ENTRIES = 2000
 
 
 def pieces_of(text: bytes) -> list[list[bytes]]:
@@ -87,7 +90,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
                 for words in pieces_of(text):
                     hashes += map(xxhash.xxh64_intdigest, words, repeat(seed))
                     sizes.append(len(words))
-                if len(hashes) >= MOST_COUNTED:
+                if len(hashes) >= ROW_ENTRIES:
                     yield _located(hashes, sizes)
                     hashes, sizes = [], []
             yield _located(hashes, sizes)

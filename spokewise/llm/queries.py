@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm import bpe_codec, collocations as phrases, license_scan as licenses, line_rules, mixing, personal_data, repeated_passages as passages, simhash, sketches, source_divergence as divergence, token_counts, toxicity
+from spokewise.llm import bpe_codec, collocations as phrases, license_scan as licenses, line_rules, mixing, personal_data, repeated_passages as passages, shingle_copies, simhash, sketches, source_divergence as divergence, token_counts, toxicity
 from spokewise.llm.rows import read_documents, text_or_empty
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -118,3 +118,8 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return phrases.collocations(read_documents(spark, folder), min_count=30, top=2000)
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of shingles and near-copy group of every document, at a similarity of 85 percent."""
+    return shingle_copies.near_copies(read_documents(spark, folder), percent=85)

@@ -29,15 +29,17 @@ def text_or_empty(column: str | Column = "text") -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
 
-def bound_batches(docs: DataFrame, rows: int = 1000) -> None:
-    """Let Spark hand at most ``rows`` texts at once to Python for the rest of the session.
+def bound_batches(docs: DataFrame, rows: int = 1000, size: int = 16 * 1024**2) -> None:
+    """Let Spark hand at most ``rows`` texts, and about ``size`` bytes, at once to Python for the rest of the session.
 
-    Its default of 10,000 suits short values. Texts of many pages would take
-    gigabytes beside the executor's heap. A smaller setting stays.
+    Its default of 10,000 rows suits short values. Texts of many pages would take
+    gigabytes beside the executor's heap. Smaller settings stay if they are plain numbers.
     """
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(docs.sparkSession.conf.get(name)) <= rows:
-        docs.sparkSession.conf.set(name, str(rows))
+    settings = docs.sparkSession.conf
+    for name, most in (("spark.sql.execution.arrow.maxRecordsPerBatch", rows), ("spark.sql.execution.arrow.maxBytesPerBatch", size)):
+        now = settings.get(name).rstrip("b")
+        if not now.isdigit() or not 0 < int(now) <= most:
+            settings.set(name, str(most))
 
 
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:

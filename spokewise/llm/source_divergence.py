@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.rows import bound_batches, cut_lineage, text_or_empty
+from spokewise.llm.rows import bound_batches, cut_lineage, sent_if_small, stored, text_or_empty
 
 UNIT = 1_000_000_000
 SMOOTHING = 2
@@ -37,17 +38,18 @@ MOST_TERMS = 200_000
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term``, its ``occurrences`` and the number of ``documents`` that have it."""
+    """``lang``, ``source``, ``term``, its ``occurrences`` and the number of ``documents`` that have it, as counted by each task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times, having = defaultdict(Counter), defaultdict(Counter)
 
-        def counted() -> pa.RecordBatch:
-            rows = [(*group, term, n, having[group][term]) for group, terms in times.items() for term, n in terms.items()]
+        def counted() -> Iterator[pa.RecordBatch]:
+            for (lang, source), terms in times.items():
+                n = len(terms)  # both counters met their terms in the same order
+                columns = [pa.repeat(lang, n), pa.repeat(source, n), pa.array(list(terms), pa.binary()), *(pa.array(list(c.values()), pa.int64()) for c in (terms, having[lang, source]))]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "occurrences", "documents"])
             times.clear()
             having.clear()
-            kinds = pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()
-            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["lang", "source", "term", "occurrences", "documents"])
 
         for batch in batches:
             for lang, source, text in zip(*(batch.column(k).to_pylist() for k in range(3))):
@@ -55,13 +57,25 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 times[lang, source].update(terms)
                 having[lang, source].update(terms.keys())
             if sum(map(len, times.values())) >= MOST_TERMS:
-                yield counted()
-        yield counted()
+                yield from counted()
+        yield from counted()
 
     rows = docs.select(text_or_empty("lang"), text_or_empty("source"), text_or_empty().cast("binary"))
-    partial = rows.mapInArrow(count, "lang string, source string, term binary, occurrences long, documents long")
-    summed = partial.groupBy("lang", "source", "term").agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
-    return summed.withColumn("term", F.col("term").cast("string"))
+    return rows.mapInArrow(count, "lang string, source string, term binary, occurrences long, documents long")
+
+
+def _kept_counts(docs: DataFrame, min_documents: int) -> DataFrame:
+    """``occurrences`` of each term in each group and ``in_lang``, for terms in at least ``min_documents`` of a language.
+
+    ``first`` is true in one row of each term. All counts of a term meet in one
+    task, at most one for each source and counting task, and are shuffled once.
+    """
+    met = term_counts(docs).repartition("lang", "term")
+    summed = met.groupBy("lang", "source", "term").agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
+    of_term = Window.partitionBy("lang", "term")
+    whole = {"in_lang": F.sum("occurrences").over(of_term), "having": F.sum("documents").over(of_term), "first": F.min("source").over(of_term) == F.col("source")}
+    kept = summed.withColumns(whole).where(F.col("having") >= min_documents)
+    return kept.select("lang", "source", F.col("term").cast("string").alias("term"), "occurrences", "in_lang", "first")
 
 
 def chances(counts: np.ndarray, total: int, terms: int) -> np.ndarray:
@@ -83,15 +97,14 @@ def _cell(rows: pa.Table) -> pa.Table:
 
     Terms without any occurrence in the cell then add nothing and need not be sent.
     """
-    groups = rows.to_pylist()
-    terms = {term: k for k, term in enumerate({t["term"] for g in groups for t in g["slice"]})}
-    kept = groups[0]["kept_terms"]
-    table, unseen = np.zeros((len(groups), len(terms)), np.int64), np.zeros(len(groups), np.int64)
-    for k, group in enumerate(groups):
-        counts = np.zeros(len(terms) + 1, np.int64)
-        counts[[terms[t["term"]] for t in group["slice"]]] = [t["n"] for t in group["slice"]]
-        found = chances(counts, group["total"], kept)
-        table[k], unseen[k] = found[:-1], found[-1]
+    groups = rows.drop_columns("slice").to_pylist()
+    slices = rows["slice"].combine_chunks()
+    ends, sent = slices.offsets.to_numpy(), slices.values
+    terms = pc.dictionary_encode(sent.field("term"))
+    counts = np.zeros((len(groups), len(terms.dictionary) + 1), np.int64)  # the last column is a term without occurrences
+    counts[np.repeat(np.arange(len(groups)), np.diff(ends)), terms.indices.to_numpy()[ends[0] : ends[-1]]] = sent.field("n").to_numpy()[ends[0] : ends[-1]]
+    found = np.stack([chances(own, group["total"], group["kept_terms"]) for own, group in zip(counts, groups)])
+    table, unseen = found[:, :-1], found[:, -1]
     out = []
     own, other = groups[0]["x"], groups[0]["y"]
     for k, group in enumerate(groups):
@@ -150,23 +163,20 @@ def source_divergence(docs: DataFrame, min_documents: int = 10, top_terms: int =
     is compared like any other; without any terms in the language all values are 0.
     """
     bound_batches(docs)
-    counts = cut_lineage(term_counts(docs))
-    kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("in_lang")).where(F.col("documents") >= min_documents)
-    kept = cut_lineage(kept.select("lang", "term", "in_lang"))
-    langs = kept.groupBy("lang").agg(F.count("*").alias("kept_terms"), F.sum("in_lang").alias("lang_total"))
-    own = cut_lineage(counts.join(kept, ["lang", "term"]).join(F.broadcast(langs), "lang"))  # a row for each language
-    totals = own.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
+    own = stored(_kept_counts(docs, min_documents))
+    langs = cut_lineage(own.groupBy("lang").agg(F.count_if("first").alias("kept_terms"), F.sum("occurrences").alias("lang_total")))
+    totals = sent_if_small(own.groupBy("lang", "source").agg(F.sum("occurrences").alias("total")))
     found = docs.select(text_or_empty("lang").alias("lang"), text_or_empty("source").alias("source")).distinct()
     sized = found.join(totals, ["lang", "source"], "left").join(F.broadcast(langs), "lang", "left")
     filled = sized.select("lang", "source", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("total", "kept_terms")], F.count("*").over(Window.partitionBy("lang")).alias("n_groups"))
     zero = filled.withColumn("none", F.lit(0).cast("long"))
     groups = cut_lineage(zero.withColumn("unseen", F.when(F.col("kept_terms") > 0, _chance("none", "total")).otherwise(1)).drop("none"))
 
-    pairs = _pairs(groups, own)
+    pairs = _pairs(groups, own.join(F.broadcast(langs), "lang"))  # a row for each language
     both = pairs.unionByName(pairs.select("lang", F.col("b").alias("a"), F.col("a").alias("b"), "value"))
     by_pair = both.select("lang", F.col("a").alias("source"), F.lit("pair").alias("part"), F.col("b").alias("item"), "value")
 
-    marked = own.join(totals, ["lang", "source"]).withColumns({"p": _chance("occurrences", "total"), "q": _chance("in_lang", "lang_total")})
+    marked = own.join(F.broadcast(langs), "lang").join(totals, ["lang", "source"]).withColumns({"p": _chance("occurrences", "total"), "q": _chance("in_lang", "lang_total")})
     by_term = marked.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _difference("p", "q").alias("value"))
 
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
