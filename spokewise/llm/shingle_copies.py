@@ -23,13 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.components import connected_components
-from spokewise.llm.rows import bound_batches, cut_lineage, stored, text_or_empty
+from spokewise.llm.rows import bound_batches, cut_lineage, sent_if_small, stored, text_or_empty
 from spokewise.llm.word_windows import STEP, window_hashes, word_hashes
 
 COORDINATES = 256  # a hash's first byte tells the coordinate
 BANDS, BAND_WIDTH = 42, 6
 FREE = np.uint64(2**64 - 1)
 
+# Candidates up to this number (20 MB) are sent to every task, so that only their shingles are shuffled.
+SENT_CANDIDATES = 500_000
+
 # Shingles that a task compares at once. Families of candidates with more are dealt out in pairs of blocks.
 BLOCK_SHINGLES = 1_000_000
 
@@ -159,7 +162,7 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
     home = F.when(blocks > 1, F.col("root")).otherwise(F.pmod(F.xxhash64("root"), F.lit(tasks)))
     own = F.pmod(F.xxhash64("set_key"), blocks).cast("int")
     placed = families.join(sizes, "root").select("set_key", "row", home.alias("home"), own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    sent = rows.select("set_key", "row", "bands", "shingles").join(placed, ["set_key", "row"])
+    sent = rows.select("set_key", "row", "bands", "shingles").join(sent_if_small(placed, SENT_CANDIDATES), ["set_key", "row"])
     cells = sent.groupBy("home", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
     return cells.applyInArrow(_linker(percent), "a long, b long")
 

@@ -33,8 +33,9 @@ def check(docs, percent=85):
     return got
 
 
-@pytest.mark.parametrize("block", [1_000_000, 500])
-def test_near_copies_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, sent", [(1_000_000, 500_000), (500, 0)])
+def test_near_copies_equal_a_comparison_of_all_pairs(spark, monkeypatch, block, sent):
+    monkeypatch.setattr(copies, "SENT_CANDIDATES", sent)
     monkeypatch.setattr(copies, "BLOCK_SHINGLES", block)
     rng = random.Random(3)
     texts = []
