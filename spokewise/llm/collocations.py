@@ -16,7 +16,7 @@ language and words; the text of frequent ones is kept beside their counts.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import repeat
 
@@ -33,7 +33,10 @@ from spokewise.llm.word_windows import STEP
 PIECES = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 UNIT = 2_000_000
 
-RELATION = "entry long, places array<int>, phrases array<long>"
+RELATION = "places array<int>, phrases array<long>"
+
+Entries = tuple[np.ndarray, np.ndarray]  # ordered places, and the phrase at each
+Batches = Iterator[pa.RecordBatch]
 
 # Frequent phrases up to this number (40 MB) are sent to every task; more are joined by shuffle.
 SENT_PHRASES = 5_000_000
@@ -79,42 +82,37 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return summed.select("lang", F.col("word").cast("string").alias("text"), "phrase", "n")
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """The relation of all words."""
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, sizes = [], []
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seed = _seed(lang)
-                for words in pieces_of(text):
-                    hashes += map(xxhash.xxh64_intdigest, words, repeat(seed))
-                    sizes.append(len(words))
-                if len(hashes) >= ROW_ENTRIES:
-                    yield _located(hashes, sizes)
-                    hashes, sizes = [], []
-            yield _located(hashes, sizes)
-
-    return docs.mapInArrow(locate, "places array<int>, phrases array<long>").select(F.monotonically_increasing_id().alias("entry"), "*")
-
-
-def _located(hashes: list[int], sizes: list[int]) -> pa.RecordBatch:
-    places = np.arange(len(hashes)) + np.repeat(np.arange(len(sizes)), sizes)
-    return _entry(places, np.array(hashes, np.uint64))
-
-
-def _entry(places: np.ndarray, phrases: np.ndarray, *before: pa.Array) -> pa.RecordBatch:
-    ends = pa.array([0, len(places)], pa.int32())
-    lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (places.astype(np.int32), phrases.view(np.int64))]
-    return pa.RecordBatch.from_arrays([*before, *lists], ["entry", "places", "phrases"][-2 - len(before) :])
+def _located(hashes: list[int], sizes: list[int]) -> Entries:
+    return np.arange(len(hashes)) + np.repeat(np.arange(len(sizes)), sizes), np.array(hashes, np.uint64)
 
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """The id, places and phrases of each row of a relation."""
+def _words(batches: Batches) -> Iterator[Entries]:
+    """Where each word stands, from rows of lang and text."""
+    for batch in batches:
+        hashes, sizes = [], []
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            seed = _seed(lang)
+            for words in pieces_of(text):
+                hashes += map(xxhash.xxh64_intdigest, words, repeat(seed))
+                sizes.append(len(words))
+            if len(hashes) >= ROW_ENTRIES:
+                yield _located(hashes, sizes)
+                hashes, sizes = [], []
+        yield _located(hashes, sizes)
+
+
+def _entries(batches: Batches) -> Iterator[Entries]:
+    """The rows of a relation."""
     for batch in batches:
         for k in range(batch.num_rows):
-            places, phrases = (batch.column(c)[k].values.to_numpy() for c in (1, 2))
-            yield batch.column(0).slice(k, 1), places, phrases.view(np.uint64)
+            places, phrases = (column[k].values.to_numpy() for column in batch.columns)
+            yield places, phrases.view(np.uint64)
+
+
+def _rows(entries: Iterator[Entries]) -> Batches:
+    for places, phrases in entries:
+        ends = pa.array([0, len(places)], pa.int32())
+        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(v)) for v in (places.astype(np.int32), phrases.view(np.int64))], ["places", "phrases"])
 
 
 def _longer(places: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,7 +138,7 @@ def _phrase_counts(relation: DataFrame) -> DataFrame:
             phrases, at, n = np.unique(_joined(first, second), return_index=True, return_counts=True)
             return pa.RecordBatch.from_arrays([*(pa.array(v.view(np.int64)) for v in (phrases, first[at], second[at])), pa.array(n)], ["phrase", "first", "second", "n"])
 
-        for _, places, phrases in _entries(batches):
+        for places, phrases in _entries(batches):
             _, first, second = _longer(places, phrases)
             waiting.append((first, second))
             size += len(first)
@@ -153,33 +151,30 @@ def _phrase_counts(relation: DataFrame) -> DataFrame:
     return partial.groupBy("phrase").agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.min("second").alias("second"))
 
 
-def _only_frequent(relation: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The entries of a relation whose phrase is in ``frequent``."""
-    if frequent.count() > SENT_PHRASES:
-        each = relation.select("entry", F.explode(F.arrays_zip("places", "phrases")).alias("e")).select("entry", "e.places", F.col("e.phrases").alias("phrase"))
-        left = each.join(frequent.select("phrase"), "phrase", "left_semi").groupBy("entry").agg(F.array_sort(F.collect_list(F.struct("places", "phrase"))).alias("e"))
-        return left.select("entry", F.col("e.places").alias("places"), F.col("e.phrase").alias("phrases"))
-    known = np.sort(np.array([r[0] for r in frequent.select("phrase").collect()], np.int64).view(np.uint64))
-    sent = relation.sparkSession.sparkContext.broadcast(known)
+def _longer_phrases(batches: Batches) -> Iterator[Entries]:
+    """The rows of a relation, extended to phrases one word longer."""
+    for places, phrases in _entries(batches):
+        starts, first, second = _longer(places, phrases)
+        yield starts, _joined(first, second)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sent.value
-        for entry, places, phrases in _entries(batches):
-            found = known[np.minimum(np.searchsorted(known, phrases), len(known) - 1)] == phrases if len(known) else np.zeros(len(phrases), bool)
-            yield _entry(places[found], phrases[found], entry)
 
-    return relation.mapInArrow(keep, RELATION)
-
-
-def _extended(relation: DataFrame) -> DataFrame:
-    """The relation of all phrases one word longer."""
+def _semi_join(rows: DataFrame, read: Callable[[Batches], Iterator[Entries]], frequent: DataFrame) -> DataFrame:
+    """The relation of what ``read`` finds in ``rows``, only of phrases in ``frequent``."""
+    if frequent.count() > SENT_PHRASES:
+        found = rows.mapInArrow(lambda batches: _rows(read(batches)), RELATION).select(F.monotonically_increasing_id().alias("row"), F.arrays_zip("places", "phrases").alias("e"))
+        each = found.select("row", F.inline("e")).withColumnRenamed("phrases", "phrase")
+        left = each.join(frequent.select("phrase"), "phrase", "left_semi").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("places", "phrase"))).alias("e"))
+        return left.select(F.col("e.places").alias("places"), F.col("e.phrase").alias("phrases"))
+    known = np.sort(np.array([r[0] for r in frequent.select("phrase").collect()], np.int64).view(np.uint64))
+    sent = rows.sparkSession.sparkContext.broadcast(known)
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entry, places, phrases in _entries(batches):
-            starts, first, second = _longer(places, phrases)
-            yield _entry(starts, _joined(first, second), entry)
+    def keep(batches: Batches) -> Batches:
+        known = np.append(sent.value, sent.value[-1:])  # so that what comes after the last finds the last
+        for places, phrases in read(batches):
+            found = known[np.searchsorted(known[:-1], phrases)] == phrases if len(known) else np.zeros(len(phrases), bool)
+            yield from _rows([(places[found], phrases[found])])
 
-    return relation.mapInArrow(extend, RELATION)
+    return rows.mapInArrow(keep, RELATION)
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -193,9 +188,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4) ->
     words = cut_lineage(_word_counts(texts))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     found = [cut_lineage(words.where(F.col("n") >= min_count))]
-    relation = _occurrences(texts)
-    for length in range(2, longest + 1):
-        relation = stored(_only_frequent(relation if length == 2 else _extended(relation), found[-1]))
+    relation = None
+    for _ in range(2, longest + 1):
+        relation = stored(_semi_join(relation, _longer_phrases, found[-1]) if relation else _semi_join(texts, _words, found[-1]))
         counts = _phrase_counts(relation).where(F.col("n") >= min_count)
         first = found[-1].select(F.col("phrase").alias("first"), "lang", F.col("text").alias("start"))
         second = found[-1].select(F.col("phrase").alias("second"), F.substring_index("text", " ", -1).alias("end"))
