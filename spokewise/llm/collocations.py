@@ -128,15 +128,15 @@ def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _phrase_counts(relation: DataFrame) -> DataFrame:
-    """``phrase``, the two phrases ``first`` and ``second`` it is made of, and its number ``n``, for all phrases one word longer."""
+    """The number ``n`` of all phrases one word longer, named by the two phrases ``first`` and ``second`` that form them."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         waiting, size = [], 0
 
         def counted() -> pa.RecordBatch:
             first, second = (np.concatenate([w[k] for w in waiting]) if waiting else np.zeros(0, np.uint64) for k in (0, 1))
-            phrases, at, n = np.unique(_joined(first, second), return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([*(pa.array(v.view(np.int64)) for v in (phrases, first[at], second[at])), pa.array(n)], ["phrase", "first", "second", "n"])
+            _, at, n = np.unique(_joined(first, second), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(first[at].view(np.int64)), pa.array(second[at].view(np.int64)), pa.array(n)], ["first", "second", "n"])
 
         for places, phrases in _entries(batches):
             _, first, second = _longer(places, phrases)
@@ -147,8 +147,11 @@ def _phrase_counts(relation: DataFrame) -> DataFrame:
                 waiting, size = [], 0
         yield counted()
 
-    partial = relation.mapInArrow(count, "phrase long, first long, second long, n long")
-    return partial.groupBy("phrase").agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.min("second").alias("second"))
+    return relation.mapInArrow(count, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
+
+
+def _phrase_of(first: pa.Array, second: pa.Array) -> pa.Array:
+    return pa.array(_joined(*(v.to_numpy(zero_copy_only=False).view(np.uint64) for v in (first, second))).view(np.int64))
 
 
 def _longer_phrases(batches: Batches) -> Iterator[Entries]:
@@ -195,7 +198,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4) ->
         first = found[-1].select(F.col("phrase").alias("first"), "lang", F.col("text").alias("start"))
         second = found[-1].select(F.col("phrase").alias("second"), F.substring_index("text", " ", -1).alias("end"))
         texts_of = counts.join(first, "first").join(second, "second")
-        found.append(cut_lineage(texts_of.select("lang", F.concat_ws(" ", "start", "end").alias("text"), "phrase", "n")))
+        found.append(cut_lineage(texts_of.select("lang", F.concat_ws(" ", "start", "end").alias("text"), F.arrow_udf(_phrase_of, "long")("first", "second").alias("phrase"), "n")))
     every = [f.select("lang", "text", F.lit(k).alias("length"), "n") for k, f in enumerate(found, 1)]
     return reduce(DataFrame.unionByName, every), totals
 
