@@ -5,11 +5,8 @@ same host (``source``) are counted. Lines above the limit are boilerplate and ar
 removed. Documents that fail the basic rules, or of which too little is left,
 are rejected.
 
-Copies of a document count as one document, so that a good text is not rejected
-for having been copied. What tells documents apart is the least hash of their
-word windows, which copies with a few edits nearly always share. For each line
-only windows outside it count, so different documents below one long notice
-stay different.
+Near copies of a document count as one document, so that a good text is not
+rejected for having been copied. They are told by the groups of :mod:`simhash`.
 """
 
 from __future__ import annotations
@@ -24,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.rows import bound_batches, cut_lineage, packed, text_or_empty, with_text
+from spokewise.llm.simhash import group_near_copies, simhash
 from spokewise.llm.word_windows import covered, window_hashes, word_hashes
 
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 WHITE_SPACE = " \t\n\v\f\r"
 REPEAT_WINDOW = 8
-COPY_WINDOW = 3
 SAME_DIGIT = bytes.maketrans(b"123456789", b"000000000")
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -58,40 +55,25 @@ def count_text(text: str) -> tuple[int, ...]:
     return len(words), word_chars, len(SYMBOLS.findall(text)), len(lines) - len(set(lines)), repeated
 
 
-MEASURES = f"struct<{', '.join(f'{c}: long' for c in COUNTS)}, lines: array<long>, line_words: array<int>, line_times: array<int>, least_line: long, least: long, least_elsewhere: long>"
-
-
-def least_windows(lines: list[bytes], hashes: list[int], sizes: list[int]) -> tuple[int, int, int]:
-    """The line in which the word window with the least hash begins, that hash, and the least one of the other lines.
-
-    Lines are named by their ``hashes``. Without other lines the last value is zero.
-    """
-    if not lines:
-        return 0, 0, 0
-    words = np.append(word_hashes(b" ".join(lines).split()), np.zeros(COPY_WINDOW - 1, np.uint64))
-    windows = window_hashes(words, COPY_WINDOW).view(np.int64)
-    least = np.minimum.reduceat(windows, np.cumsum([0, *sizes[:-1]])).tolist()
-    first, line = min(zip(least, hashes))
-    return line, first, min((h for h, other in zip(least, hashes) if other != line), default=0)
+MEASURES = f"struct<{', '.join(f'{c}: long' for c in COUNTS)}, lines: array<long>, line_words: array<int>, line_times: array<int>, fp: long>"
 
 
 def measure(texts: pa.Array) -> pa.Array:
-    """The counts of each text, its distinct lines' hashes, word numbers and times, and its :func:`least_windows`."""
-    counts, hashes, sizes, times, least = [], [], [], [], []
+    """The counts of each text, its distinct lines' hashes, word numbers and times, and its fingerprint."""
+    counts, hashes, sizes, times, fingerprints = [], [], [], [], []
     for value in texts:
         text = value.as_py()
         counts.append(count_text(text))
         lines = [line for line in normalised_lines(text) if line.strip()]
         own, own_sizes = [line_hash(line) for line in lines], [len(line.split()) for line in lines]
-        least.append(least_windows(lines, own, own_sizes))
+        fingerprints.append(simhash(text))
         words, seen = dict(zip(own, own_sizes)), Counter(own)
         hashes.append(list(words))
         sizes.append(list(words.values()))
         times.append([seen[line] for line in words])
     columns = [pa.array((row[k] for row in counts), pa.int64()) for k in range(len(COUNTS))]
     columns += [pa.array(hashes, pa.list_(pa.int64())), *(pa.array(n, pa.list_(pa.int32())) for n in (sizes, times))]
-    columns += [pa.array((row[k] for row in least), pa.int64()) for k in range(3)]
-    return pa.StructArray.from_arrays(columns, [*COUNTS, "lines", "line_words", "line_times", "least_line", "least", "least_elsewhere"])
+    return pa.StructArray.from_arrays([*columns, pa.array(fingerprints, pa.int64())], [*COUNTS, "lines", "line_words", "line_times", "fp"])
 
 
 def judge_documents(
@@ -99,18 +81,16 @@ def judge_documents(
     min_documents: int = 10,
     max_share: float = 0.01,
     long_line: int = 8,
-    max_edited: float = 0.15,
     min_left: float = 0.3,
     min_words: int = 20,
     max_repeated: float = 0.3,
 ) -> DataFrame:
     """Counts and verdict for every row of ``docs``.
 
-    A line is common if more than ``min_documents`` documents of its host have it.
-    Lines of fewer than ``long_line`` words also recur by chance, so more than
-    ``max_share`` of the host's documents must have them. Among very many edited
-    copies of one text some differ in their least window too; a line stays if the
-    texts that have it differ in no more than a share of ``max_edited``.
+    A line is common if more than ``min_documents`` documents of its host have it,
+    near copies of one document counted once. Lines of fewer than ``long_line``
+    words also recur by chance, so more than ``max_share`` of the host's documents
+    must have them.
 
     A document is kept if it passes the basic rules (at least ``min_words`` words,
     at most ``max_repeated`` of them in repeated windows) and at least ``min_left``
@@ -125,16 +105,14 @@ def judge_documents(
             "doc_id", "host", "text_key", "m.*"
         )
     )
-    texts = measured.dropDuplicates(["host", "text_key"])
-    rest = F.when(F.col("l.lines") == F.col("least_line"), F.col("least_elsewhere")).otherwise(F.col("least"))
-    lines = texts.select("host", "text_key", "least_line", "least", "least_elsewhere", F.explode(F.arrays_zip("lines", "line_words", "line_times")).alias("l")).select(
-        "host", "text_key", rest.alias("rest"), F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"), F.col("l.line_times").alias("times")
-    )
-    hosts = texts.groupBy("host").agg(F.count_distinct("least").alias("documents"))
+    groups = group_near_copies(measured.select("doc_id", "fp")).select("fp", "root")
+    texts = cut_lineage(measured.dropDuplicates(["host", "text_key"]).join(groups, "fp").select("host", "text_key", "root", F.arrays_zip("lines", "line_words", "line_times").alias("lines")))
+    lines = texts.select("host", "text_key", "root", F.inline("lines")).withColumnsRenamed({"lines": "line", "line_words": "words", "line_times": "times"})
+    hosts = texts.groupBy("host").agg(F.count_distinct("root").alias("documents"))
     common = (
         lines.groupBy("host", "line")
-        .agg(F.count_distinct("rest").alias("having"), F.count("*").alias("texts"), F.first("words").alias("words"))
-        .filter((F.col("having") > min_documents) & (F.col("having") > max_edited * F.col("texts")))
+        .agg(F.count_distinct("root").alias("having"), F.first("words").alias("words"))
+        .filter(F.col("having") > min_documents)
         .join(hosts, "host")
         .filter((F.col("words") >= long_line) | (F.col("having") > max_share * F.col("documents")))
         .select("host", "line")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokewise.llm import license_scan, line_rules, mixing, personal_data, toxicity
+from spokewise.llm import license_scan, line_rules, mixing, personal_data, simhash, toxicity
 
 from .documents import documents, empty_documents, odd_documents, words
 
@@ -43,6 +43,31 @@ def test_long_notices_above_short_texts_are_common(spark):
     assert kept == {k: words(30, k) for k in range(60)}
 
 
+@pytest.mark.parametrize("own_words", [30, 60, 75])
+def test_documents_that_are_mostly_a_notice_are_rejected(spark, own_words):
+    notice = "\n".join(words(30, 900 + k) for k in range(10))
+    docs = documents(spark, [f"{notice}\n{words(own_words, k)}" for k in range(400)] + [words(60, 990)]).withColumn("source", F.lit("one"))
+    assert [r["doc_id"] for r in line_rules.judge_documents(docs).filter("kept").collect()] == [400]
+
+
+def test_common_lines_equal_a_plain_count_of_near_copy_groups(spark):
+    pool = [words(9, 700 + k) for k in range(12)] + ["short line"]
+    rng = np.random.default_rng(6)
+    texts = ["\n".join([*rng.choice(pool, 4), words(25, k)]) for k in range(60)]
+    texts += [t.replace("a", "b", 1) for t in texts[:20]]
+    docs = documents(spark, texts)
+    group = {r["doc_id"]: r["root"] for r in simhash.near_copies(docs).collect()}
+    having: dict[tuple[str, str], set[int]] = {}
+    for r in docs.collect():
+        for line in r["text"].split("\n"):
+            having.setdefault((r["source"], line), set()).add(group[r["doc_id"]])
+    all_of = {s: len({group[r["doc_id"]] for r in docs.collect() if r["source"] == s}) for s in ("host0", "host1", "host2")}
+    is_common = lambda source, line: (n := len(having[source, line])) > 8 and (len(line.split()) >= 8 or n > 0.5 * all_of[source])
+    expected = {r["doc_id"]: {line_rules.line_hash(line.encode()) for line in r["text"].split("\n") if is_common(r["source"], line)} for r in docs.collect()}
+    judged = line_rules.judge_documents(docs, min_documents=8, max_share=0.5).collect()
+    assert {r["doc_id"]: set(r["common_lines"] or ()) for r in judged} == expected and any(expected.values())
+
+
 def test_edited_copies_count_as_one_document(spark):
     lines = [words(30, k) for k in range(5)]
     edited = ["\n".join([*lines[: k % 5], f"{lines[k % 5]} edit{chr(97 + k)}", *lines[k % 5 + 1 :]]) for k in range(25)]
