@@ -1,11 +1,17 @@
 """Personal data: identifiers found by pattern, and the words that give them away.
 
 Identifiers (e-mail and IP addresses, card and phone numbers) are found by
-pattern in every text. Over the whole corpus it is then counted how often each
-word stands next to identifiers of a kind. A word's disclosure is its pointwise
-mutual information with that kind, divided by the information that meeting such
-an identifier carries: 1 means that the word never occurs without one. Words
-above the threshold are generalised to a placeholder as the identifiers are.
+pattern in every text. Over the whole corpus it is then counted which words stand
+next to them, and words that disclose too much are generalised to a placeholder
+as the identifiers are. There are two ways to disclose:
+
+* A name gives away one person's identifier. What counts is how much doubt the
+  word leaves about which identifier is meant: none if every document that has the
+  word has it next to the same one.
+* A label such as "callback" gives away that an identifier of some kind stands
+  here. Its disclosure is its pointwise mutual information with that kind, divided
+  by the information that meeting such an identifier carries: 1 means that the word
+  never occurs without one.
 """
 
 from __future__ import annotations
@@ -19,7 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.llm.rows import bound_batches, cut_lineage, packed, text_or_empty, with_text
+from spokewise.llm import rows
+from spokewise.llm.rows import bound_batches, cut_lineage, packed, sent_if_small, text_or_empty, with_text
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = len(KINDS)  # the kind after them: a disclosing word
@@ -32,9 +39,6 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 WORD = re.compile(r"[^\W\d_]{2,}")
 
-# Tables of up to so many rows are sent to every executor; larger ones are joined by shuffle.
-BROADCAST_ROWS = 100_000
-
 Span = tuple[int, int, int]  # kind, start, end
 
 
@@ -84,67 +88,83 @@ def words_beside(text: str, span: Span, words: int) -> list[str]:
 
 
 def _beside_identifiers(docs: DataFrame, words: int) -> DataFrame:
-    """``kind``, ``term`` and the distinct identifiers (``beside``) and places (``places``) that the term stands next to."""
+    """``kind``, ``term`` and ``identifier``: how often (``places``), in how many documents and different ``texts`` they meet."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kinds, terms, values = [], [], []
+            found = []
             for value in batch.column(0):
                 text = value.as_py()
-                for span in identifiers(text):
-                    identifier = xxhash.xxh64_intdigest(text[span[1] : span[2]]) >> 1
-                    for term in words_beside(text, span, words):
-                        kinds.append(span[0])
-                        terms.append(term)
-                        values.append(identifier)
-            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(terms, pa.string()), pa.array(values, pa.int64())], ["kind", "term", "identifier"])
+                met = Counter((span[0], term, xxhash.xxh64_intdigest(text[span[1] : span[2]]) >> 1) for span in identifiers(text) for term in words_beside(text, span, words))
+                if met:
+                    digest = xxhash.xxh64_intdigest(text) >> 1
+                    found += [(*key, digest, n) for key, n in met.items()]
+            kinds = pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.int64()
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in found], kind) for k, kind in enumerate(kinds)], ["kind", "term", "identifier", "text", "n"])
+
+    found = docs.select(text_or_empty(docs["text"]).alias("text")).mapInArrow(pairs, "kind int, term string, identifier long, text long, n long")
+    by_text = found.groupBy("kind", "term", "identifier", "text").agg(F.count("*").alias("documents"), F.sum("n").alias("places"))
+    return by_text.groupBy("kind", "term", "identifier").agg(F.count("*").alias("texts"), F.sum("documents").alias("documents"), F.sum("places").alias("places"))
 
-    found = docs.select(text_or_empty(docs["text"]).alias("text")).mapInArrow(pairs, "kind int, term string, identifier long")
-    return found.groupBy("kind", "term", "identifier").agg(F.count("*").alias("n")).groupBy("kind", "term").agg(F.count("*").alias("beside"), F.sum("n").alias("places"))
 
+def _uses(docs: DataFrame, terms: DataFrame, most: int = 100_000) -> DataFrame:
+    """``term``, its number ``n`` and the number of documents that ``have`` it, at least for all ``terms``; the empty term counts all words.
 
-def _uses(docs: DataFrame, most: int = 100_000) -> DataFrame:
-    """``term`` and its number ``n`` for every word of all texts; a task holds about ``most`` different words at once."""
+    A task holds about ``most`` different words at once.
+    """
+    few = terms.count() <= rows.BROADCAST_ROWS
+    sent = docs.sparkSession.sparkContext.broadcast(frozenset(r["term"] for r in terms.select("term").collect())) if few else None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
+        having: Counter[str] = Counter()
 
         def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["term", "n"])
+            columns = [list(seen), list(seen.values()), [having[term] for term in seen]]
+            return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.int64(), pa.int64()))], ["term", "n", "have"])
 
         for batch in batches:
             for value in batch.column(0):
-                seen.update(WORD.findall(value.as_py().lower()))
+                found = WORD.findall(value.as_py().lower())
+                seen[""] += len(found)
+                if sent:
+                    found = [w for w in found if w in sent.value]
+                seen.update(found)
+                having.update(set(found))
                 if len(seen) >= most:
                     yield counted()
                     seen.clear()
+                    having.clear()
         yield counted()
 
-    return docs.select(text_or_empty(docs["text"]).alias("text")).mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    partial = docs.select(text_or_empty(docs["text"]).alias("text")).mapInArrow(count, "term string, n long, have long")
+    return partial.groupBy("term").agg(F.sum("n").alias("n"), F.sum("have").alias("have"))
 
 
-def disclosing_terms(docs: DataFrame, words: int = 3, min_identifiers: int = 20, threshold: float = 0.9) -> DataFrame:
-    """Words (``term``) that reveal an identifier close by, with the ``kind`` they reveal most often.
+def disclosing_terms(docs: DataFrame, words: int = 3, min_identifiers: int = 20, threshold: float = 0.9, min_texts: int = 5, max_doubt: float = 1 / 3) -> DataFrame:
+    """Words (``term``) that disclose an identifier close by, with its ``kind``; of several kinds the one they meet most often.
 
-    Every word is looked at that stands next to at least ``min_identifiers``
-    different identifiers of a kind, however large the corpus is.
+    A word gives away one identifier if it stands next to it in at least
+    ``min_texts`` different texts and leaves at most ``max_doubt`` bits of doubt that
+    a document with the word means this one. It gives away a kind if it stands next
+    to at least ``min_identifiers`` different identifiers and its disclosure reaches
+    ``threshold``. Every word is looked at, however large the corpus is.
     """
     bound_batches(docs)
-    beside = cut_lineage(_beside_identifiers(docs, words))
-    uses = cut_lineage(_uses(docs))
-    places = {r["kind"]: r["places"] for r in beside.groupBy("kind").agg(F.sum("places").alias("places")).collect()}  # a row for each kind
-    n_words = uses.agg(F.sum("n")).first()[0] or 1
-    by_kind = lambda values: F.array(*map(F.lit, values))[F.col("kind")]
-    chance = by_kind([places.get(k, 0) / n_words for k in range(len(KINDS))])  # that a word stands beside this kind
+    met = cut_lineage(_beside_identifiers(docs, words))
+    by_kind = met.groupBy("kind", "term").agg(F.count("*").alias("beside"), F.sum("places").alias("places"))
+    labels = cut_lineage(by_kind.where(F.col("beside") >= min_identifiers))
+    names = cut_lineage(met.where(F.col("texts") >= min_texts))
+    uses = cut_lineage(_uses(docs, cut_lineage(labels.select("term").union(names.select("term")).distinct())))
+    places = {r["kind"]: r["places"] for r in met.groupBy("kind").agg(F.sum("places").alias("places")).collect()}  # a row for each kind
+    n_words = uses.where("term = ''").select("n").first()
+    of_kind = lambda values: F.array(*map(F.lit, values))[F.col("kind")]
+    chance = of_kind([places.get(k, 0) / max(n_words[0] if n_words else 0, 1) for k in range(len(KINDS))])  # that a word stands beside this kind
     given = F.least(F.lit(1.0), F.col("places") / F.col("n"))
-    return (
-        beside.filter(F.col("beside") >= min_identifiers)
-        .join(uses, "term")
-        .filter((chance < 1) & (F.log(given / chance) >= -threshold * F.log(chance)))
-        .groupBy("term")
-        .agg(F.max(F.struct("places", "kind"))["kind"].alias("kind"))
-        .select("term", by_kind(KINDS).alias("kind"))
-    )
+    of_a_kind = labels.join(uses, "term").filter((chance < 1) & (F.log(given / chance) >= -threshold * F.log(chance)))
+    of_one = names.join(uses, "term").filter(-F.log2(F.col("documents") / F.col("have")) <= max_doubt)
+    both = of_a_kind.select("term", "kind", "places").union(of_one.select("term", "kind", "places"))
+    return both.groupBy("term").agg(F.max(F.struct("places", "kind"))["kind"].alias("kind")).select("term", of_kind(KINDS).alias("kind"))
 
 
 def all_spans(text: str, terms: dict[str, str]) -> list[Span]:
@@ -155,14 +175,9 @@ def all_spans(text: str, terms: dict[str, str]) -> list[Span]:
     return spans
 
 
-def _sent_if_small(df: DataFrame) -> DataFrame:
-    df = cut_lineage(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _with_terms(docs: DataFrame, **settings: float) -> DataFrame:
     """Each row of ``docs`` as ``row``, with the disclosing words that its text has as ``terms`` (term, kind); null if none."""
-    terms = _sent_if_small(disclosing_terms(docs, **settings))
+    terms = sent_if_small(disclosing_terms(docs, **settings))
 
     @F.arrow_udf("array<string>")
     def distinct_words(texts: pa.Array) -> pa.Array:
@@ -175,7 +190,7 @@ def _with_terms(docs: DataFrame, **settings: float) -> DataFrame:
         .groupBy("text_key")
         .agg(F.collect_set(F.struct("term", "kind")).alias("terms"))
     )
-    return packed(docs, text_key=F.md5(text)).join(_sent_if_small(found), "text_key", "left")
+    return packed(docs, text_key=F.md5(text)).join(sent_if_small(found), "text_key", "left")
 
 
 def _kinds(terms: pa.Scalar) -> dict[str, str]:

@@ -83,7 +83,7 @@ def stored(df: DataFrame) -> DataFrame:
 BROADCAST_ROWS = 100_000
 
 
-def sent_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df``, computed once and marked for broadcast if it has at most ``rows`` rows."""
+def sent_if_small(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df``, computed once and marked for broadcast if it has at most ``rows`` rows (:data:`BROADCAST_ROWS`)."""
     df = cut_lineage(df)
-    return F.broadcast(df) if df.count() <= rows else df
+    return F.broadcast(df) if df.count() <= (BROADCAST_ROWS if rows is None else rows) else df

@@ -143,7 +143,7 @@ def test_disclosing_words_are_generalised(spark):
 
 @pytest.mark.parametrize("broadcast", [0, 100_000])
 def test_rare_disclosing_words_are_found_among_many_identifiers(spark, monkeypatch, broadcast):
-    monkeypatch.setattr(personal_data, "BROADCAST_ROWS", broadcast)
+    monkeypatch.setattr(personal_data.rows, "BROADCAST_ROWS", broadcast)
     # Addresses made up for the test: 25 beside one word, 3,000 beside others.
     common = [" ".join(f"{words(8, 40 * k + j)} n{k}x{j}@example.org" for j in range(30)) for k in range(100)]
     rare = [f"{words(60, 9000 + k)} Writeto r{k}@example.org {words(60, 9500 + k)}" for k in range(25)]
@@ -152,6 +152,18 @@ def test_rare_disclosing_words_are_found_among_many_identifiers(spark, monkeypat
     assert len(cleaned) == 125 and all("[email context] [email]" in cleaned[k] for k in range(100, 125))
 
 
+def test_names_that_give_away_one_address_are_removed(spark):
+    # Names and addresses made up for the test. Quillon always stands beside one address, Marden beside several
+    # and alone, Tessaly beside one but in copies of a single text.
+    texts = [f"{words(20, k)} write to Quillon quillon@example.org {words(20, k + 50)}" for k in range(5)]
+    texts += [f"{words(20, k)} write to Marden m{k % 2}@example.org {words(20, k + 50)}" for k in range(100, 110)]
+    texts += [f"Tessaly tessaly@example.org {words(20, 200)}"] * 9 + [f"write to us {words(20, k)}" for k in range(300, 330)]
+    docs = documents(spark, texts)
+    assert dict(personal_data.disclosing_terms(docs).collect()) == {"quillon": "email"}
+    cleaned = {r["doc_id"]: r["text"] for r in personal_data.remove_personal_data(docs).collect()}
+    assert all("write to [email context] [email]" in cleaned[k] for k in range(5)) and "Marden [email]" in cleaned[5]
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = odd_documents(spark)
     cleaned = personal_data.remove_personal_data(docs)
