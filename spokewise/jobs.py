@@ -9,12 +9,14 @@ pairs lines with priced lines by customer alone.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokewise.plans import activity, categories, customer_base, customers, datasets, products, profit, publish, quality, sales
+from spokewise.plans import activity, categories, customer_base, customers, datasets, forecast, loyalty, products, profit, publish, quality, reach, sales
 from spokewise.plans import regions as region_reports
 from spokewise.session import output_root
-from spokewise.sources.committed import CommittedFolder
 from spokewise.sources.tables import load_tables
 
 
@@ -289,25 +291,35 @@ def single_order_customer_count(spark: SparkSession, folder: str) -> DataFrame:
     return activity.single_order_customer_count(load_tables(spark, folder))
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of this run under the shared output root; earlier runs' folders stay as they are."""
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def sales_consolidation(spark: SparkSession, folder: str) -> DataFrame:
-    """Consolidate the shards into ``<output root>/sales_consolidated`` and read it back."""
-    table = CommittedFolder(spark, f"{output_root(spark)}/sales_consolidated")
-    return publish.consolidate_sales(load_tables(spark, folder), table)
+    """Consolidate the shards into a new table and read it back."""
+    return publish.consolidate_sales(load_tables(spark, folder), _new_folder(spark, "sales_consolidated"))
 
 
 def shard_append(spark: SparkSession, folder: str) -> DataFrame:
     """Consolidate the 2015 and 2016 shards, merge the arriving 2017 shard, read the table."""
-    tables = load_tables(spark, folder)
-    table = CommittedFolder(spark, f"{output_root(spark)}/sales_appended")
+    tables, table = load_tables(spark, folder), _new_folder(spark, "sales_appended")
     publish.consolidate_sales(tables.with_shards(tables.shards[:2], tables.shard_names[:2]), table)
-    publish.append_shard(table, tables.shards[2])
-    return table.read()
+    return publish.append_shard(spark, table, tables.shards[2])
 
 
 def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the dashboard feed to ``<output root>/dashboard_feed`` and return it as read back."""
-    feed = CommittedFolder(spark, f"{output_root(spark)}/dashboard_feed")
-    return publish.publish_dashboard_feed(load_tables(spark, folder), feed)
+    """Publish the dashboard feed and return it as read back."""
+    return publish.publish_dashboard_feed(load_tables(spark, folder), _new_folder(spark, "dashboard_feed"))
+
+
+def feed_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the feed of the 2015 and 2016 shards, refresh it for the arriving 2017 shard, and read it back."""
+    tables = load_tables(spark, folder)
+    earlier, first = tables.with_shards(tables.shards[:2], tables.shard_names[:2]), _new_folder(spark, "dashboard_feed")
+    publish.publish_dashboard_feed(earlier, first)
+    feed = publish.refresh_feed(earlier, tables.shards[2], [first], _new_folder(spark, "dashboard_feed"))
+    return publish.read_feed(spark, feed).select(*publish.FEED_COLUMNS, (F.col("version") > 0).alias("refreshed"))
 
 
 def revenue_by_income_band(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,6 +343,39 @@ def suspicious_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the shards; rows of unknown products go to ``<output root>/unpriced_sales``."""
-    quarantine = CommittedFolder(spark, f"{output_root(spark)}/unpriced_sales")
-    return quality.sales_quality_report(load_tables(spark, folder), quarantine)
+    """Check the shards; rows of unknown products are set aside in a folder of their own."""
+    return quality.sales_quality_report(load_tables(spark, folder), _new_folder(spark, "unpriced_sales"))
+
+
+def unusual_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unusual_quantities(load_tables(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return loyalty.customer_segments(load_tables(spark, folder))
+
+
+def time_to_next_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return loyalty.time_to_next_purchase(load_tables(spark, folder))
+
+
+def next_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return loyalty.next_purchases(load_tables(spark, folder))
+
+
+def cohort_value(spark: SparkSession, folder: str) -> DataFrame:
+    return loyalty.cohort_value(load_tables(spark, folder))
+
+
+def units_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.units_forecast(load_tables(spark, folder))
+
+
+def likely_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.likely_buyers(load_tables(spark, folder))
+
+
+def active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store combinable customer counts per region and month, and report yearly active customers from them."""
+    counts = reach.write_customer_counts(load_tables(spark, folder), _new_folder(spark, "customer_counts"))
+    return reach.active_customers(counts)

@@ -5,13 +5,12 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.operators import union_shards
 from spokewise.plans import sql_text as sql
-from spokewise.plans.datasets import all_rows
-from spokewise.sources.committed import CommittedFolder
+from spokewise.plans.datasets import all_rows, sales_lines
 from spokewise.sources.schemas import SHARD
 from spokewise.sources.tables import RetailTables
 
@@ -26,11 +25,11 @@ def _by_shard_year(tables: RetailTables) -> tuple[list[int], DataFrame]:
     return years, union_shards([shard.withColumn("shard_year", F.lit(year)) for year, shard in zip(years, tables.shards)])
 
 
-def set_aside_unpriced(tables: RetailTables, quarantine: CommittedFolder) -> None:
-    """Write the shard rows whose product is unknown, copies included, in place of the ones before."""
+def set_aside_unpriced(tables: RetailTables, folder: str) -> None:
+    """Write the shard rows whose product is unknown, copies included, to the new ``folder``."""
     _, rows = _by_shard_year(tables)
     known = tables.small("products", tables.products.select("product_key"))
-    quarantine.commit(rows.where("product_key is not null").join(known, "product_key", "left_anti"), mode="replace")
+    rows.where("product_key is not null").join(known, "product_key", "left_anti").write.parquet(folder)
 
 
 def _unknown(counted: DataFrame, key: str, known: DataFrame) -> DataFrame:
@@ -45,8 +44,8 @@ def _unknown(counted: DataFrame, key: str, known: DataFrame) -> DataFrame:
     return missing.select("shard_year", F.lit(f"unknown_{key}").alias("check_name"), "row_count")
 
 
-def sales_quality_report(tables: RetailTables, quarantine: CommittedFolder) -> DataFrame:
-    """Row counts per shard and check; rows that no report can price go to ``quarantine``.
+def sales_quality_report(tables: RetailTables, quarantine: str) -> DataFrame:
+    """Row counts per shard and check; rows that no report can price go to the new folder ``quarantine``.
 
     Copies are counted first, so every check runs on the distinct rows of each
     shard with their numbers. Checks that find nothing are listed with 0.
@@ -90,6 +89,26 @@ def suspicious_orders(tables: RetailTables) -> DataFrame:
     return orders.where("customer_count > 1 or date_count > 1 or territory_count > 1 or repeated_lines > 0")
 
 
+def unusual_quantities(tables: RetailTables) -> DataFrame:
+    """Sales lines whose quantity is far above what is usual for their product.
+
+    The middle half of a product's lines lies between ``low`` and ``high``; a
+    quantity is unusual from three times that distance above ``high`` on, or from 4
+    above where most lines are equal. Each product's lines are first counted by
+    quantity, so the windows see a few rows for each product.
+    """
+    lines = sales_lines(tables).where("order_quantity is not null")
+    counts = lines.groupBy("product_key", "order_quantity").agg(F.count("*").alias("n"))
+    up_to = F.sum("n").over(Window.partitionBy("product_key").orderBy("order_quantity"))
+    placed = counts.select("product_key", "order_quantity", up_to.alias("up_to"), F.sum("n").over(Window.partitionBy("product_key")).alias("all_lines"))
+    quartile = lambda k: F.min(F.when(4 * F.col("up_to") >= k * F.col("all_lines"), F.col("order_quantity")))
+    spread = placed.groupBy("product_key").agg(quartile(1).alias("low"), quartile(3).alias("high"))
+    above = F.when(F.col("low") == F.col("high"), 3).otherwise(3 * (F.col("high") - F.col("low")))
+    limits = spread.select("product_key", (F.col("high") + above).cast("int").alias("usual_max"))
+    unusual = lines.join(limits, "product_key").where("order_quantity > usual_max")
+    return unusual.select("order_number", "order_date", "customer_key", "product_key", "order_quantity", "usual_max")
+
+
 # Reference SQL (DuckDB) stating what each report returns; see ``sql_text``.
 
 _YEARS = (2015, 2016, 2017)
@@ -122,3 +141,13 @@ FROM (SELECT order_number, count(DISTINCT customer_key) AS customer_count, count
 JOIN (SELECT order_number, count(*) AS n FROM without_item GROUP BY 1) w ON a.order_number = w.order_number
 WHERE customer_count > 1 OR date_count > 1 OR territory_count > 1 OR a.n > w.n""",
 )
+
+UNUSUAL_QUANTITIES_SQL = sql.statement(
+    """spread AS (
+  SELECT product_key, quantile_disc(order_quantity, 0.25) AS low, quantile_disc(order_quantity, 0.75) AS high
+  FROM lines WHERE order_quantity IS NOT NULL GROUP BY 1)""",
+    "limits AS (SELECT product_key, CAST(high + CASE WHEN low = high THEN 3 ELSE 3 * (high - low) END AS INTEGER) AS usual_max FROM spread)",
+    body="""
+SELECT order_number, order_date, customer_key, l.product_key, order_quantity, usual_max
+FROM lines l JOIN limits m ON l.product_key = m.product_key WHERE order_quantity > usual_max""",
+)

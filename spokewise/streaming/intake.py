@@ -2,10 +2,9 @@
 
 A Structured Streaming file source watches a landing folder; each micro-batch
 of new files is merged with :func:`~spokewise.plans.publish.append_shard`,
-which adds only rows not already committed. The stream's checkpoint records
-which files were merged. If a batch is replayed after a failure, between the
-table commit and the checkpoint commit, the merge finds its rows and skips
-them, so the table never holds a row twice.
+which adds only rows that the table lacks. The stream's checkpoint records which
+files were merged. If a batch is replayed after a failure, the merge finds the
+rows that it had written and adds the others, so the table never holds a row twice.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokewise.operators import union_shards
 from spokewise.plans.publish import append_shard
-from spokewise.sources.committed import CommittedFolder
 from spokewise.sources.schemas import SHARD
 from spokewise.sources.tables import conform
 
@@ -26,12 +24,12 @@ FILES = "path string, modificationTime timestamp, length long, content binary"
 def start_shard_intake(
     spark: SparkSession,
     landing: str,
-    table: CommittedFolder,
+    table: str,
     checkpoint: str,
     once: bool = True,
     max_files_per_batch: int = 100,
 ) -> StreamingQuery:
-    """Start merging Parquet shard files that land under ``landing`` into ``table``.
+    """Start merging Parquet shard files that land under ``landing`` into the consolidated table in folder ``table``.
 
     The stream lists arriving files; each is then read with its own stored
     schema and checked against the declared layout. A missing column raises
@@ -46,7 +44,7 @@ def start_shard_intake(
     def merge(batch: DataFrame, batch_id: int) -> None:
         paths = sorted(row.path for row in batch.collect())  # max_files_per_batch at most
         if paths:
-            append_shard(table, union_shards([conform(spark.read.parquet(p), SHARD, p) for p in paths]))
+            append_shard(spark, table, union_shards([conform(spark.read.parquet(p), SHARD, p) for p in paths]))
 
     writer = arriving.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")

@@ -16,7 +16,7 @@ from support import data_dir
 
 from spokewise import jobs
 
-WRITING_JOBS = {"sales_consolidation", "shard_append", "dashboard_feed"}
+WRITING_JOBS = {"sales_consolidation", "shard_append", "dashboard_feed", "feed_refresh", "active_customers"}
 REPORTS = sorted(
     name
     for name in dir(jobs)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from spokewise.plans import publish, quality
 from spokewise.sources import LayoutError, RetailTables
-from spokewise.sources.committed import CommitConflict, CommittedFolder, Version
 from spokewise.streaming import start_shard_intake
 
 
@@ -26,7 +25,7 @@ def distinct_fixture_rows(spark):
 
 def test_consolidation_keeps_each_distinct_row_once(spark, scratch):
     t = fixture.tables(spark)
-    table = CommittedFolder(spark, f"{scratch}/sales")
+    table = f"{scratch}/sales"
     got = publish.consolidate_sales(t, table)
     assert row_set(got) == distinct_fixture_rows(spark)
     assert got.count() == 8
@@ -36,7 +35,7 @@ def test_consolidation_matches_columns_by_name_and_keeps_extras(spark, scratch):
     shards = [fixture.shard(spark, rows) for rows in fixture.by_year(fixture.SALES)]
     reordered = shards[0].select(*reversed(shards[0].columns)).withColumn("batch", F.lit("first"))
     t = fixture.tables(spark, shards=[reordered, *shards[1:]])
-    got = publish.consolidate_sales(t, CommittedFolder(spark, f"{scratch}/sales"))
+    got = publish.consolidate_sales(t, f"{scratch}/sales")
     assert got.columns[-1] == "batch"
     assert got.where(F.col("batch") == "first").count() == 3
     assert got.count() == 8
@@ -58,117 +57,83 @@ def test_narrower_integer_types_are_widened(spark):
 
 def test_append_merges_new_rows_once_and_reruns_change_nothing(spark, scratch):
     shards = [fixture.shard(spark, rows) for rows in fixture.by_year(fixture.SALES)]
-    t = fixture.tables(spark, shards=shards[:2])
-    table = CommittedFolder(spark, f"{scratch}/sales")
-    publish.consolidate_sales(t, table)
-    assert publish.append_shard(table, shards[2]) == 2
-    assert publish.append_shard(table, shards[2]) == 0
-    assert publish.append_shard(table, shards[1]) == 0
-    assert row_set(table.read()) == distinct_fixture_rows(spark)
+    table = f"{scratch}/sales"
+    publish.consolidate_sales(fixture.tables(spark, shards=shards[:2]), table)
+    for shard in (shards[2], shards[2], shards[1]):
+        assert row_set(publish.append_shard(spark, table, shard)) == distinct_fixture_rows(spark)
 
 
 def test_append_restarted_after_a_stop_loses_and_repeats_nothing(spark, scratch):
     shards = [fixture.shard(spark, rows) for rows in fixture.by_year(fixture.SALES)]
-    table = CommittedFolder(spark, f"{scratch}/sales")
-    publish.consolidate_sales(fixture.tables(spark, shards=shards[:2]), table)
-    before = row_set(table.read())
-    # A stop after the data was written but before the commit marker.
-    table.write_segment(shards[2])
-    assert row_set(table.read()) == before
-    assert publish.append_shard(table, shards[2]) == 2
-    assert row_set(table.read()) == distinct_fixture_rows(spark)
+    table = f"{scratch}/sales"
+    publish.append_shard(spark, table, shards[0])
+    publish.append_shard(spark, table, shards[1])
+    # A stop after some of the new files were moved into the table.
+    shards[2].limit(1).write.mode("append").parquet(table)
+    assert row_set(publish.append_shard(spark, table, shards[2])) == distinct_fixture_rows(spark)
 
 
 def test_append_treats_null_as_equal_to_null(spark, scratch):
     rows = [(None, "N", 1, None, None, 1, None)]
-    table = CommittedFolder(spark, f"{scratch}/sales")
+    table = f"{scratch}/sales"
     publish.consolidate_sales(fixture.tables(spark, shards=[fixture.shard(spark, rows)]), table)
-    assert publish.append_shard(table, fixture.shard(spark, rows + rows)) == 0
-    assert table.read().count() == 1
+    assert publish.append_shard(spark, table, fixture.shard(spark, rows + rows)).count() == 1
 
 
 def test_append_with_extra_columns_on_either_side_equals_the_union_of_all_columns(spark, scratch):
     first, second = (fixture.shard(spark, rows) for rows in (fixture.SALES[:5], fixture.SALES[3:]))
     for k, (old, new) in enumerate([(first.withColumn("batch", F.lit("a")), second), (first, second.withColumn("batch", F.lit("b")))]):
-        table = CommittedFolder(spark, f"{scratch}/sales{k}")
+        table = f"{scratch}/sales{k}"
         publish.consolidate_sales(fixture.tables(spark, shards=[old]), table)
-        publish.append_shard(table, new)
-        expected = row_set(old.unionByName(new, allowMissingColumns=True).distinct().select(*table.read().columns))
-        assert row_set(table.read()) == expected
-        assert publish.append_shard(table, new) == 0
-
+        publish.append_shard(spark, table, new)
+        expected = row_set(old.unionByName(new, allowMissingColumns=True).distinct().select(*publish.read_sales(spark, table).columns))
+        assert row_set(publish.read_sales(spark, table)) == expected
+        assert row_set(publish.append_shard(spark, table, new)) == expected
 
-def test_appends_that_overlap_other_commits_lose_and_repeat_nothing(spark, scratch, monkeypatch):
-    old, new = fixture.shard(spark, fixture.SALES[:4]), fixture.shard(spark, fixture.SALES[4:])
-    for k, meanwhile in enumerate([lambda t: t.commit(old.limit(1), mode="replace"), lambda t: publish.append_shard(t, new)]):
-        table = CommittedFolder(spark, f"{scratch}/sales{k}")
-        table.commit(old.distinct())
-        write, pending = table.write_segment, [meanwhile]
 
-        def write_while_another_commits(df, *args):
-            segment = write(df, *args)
-            if pending:
-                pending.pop()(CommittedFolder(spark, table.root))
-            return segment
-
-        monkeypatch.setattr(table, "write_segment", write_while_another_commits)
-        publish.append_shard(table, new)
-        kept = old.limit(1) if k == 0 else old
-        assert row_set(table.read()) == row_set(kept.union(new).distinct())
-
-
-def test_a_taken_version_number_is_not_overwritten(spark, scratch):
-    table = CommittedFolder(spark, f"{scratch}/sales")
-    shard = fixture.shard(spark, fixture.SALES)
-    table.commit(shard)
-    assert not table._put(table.version())
-    with pytest.raises(CommitConflict):
-        table.publish(table.write_segment(shard), shard.schema, "append", based_on=Version())
-
-
-def test_compaction_keeps_the_rows_in_one_segment(spark, scratch):
-    table = CommittedFolder(spark, f"{scratch}/sales")
-    for rows in fixture.by_year(fixture.SALES):
-        publish.append_shard(table, fixture.shard(spark, rows))
-    assert len(table.live_segments()) == 3
-    assert row_set(publish.compact(table)) == distinct_fixture_rows(spark)
-    assert len(table.live_segments()) == 1
+KINDS = [("year", "int"), ("month", "int"), ("region", "string"), ("category_name", "string"), ("units", "bigint"), ("revenue", "double"), ("cost", "double"), ("profit", "double")]
 
 
 def test_dashboard_feed_without_rows_or_dates(spark, scratch):
-    feed = CommittedFolder(spark, f"{scratch}/feed")
-    kinds = [("year", "int"), ("month", "int"), ("region", "string"), ("category_name", "string"), ("units", "bigint"), ("revenue", "double"), ("cost", "double"), ("profit", "double")]
-    empty = publish.publish_dashboard_feed(fixture.tables(spark, shards=[fixture.shard(spark, [])]), feed)
-    assert empty.dtypes == kinds and empty.count() == 0
+    empty = publish.publish_dashboard_feed(fixture.tables(spark, shards=[fixture.shard(spark, [])]), f"{scratch}/empty")
+    assert empty.dtypes == KINDS and empty.count() == 0
     undated = fixture.shard(spark, fixture.SALES).withColumn("order_date", F.lit(None).cast("date"))
-    got = publish.publish_dashboard_feed(fixture.tables(spark, shards=[undated]), feed)
-    assert got.dtypes == kinds and got.where("year is null").count() == got.count() > 0
+    got = publish.publish_dashboard_feed(fixture.tables(spark, shards=[undated]), f"{scratch}/undated")
+    assert got.dtypes == KINDS and got.where("year is null").count() == got.count() > 0
 
 
-def test_dashboard_feed_is_partitioned_by_year_and_replaced_on_rerun(spark, scratch):
+def test_dashboard_feed_is_partitioned_by_year_and_the_same_on_rerun(spark, scratch):
     t = fixture.tables(spark)
-    feed = CommittedFolder(spark, f"{scratch}/feed")
-    first = row_set(publish.publish_dashboard_feed(t, feed))
-    second = row_set(publish.publish_dashboard_feed(t, feed))
+    first, second = (row_set(publish.publish_dashboard_feed(t, f"{scratch}/feed{k}")) for k in (1, 2))
     assert first == second
-    segment = feed.live_segments()[0]
-    assert sorted(p for p in os.listdir(f"{scratch}/feed/segments/{segment}") if p.startswith("year=")) == [
-        "year=2015",
-        "year=2016",
-        "year=2017",
-    ]
+    assert sorted(p for p in os.listdir(f"{scratch}/feed1") if p.startswith("year=")) == ["year=2015", "year=2016", "year=2017"]
     by_key = {(r[0], r[1], r[2], r[3]): r[4:] for r in first}
     assert by_key[(2016, 3, "South", "Vehicles")] == (2, 200.0, 120.0, 80.0)
     assert by_key[(2016, 3, "North", "Vehicles")] == (2, 200.0, 120.0, 80.0)
 
 
+def test_a_refreshed_feed_equals_a_new_one_and_writes_only_touched_months(spark, scratch):
+    late = (date(2015, 12, 5), "L", 1, 3, 2, 1, 4)
+    undated = (None, "N", 2, 1, 1, 1, 1)
+    unknown = (date(2016, 1, 20), "U", 99, 1, 1, 1, 1)  # touches no month, because the feed has no unknown products
+    arriving = fixture.shard(spark, [*fixture.SALES[2:], late, undated, unknown])
+    earlier = fixture.tables(spark, shards=[fixture.shard(spark, fixture.SALES[:7])])
+    publish.publish_dashboard_feed(earlier, f"{scratch}/first")
+    feed = publish.refresh_feed(earlier, arriving, [f"{scratch}/first"], f"{scratch}/second")
+    both = earlier.with_shards([*earlier.shards, arriving])
+    assert row_set(publish.read_feed(spark, feed).drop("version")) == row_set(publish.feed_rows(both))
+    written = spark.read.schema(publish.FEED_SCHEMA).parquet(f"{scratch}/second").select("year", "month").distinct()
+    assert row_set(written) == sorted([(2015, 12), (2017, 2), (None, None)], key=str)
+    assert publish.refresh_feed(both, arriving, feed, f"{scratch}/third") == feed
+
+
 def _land(spark, rows, folder):
     fixture.shard(spark, rows).coalesce(1).write.mode("errorifexists").parquet(folder)
 
 
 def test_streaming_intake_merges_arriving_files_once(spark, scratch):
     by_year = fixture.by_year(fixture.SALES)
-    table = CommittedFolder(spark, f"{scratch}/sales")
+    table = f"{scratch}/sales"
     _land(spark, by_year[0], f"{scratch}/landing/2015")
     _land(spark, by_year[1], f"{scratch}/landing/2016")
     checkpoint = f"{scratch}/intake-checkpoint"
@@ -180,35 +145,33 @@ def test_streaming_intake_merges_arriving_files_once(spark, scratch):
 
     run()
     first_two = row_set(fixture.shard(spark, by_year[0] + by_year[1]).distinct())
-    assert row_set(table.read()) == first_two
+    assert row_set(publish.read_sales(spark, table)) == first_two
     run()
-    assert row_set(table.read()) == first_two
+    assert row_set(publish.read_sales(spark, table)) == first_two
     _land(spark, by_year[2], f"{scratch}/landing/2017")
     run()
-    assert row_set(table.read()) == distinct_fixture_rows(spark)
+    assert row_set(publish.read_sales(spark, table)) == distinct_fixture_rows(spark)
     # A lost checkpoint replays every file; the merge still adds nothing twice.
     run(f"{scratch}/intake-checkpoint-2")
-    assert row_set(table.read()) == distinct_fixture_rows(spark)
+    assert row_set(publish.read_sales(spark, table)) == distinct_fixture_rows(spark)
 
 
 def test_streaming_intake_checks_each_file_and_keeps_extra_columns(spark, scratch):
-    shard, table = fixture.shard(spark, fixture.SALES), CommittedFolder(spark, f"{scratch}/sales")
+    shard, table = fixture.shard(spark, fixture.SALES), f"{scratch}/sales"
     shard.withColumn("batch", F.lit("x")).coalesce(1).write.parquet(f"{scratch}/landing/one")
     start_shard_intake(spark, f"{scratch}/landing/*", table, f"{scratch}/checkpoint").awaitTermination(300)
-    assert table.read().where("batch = 'x'").count() == 8
+    assert publish.read_sales(spark, table).where("batch = 'x'").count() == 8
     shard.drop("order_quantity").coalesce(1).write.parquet(f"{scratch}/landing/two")
     with pytest.raises(StreamingQueryException, match="missing column"):
         start_shard_intake(spark, f"{scratch}/landing/*", table, f"{scratch}/checkpoint").awaitTermination(300)
-    assert table.read().count() == 8
+    assert publish.read_sales(spark, table).count() == 8
 
 
 def test_rows_of_unknown_products_are_set_aside(spark, scratch):
     t = fixture.tables(spark)
     named = t.with_shards(t.shards, ["lines_2015", "lines_2016", "lines_2017"])
-    quarantine = CommittedFolder(spark, f"{scratch}/quarantine")
-    for _ in range(2):
-        report = {(r[0], r[1]): r[2] for r in quality.sales_quality_report(named, quarantine).collect()}
-    assert [tuple(r) for r in quarantine.read().select("order_number", "shard_year").collect()] == [("F", 2017)]
+    report = {(r[0], r[1]): r[2] for r in quality.sales_quality_report(named, f"{scratch}/quarantine").collect()}
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/quarantine").select("order_number", "shard_year").collect()] == [("F", 2017)]
     assert (report[2015, "rows"], report[2015, "exact_copies"], report[2017, "unknown_product_key"], report[2016, "late"]) == (4, 1, 1, 0)
     assert len(report) == 3 * len(quality.CHECKS)
 
