@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.session import output_root
+from spokewise.session import cut_lineage, output_root
 
 # Python workers wait for their next task beside the executor's heap. With the
 # system's allocator they hand back what a batch of texts took; others keep it.
@@ -57,21 +56,6 @@ def with_text(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
     return rows.withColumn("new_text", text).select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """``df`` written to the cluster's shared checkpoint folder and read back.
-
-    The folder is ``spark.checkpoint.dir``. Only a local session may go without
-    one and then gets a temporary folder.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    return df.checkpoint()
-
-
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet to a new shared folder and read back, for results of which later steps read some columns."""
     folder = f"{output_root(df.sparkSession)}/rows-{uuid.uuid4().hex}"
