@@ -152,6 +152,18 @@ def _comparer(last: bool):
     return lambda table: _compare(table, last)
 
 
+def dealt(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``shard``, ``doc_id``, ``place`` (in the order of the documents) and ``text`` of every row, and the number of hash ranges."""
+    chars = docs.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    shards, ranges = chars // SHARD_CHARS + 1, chars // RANGE_CHARS + 1
+    text, doc_id = text_or_empty(docs["text"]), docs["doc_id"].cast("long")
+    # Rows without an id are dealt by ranges of their place, so shards follow each other in its order.
+    place = F.when(doc_id.isNotNull(), doc_id).otherwise(F.shiftrightunsigned(F.xxhash64(text), 1))
+    by_range = F.least(F.floor(place * F.lit(shards / 2**63)), F.lit(shards - 1))
+    shard = F.when(doc_id.isNotNull(), F.pmod(F.xxhash64(doc_id), F.lit(shards))).otherwise(by_range)
+    return docs.select(shard.alias("shard"), doc_id.alias("doc_id"), place.alias("place"), text.alias("text")), ranges
+
+
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and the ``kept`` words of every row.
 
@@ -161,16 +173,9 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     first, in the order of their texts' hashes; rows with equal ids are ordered
     by text.
     """
-    chars = docs.agg(F.sum(F.char_length("text"))).first()[0] or 0
-    shards, ranges = chars // SHARD_CHARS + 1, chars // RANGE_CHARS + 1
-    text, doc_id = text_or_empty(docs["text"]), docs["doc_id"].cast("long")
-    # Rows without an id are dealt by ranges of their place, so shards follow each other in its order.
-    place = F.when(doc_id.isNotNull(), doc_id).otherwise(F.shiftrightunsigned(F.xxhash64(text), 1))
-    by_range = F.least(F.floor(place * F.lit(shards / 2**63)), F.lit(shards - 1))
-    shard = F.when(doc_id.isNotNull(), F.pmod(F.xxhash64(doc_id), F.lit(shards))).otherwise(by_range)
-    dealt = docs.select(shard.alias("shard"), doc_id.alias("doc_id"), place.alias("place"), text.alias("text"))
+    shared, ranges = dealt(docs)
     found = docs.sparkSession.createDataFrame([], FOUND)
-    by_shard = lambda found: dealt.groupBy("shard").cogroup(found.groupBy("shard"))
+    by_shard = lambda found: shared.groupBy("shard").cogroup(found.groupBy("shard"))
     steps = lengths(window)
     for level in range(len(steps)):
         blocks = by_shard(found).applyInArrow(_sender(level, window, ranges), BLOCKS)

@@ -91,9 +91,9 @@ def test_thresholds_leave_no_gap(n, distance):
     assert sum(p.mask for p in plan) < 2**64  # no bit in two partitions
 
 
-def plain_removal(rows, window):
+def plain_removal(rows, window, order=lambda text: 0):
     seen, out = set(), []
-    for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1])):
+    for i, text in sorted(rows, key=lambda r: (r[0] is not None, order(r[1]) if r[0] is None else r[0], r[1])):
         found = text.encode().split()
         gone = [False] * len(found)
         for k in range(len(found) - window + 1):
@@ -122,6 +122,27 @@ def test_repeated_passages_of_odd_rows(spark):
     assert got == plain_removal([(r["doc_id"], r["text"] or "") for r in docs.collect()], 20)
 
 
+def test_documents_without_id_are_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_CHARS", 20_000)
+    passage = words(30, 1)
+    docs = spark.createDataFrame([(None, f"{words(8, k)} {passage if k % 50 == 0 else ''} {words(4, k + 5000)}") for k in range(1000)] + [(4, passage)], "doc_id long, text string")
+    place = {r["text"]: r["place"] for r in docs.select("text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("place")).collect()}
+    got = sorted((tuple(r) for r in repeated_passages.remove_repeats(docs).collect()), key=str)
+    assert got == plain_removal([(r["doc_id"], r["text"]) for r in docs.collect()], 20, place.__getitem__)
+    tasks = repeated_passages.dealt(docs)[0].where("doc_id is null").groupBy("shard").count().collect()
+    assert len(tasks) > 3 and max(r["count"] for r in tasks) < 500
+
+
+def test_next_rows_without_id_are_spread_over_tasks(spark):
+    docs = spark.createDataFrame([(None, f"text {k}") for k in range(1000)], "doc_id long, text string")
+    following = {r["text"]: r["next_text"] for r in sketches.with_next(docs, "doc_id", ["text"]).collect()}
+    at, seen = "text 0", set()
+    while at not in seen:
+        seen.add(at)
+        at = following[at]
+    assert len(seen) == 1000  # one ring through all rows
+
+
 def test_sketch_keeps_all_hashes_below_the_fraction(spark):
     text = words(300, 4)
     shingles = [" ".join(text.split()[k : k + 5]) for k in range(296)]
