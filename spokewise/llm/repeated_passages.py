@@ -24,7 +24,7 @@ from spokewise.llm.rows import text_or_empty
 from spokewise.llm.word_windows import covered, doubled, window_hashes, word_hashes
 
 SHARD_CHARS = 8_000_000
-RANGE_CHARS = 128_000_000  # their short windows' hashes take some 40 MB
+RANGE_CHARS = 64_000_000  # their short windows' hashes take some 20 MB
 LEAST_LENGTH = 5
 
 BLOCKS = "shard long, level int, part int, hashes binary, ids binary"

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.rows import packed, stored, text_or_empty
+from spokewise.llm.rows import packed, text_or_empty
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 4
@@ -61,25 +61,40 @@ def as_string(sketched: Column) -> Column:
     return F.array_join(F.transform(sketched, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
 
 
+def _numbers(values: list[int]) -> Column:
+    """A constant array of longs."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+
 def with_next(docs: DataFrame, order: str, columns: list[str]) -> DataFrame:
     """``docs`` with ``next_<column>`` of the row after it in descending ``order``; after the last comes the first.
 
-    Rows are dealt into ranges of ``order``. Each range also gets the first row of
-    the range after it, so no task sees more than its range. Nulls come last;
-    rows that tie are ordered, and spread over ranges, by the hash of ``columns``.
+    Spark deals the keys alone into ranges. Their first keys, a pair of numbers for
+    each range, then tell every row its range by binary search. Each range also gets
+    the first row of the range after it, so no task sees more than its range. Nulls
+    come last; rows that tie are ordered, and spread over ranges, by the hash of
+    ``columns``.
     """
-    keyed = packed(docs, place=docs[order], tie=F.xxhash64(*[docs[c] for c in columns]))
-    # Written once, because a range's bounds come from a sample and may differ the next time.
-    ranged = stored(keyed.repartitionByRange(F.desc_nulls_last("place"), "tie").withColumn("range", F.spark_partition_id()))
-    first = F.max_by(F.struct("row", "place", "tie"), F.struct("place", F.bitwise_not("tie"))).alias("first")
-    heads = ranged.groupBy("range").agg(first)
-    used = ranged.select("range").distinct()  # a number for each range
-    before = F.coalesce(F.lag("range").over(Window.orderBy("range")), F.max("range").over(Window.partitionBy()))
-    sent = heads.join(F.broadcast(used.select("range", before.alias("before"))), "range").select("first.*", F.col("before").alias("range"), F.lit(True).alias("extra"))
-    following = Window.partitionBy("range").orderBy("extra", F.desc_nulls_last("place"), "tie")
-    both = ranged.withColumn("extra", F.lit(False)).unionByName(sent)
-    with_lead = both.select("row", "extra", *[F.lead(F.col("row")[c]).over(following).alias(f"next_{c}") for c in columns])
-    return with_lead.filter("not extra").select("row.*", *[f"next_{c}" for c in columns])
+    place, tie = F.coalesce(docs[order].cast("long"), F.lit(LEAST)), F.xxhash64(*[docs[c] for c in columns])
+    ranged = docs.select(place.alias("place"), tie.alias("tie")).repartitionByRange(F.desc("place"), F.desc("tie")).withColumn("range", F.spark_partition_id())
+    first = ranged.groupBy("range").agg(F.max(F.struct("place", "tie")).alias("first")).select("first.*").collect()  # a row for each range
+    firsts = sorted(map(tuple, first), reverse=True) or [(LEAST, LEAST)]
+    places, ties = (_numbers([key[k] for key in firsts]) for k in (0, 1))
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(firsts).bit_length()))])
+
+    def further(at: Column, step: Column) -> Column:
+        there = F.get(places, at + step), F.get(ties, at + step)
+        begun = (there[0] > F.col("place")) | ((there[0] == F.col("place")) & (there[1] >= F.col("tie")))
+        return F.when(begun, at + step).otherwise(at)
+
+    keyed = packed(docs, place=place, tie=tie).withColumn("range", F.aggregate(steps, F.lit(0), further))
+    is_first = (F.get(places, F.col("range")) == F.col("place")) & (F.get(ties, F.col("range")) == F.col("tie"))
+    own = F.struct("range", F.lit(False).alias("extra"))
+    before = F.struct(F.pmod(F.col("range") - 1, F.lit(len(firsts))).alias("range"), F.lit(True).alias("extra"))
+    sent = keyed.select("row", "place", "tie", F.explode(F.when(is_first, F.array(own, before)).otherwise(F.array(own))).alias("to"))
+    following = Window.partitionBy("to.range").orderBy("to.extra", F.desc("place"), F.desc("tie"))
+    with_lead = sent.select("row", "to", *[F.lead(F.col("row")[c]).over(following).alias(f"next_{c}") for c in columns])
+    return with_lead.filter("not to.extra").select("row.*", *[f"next_{c}" for c in columns])
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
