@@ -76,7 +76,8 @@ def with_next(docs: DataFrame, order: str, columns: list[str]) -> DataFrame:
     ``columns``.
     """
     place, tie = F.coalesce(docs[order].cast("long"), F.lit(LEAST)), F.xxhash64(*[docs[c] for c in columns])
-    ranged = docs.select(place.alias("place"), tie.alias("tie")).repartitionByRange(F.desc("place"), F.desc("tie")).withColumn("range", F.spark_partition_id())
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # with a number, Spark does not merge ranges of few keys but long texts
+    ranged = docs.select(place.alias("place"), tie.alias("tie")).repartitionByRange(ranges, F.desc("place"), F.desc("tie")).withColumn("range", F.spark_partition_id())
     first = ranged.groupBy("range").agg(F.max(F.struct("place", "tie")).alias("first")).select("first.*").collect()  # a row for each range
     firsts = sorted(map(tuple, first), reverse=True) or [(LEAST, LEAST)]
     places, ties = (_numbers([key[k] for key in firsts]) for k in (0, 1))
