@@ -65,7 +65,7 @@ def likely_buyers(tables: RetailTables) -> DataFrame:
     quarters a year before.
     """
     rows = shard_columns(tables, "customer_key", "order_date").where("customer_key is not null and order_date is not null").distinct()
-    days = rows.join(tables.customers.select("customer_key").distinct(), "customer_key", "left_semi")
+    days = rows.join(tables.customers.select("customer_key").distinct(), "customer_key")
     by_month = days.groupBy(F.trunc("order_date", "month").alias("month")).agg(F.count("*").alias("n"))
     last = by_month.agg(F.max("month").alias("last")).scalar()
     start = lambda k: F.add_months(last, 1 + AHEAD * k)  # of the period k quarters after the last month

@@ -47,7 +47,7 @@ def customer_segments(tables: RetailTables) -> DataFrame:
         F.count_distinct("order_number").alias("order_count"),
         round_half_away(F.coalesce(F.sum(line_revenue()), F.lit(0)), 3).cast("decimal(38,3)").alias("revenue"),
     )
-    buyers = bought.join(tables.customers.select("customer_key").distinct(), "customer_key", "left_semi")
+    buyers = bought.join(tables.customers.select("customer_key").distinct(), "customer_key")
     measures = {
         "recency": F.coalesce(F.unix_date("last_order_date"), F.lit(-(2**31))).cast("long"),
         "frequency": F.col("order_count"),

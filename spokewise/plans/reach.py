@@ -23,7 +23,7 @@ def write_customer_counts(tables: RetailTables, folder: str) -> DataFrame:
     """Write ``region``, ``month`` (its first day) and the sketch ``customers`` to the new ``folder`` and read them back."""
     rows = shard_columns(tables, "territory_key", "customer_key", "order_date").where("order_date is not null")
     months = with_regions(tables, rows).select("region", F.trunc("order_date", "month").alias("month"), "customer_key").distinct()
-    known = months.join(tables.customers.select("customer_key").distinct(), "customer_key", "left_semi")
+    known = months.join(tables.customers.select("customer_key").distinct(), "customer_key")
     known.groupBy("region", "month").agg(F.hll_sketch_agg("customer_key", SKETCH_BITS).alias("customers")).write.parquet(folder)
     return tables.spark.read.parquet(folder)
 
