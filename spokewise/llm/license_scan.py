@@ -22,7 +22,9 @@ from spokewise.llm.rows import bound_batches, text_or_empty
 # Phrases whose every place counts, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Label, notice, and the phrases that must stand in it.
+# Label, notice, and the phrases that must stand in it. First come the notices that
+# name a license, then sentences from the bodies of licenses, by which a text is
+# found that holds the terms alone.
 TEMPLATES = (
     ("apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache license version 2 0",)),
     ("mit", "Released under the MIT License", ("mit license",)),
@@ -39,6 +41,18 @@ TEMPLATES = (
     ("cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License", ("creative commons attribution 4 0",)),
     ("cc0-1.0", "dedicated to the public domain under CC0 1.0 Universal", ("cc0 1 0",)),
     ("unlicense", "This is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
+    ("apache-2.0", "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work", ("no charge royalty free irrevocable copyright license", "derivative works")),
+    ("apache-2.0", "You must give any other recipients of the Work or Derivative Works a copy of this License", ("recipients of the work or derivative works",)),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software", ("this permission notice shall be included", "substantial portions of the software")),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies", ("with or without fee is hereby granted", "appear in all copies")),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer", ("redistributions of source code must retain",)),
+    ("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution", ("redistributions in binary form must reproduce",)),
+    ("gpl-3.0", "All rights granted under this License are granted for the term of copyright on the Program, and are irrevocable provided the stated conditions are met", ("term of copyright on the program", "stated conditions are met")),
+    ("gpl-2.0", "This License applies to any program or other work which contains a notice placed by the copyright holder saying it may be distributed under the terms of this General Public License", ("notice placed by the copyright holder", "this general public license")),
+    ("agpl-3.0", "if you modify the Program, your modified version must prominently offer all users interacting with it remotely through a computer network", ("prominently offer all users", "through a computer network")),
+    ("mpl-2.0", "All distribution of Covered Software in Source Code Form, including any Modifications that You create or to which You contribute, must be under the terms of this License", ("covered software in source code form",)),
+    ("unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means", ("anyone is free to copy modify publish use compile sell or distribute this software",)),
+    ("cc0-1.0", "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's Copyright and Related Rights", ("waives abandons and surrenders",)),
 )
 
 # Everything but digits, letters and bytes of non-ASCII characters parts words.

@@ -190,6 +190,26 @@ def test_license_phrases_and_notices(spark):
     assert license_scan.scan_licenses(empty_documents(spark)).count() == 0
 
 
+def test_license_bodies_are_found_without_the_name(spark):
+    bodies = {
+        "mit": "# The above copyright notice and this permission notice shall be\n# included in all copies or substantial portions of the Software.",
+        "bsd": " * 1. Redistributions of source code must retain the above copyright\n *    notice, this list of conditions and the following disclaimer.",
+        "gpl-3.0": "All rights granted under this License are granted for the term of\ncopyright on the Program, and are irrevocable provided the stated\nconditions are met.",
+        None: "The software must retain the above conditions, and this permission is granted to all recipients of copies under the terms of the program.",
+    }
+    texts = [f"{words(40, k)}\n{body}\n{words(20, k + 9)}" for k, body in enumerate(bodies.values())] + [words(50, k) for k in range(100, 120)]
+    rows = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(documents(spark, texts)).collect()}
+    assert [rows[k] for k in range(len(texts))] == [[label] if label else [] for label in bodies] + [[]] * 20
+
+
+def test_every_license_sentence_is_found_in_its_own_text():
+    weights = dict.fromkeys(license_scan.VOCABULARY, 1.0)
+    index = license_scan.RareWordIndex(weights)
+    for template in license_scan.NOTICES:
+        labels, score = index.scan([b"before", *template.words, b"after"])
+        assert template.label in labels and score == pytest.approx(1), template
+
+
 def test_toxicity_on_held_out_documents(spark):
     insults = ["idiot", "stupid", "scum", "worthless", "zorbik", "zorbelt", "zorbam"]
     rng = np.random.default_rng(2)
