@@ -21,7 +21,7 @@ def units_forecast(tables: RetailTables) -> DataFrame:
 
     A forecast is the figure of a year before, scaled by how the last three months
     compare with the same months a year before. Without such a year it is the mean of
-    the last three months.
+    the last three months. Returns may outweigh sales, but no forecast is below 0.
     """
     lines = sales_lines(tables).where("order_date is not null").groupBy("product_key", F.trunc("order_date", "month").alias("sold")).agg(F.sum("order_quantity").alias("units"))
     monthly = lines.join(product_dimension(tables, ["category_name"]), "product_key").groupBy("category_name", "sold").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
@@ -42,7 +42,7 @@ def units_forecast(tables: RetailTables) -> DataFrame:
         total(back(known, AHEAD + 11), back(known, 12)).alias("recent_before"),
     )
     scaled = F.col("year_before") * F.try_divide(F.col("recent"), F.col("recent_before"))
-    return figures.select("category_name", "month", F.when(month <= last, F.col("units")).alias("units"), F.coalesce(scaled, F.col("recent") / AHEAD).alias("forecast"))
+    return figures.select("category_name", "month", F.when(month <= last, F.col("units")).alias("units"), F.greatest(F.coalesce(scaled, F.col("recent") / AHEAD), F.lit(0.0)).alias("forecast"))
 
 
 MOST_DAYS = 12

@@ -26,6 +26,8 @@ def test_forecast_scales_the_year_before(spark):
     assert rows[date(2017, 1, 1)] == (None, 40.0) and rows[date(2017, 3, 1)] == (None, 120.0) and len(rows) == 6
     short = fixture.tables(spark, sales=monthly_sales([3, 6, 9, 0, 0, 5]))
     assert [r["forecast"] for r in forecast.units_forecast(short).orderBy("month").collect()] == [6.0] * 3 + [pytest.approx(5 / 3)] * 3
+    returned = fixture.tables(spark, sales=monthly_sales([3, 6, 9, 0, 0, -5]))
+    assert [r["forecast"] for r in forecast.units_forecast(returned).orderBy("month").collect()] == [6.0] * 3 + [0.0] * 3
 
 
 def without_later_lines(tables, first):
