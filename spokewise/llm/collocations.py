@@ -168,7 +168,8 @@ def _semi_join(rows: DataFrame, read: Callable[[Batches], Iterator[Entries]], fr
         each = found.select("row", F.inline("e")).withColumnRenamed("phrases", "phrase")
         left = each.join(frequent.select("phrase"), "phrase", "left_semi").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("places", "phrase"))).alias("e"))
         return left.select(F.col("e.places").alias("places"), F.col("e.phrase").alias("phrases"))
-    known = np.sort(np.array([r[0] for r in frequent.select("phrase").collect()], np.int64).view(np.uint64))
+    # As Arrow columns these are 8 bytes each; as rows they would be many times larger in the driver.
+    known = np.sort(frequent.select("phrase").toArrow()["phrase"].to_numpy().view(np.uint64))
     sent = rows.sparkSession.sparkContext.broadcast(known)
 
     def keep(batches: Batches) -> Batches:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -60,3 +61,15 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, sent, counted):
 def test_odd_rows_and_no_rows(spark):
     assert check(odd_documents(spark), min_count=3)
     assert mining.collocations(empty_documents(spark)).count() == 0
+
+
+def test_frequent_phrases_reach_the_driver_without_an_object_for_each(spark):
+    frequent = spark.range(300_000).withColumnRenamed("id", "phrase")
+    relation = spark.createDataFrame([([1, 2, 3], [5, -5, 299_999])], mining.RELATION)
+    tracemalloc.start()
+    try:
+        found = mining._semi_join(relation, mining._entries, frequent)
+        assert tracemalloc.get_traced_memory()[1] < 40 * 300_000
+    finally:
+        tracemalloc.stop()
+    assert [tuple(r) for r in found.collect()] == [([1, 3], [5, 299_999])]
