@@ -32,13 +32,13 @@ def set_aside_unpriced(tables: RetailTables, folder: str) -> None:
     rows.where("product_key is not null").join(known, "product_key", "left_anti").write.parquet(folder)
 
 
-def _unknown(counted: DataFrame, key: str, known: DataFrame) -> DataFrame:
+def _unknown(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
     """Rows per shard whose ``key`` is not in ``known``; each key is looked up once per shard.
 
     The lookup marks known keys instead of dropping them: Spark would move an
     anti join below the sum, and then every row would be shuffled by its key.
     """
-    keys = counted.where(F.col(key).isNotNull()).groupBy("shard_year", key).agg(F.sum("n").alias("n"))
+    keys = rows.where(F.col(key).isNotNull()).groupBy("shard_year", key).agg(F.count("*").alias("n"))
     marked = keys.join(known.withColumn("known", F.lit(True)), key, "left").where("known is null")
     missing = marked.groupBy("shard_year").agg(F.sum("n").alias("row_count"))
     return missing.select("shard_year", F.lit(f"unknown_{key}").alias("check_name"), "row_count")
@@ -47,15 +47,15 @@ def _unknown(counted: DataFrame, key: str, known: DataFrame) -> DataFrame:
 def sales_quality_report(tables: RetailTables, quarantine: str) -> DataFrame:
     """Row counts per shard and check; rows that no report can price go to the new folder ``quarantine``.
 
-    Copies are counted first, so every check runs on the distinct rows of each
-    shard with their numbers. Checks that find nothing are listed with 0.
+    Equal rows are brought together once and counted for each shard. Keys are looked
+    up from the shards' key columns alone. Checks that find nothing are listed with 0.
     """
     set_aside_unpriced(tables, quarantine)
     years, rows = _by_shard_year(tables)
     columns = [c for c in rows.columns if c != "shard_year"]
-    per_shard = rows.groupBy(*columns, "shard_year").agg(F.count("*").alias("n"))
-    shards = F.collect_list(F.struct("shard_year", "n")).alias("shards")  # at most one for each shard
-    counted = per_shard.groupBy(*columns).agg(shards, F.min("shard_year").alias("first_year")).select("*", F.inline("shards")).drop("shards")
+    copies = rows.groupBy(*columns).agg(*[F.count_if(F.col("shard_year") == year).alias(f"_{year}") for year in sorted(set(years))])
+    shards = F.filter(F.array(*[F.struct(F.lit(year).alias("shard_year"), F.col(f"_{year}").alias("n")) for year in sorted(set(years))]), lambda shard: shard["n"] > 0)
+    counted = copies.select(*SHARD.names, shards.alias("shards")).select(*SHARD.names, F.col("shards")[0]["shard_year"].alias("first_year"), F.inline("shards"))
 
     when = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
     sums: dict[str, Column] = {
@@ -68,9 +68,9 @@ def sales_quality_report(tables: RetailTables, quarantine: str) -> DataFrame:
     totals = counted.groupBy("shard_year").agg(*[total.alias(name) for name, total in sums.items()])
     found = [
         totals.unpivot("shard_year", list(sums), "check_name", "row_count"),
-        _unknown(counted, "product_key", tables.small("products", tables.products.select("product_key"))),
-        _unknown(counted, "customer_key", tables.customers.select("customer_key")),
-        _unknown(counted, "territory_key", tables.small("territories", tables.territories.select(F.col("sales_territory_key").alias("territory_key")))),
+        _unknown(rows, "product_key", tables.small("products", tables.products.select("product_key"))),
+        _unknown(rows, "customer_key", tables.customers.select("customer_key")),
+        _unknown(rows, "territory_key", tables.small("territories", tables.territories.select(F.col("sales_territory_key").alias("territory_key")))),
     ]
     every = tables.spark.createDataFrame([(y, c, 0) for y in years for c in CHECKS], "shard_year int, check_name string, row_count long")
     return reduce(DataFrame.unionByName, [every, *found]).groupBy("shard_year", "check_name").agg(F.sum("row_count").alias("row_count"))
