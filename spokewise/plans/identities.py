@@ -27,15 +27,18 @@ def customer_identities(customers: DataFrame) -> DataFrame:
     a first or last name, or without a birth date, is a person of its own.
 
     Names that differ by one character are equal once the right character is left
-    out of one or both. So only names that share such a form are compared.
+    out of one or both. So only names that share such a form are compared. There are
+    as many forms as letters, so they are grouped as hashes, without the names.
     """
     rows = customers.select("customer_key", "birth_date", F.arrow_udf(_plain, "string")(full_name()).alias("name"))
     people = rows.where("name is not null and birth_date is not null").groupBy("birth_date", "name").agg(F.max("customer_key").alias("key"))
     without = F.transform(F.sequence(F.lit(1), F.char_length("name")), lambda k: F.concat(F.substring("name", F.lit(1), k - 1), F.substring("name", k + 1, F.char_length("name"))))
     forms = F.array_distinct(F.concat(F.array("name"), F.when(F.char_length("name") > 0, without).otherwise(F.array())))
-    keyed = people.select("birth_date", "name", "key", F.explode(forms).alias("form"))
-    other = keyed.select("birth_date", "form", F.col("name").alias("other_name"), F.col("key").alias("other_key"))
-    close = keyed.join(other, ["birth_date", "form"]).where("name < other_name").where(F.levenshtein("name", "other_name") <= 1)
+    keyed = people.select("key", F.explode(F.transform(forms, lambda form: F.xxhash64("birth_date", form))).alias("form"))
+    alike = keyed.groupBy("form").agg(F.sort_array(F.collect_set("key")).alias("keys")).where(F.size("keys") > 1)
+    pairs = alike.select("keys", F.explode("keys").alias("key")).select("key", F.explode("keys").alias("other_key")).where("key < other_key").distinct()
+    other = people.select(F.col("key").alias("other_key"), F.col("birth_date").alias("other_date"), F.col("name").alias("other_name"))
+    close = pairs.join(people, "key").join(other, "other_key").where("birth_date = other_date").where(F.levenshtein("name", "other_name") <= 1)
     # The largest key of a person is the smallest one with its sign turned.
     roots = connected_components(close.select((-F.col("key")).alias("a"), (-F.col("other_key")).alias("b")))
     named = people.join(roots.select((-F.col("node")).alias("key"), (-F.col("root")).alias("person")), "key", "left").select("birth_date", "name", F.coalesce("person", "key").alias("person_key"))
