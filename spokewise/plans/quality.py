@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators import union_shards
 from spokewise.plans import sql_text as sql
-from spokewise.plans.datasets import all_rows, sales_lines
+from spokewise.plans.datasets import sales_lines
 from spokewise.sources.schemas import SHARD
 from spokewise.sources.tables import RetailTables
 
@@ -77,13 +77,19 @@ def sales_quality_report(tables: RetailTables, quarantine: str) -> DataFrame:
 
 
 def suspicious_orders(tables: RetailTables) -> DataFrame:
-    """Orders with several customers, dates or territories, or with goods entered again under another line number."""
-    rows = all_rows(tables)
+    """Orders with several customers, dates or territories, or with goods entered again under another line number.
+
+    The rows of an order are brought together once; all that follows stays within its partition.
+    """
+    written = tables.grain("all_rows")
+    rows = (union_shards(tables.shards) if written is None else written).repartition("order_number").distinct()
     without_item = rows.groupBy(*[c for c in rows.columns if c != "order_line_item"]).agg(F.count("*").alias("n"))
+    # Several distinct counts at once would shuffle every row again for each of them.
+    different = lambda name: F.size(F.collect_set(name)).cast("long")
     orders = without_item.groupBy("order_number").agg(
-        F.count_distinct("customer_key").alias("customer_count"),
-        F.count_distinct("order_date").alias("date_count"),
-        F.count_distinct("territory_key").alias("territory_count"),
+        different("customer_key").alias("customer_count"),
+        different("order_date").alias("date_count"),
+        different("territory_key").alias("territory_count"),
         (F.sum("n") - F.count("*")).alias("repeated_lines"),
     )
     return orders.where("customer_count > 1 or date_count > 1 or territory_count > 1 or repeated_lines > 0")

@@ -7,7 +7,8 @@ import re
 from support import data_dir
 
 from spokewise import load_tables
-from spokewise.plans import quality
+from spokewise.plans import identities, quality
+from spokewise.session import MERGED_PARTITION_BYTES
 
 
 def plan_of(df) -> str:
@@ -17,3 +18,32 @@ def plan_of(df) -> str:
 def test_quality_report_brings_equal_rows_together_once(spark, scratch):
     report = quality.sales_quality_report(load_tables(spark, data_dir("sf0.001")), f"{scratch}/quarantine")
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*order_number", plan_of(report))) == 1
+
+
+def test_suspicious_orders_are_found_with_one_shuffle(spark):
+    assert plan_of(quality.suspicious_orders(load_tables(spark, data_dir("sf0.001")))).count("Exchange ") == 1
+
+
+def test_names_are_not_repeated_for_each_of_their_letters(spark, monkeypatch):
+    plans = []
+
+    def components(edges):
+        plans.append(plan_of(edges))
+        return edges.selectExpr("a AS node", "b AS root")
+
+    monkeypatch.setattr(identities, "connected_components", components)
+    identities.customer_identities(load_tables(spark, data_dir("sf0.001")).customers)
+    carried = re.findall(r", \[([^\[\]]*)\], false, \[form#", plans[0])
+    assert carried and not any("name#" in columns for columns in carried)
+
+
+def test_merged_partitions_are_bounded_and_smaller_settings_stay(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    try:
+        for given, kept in (("64MB", MERGED_PARTITION_BYTES), ("1000", 1000)):
+            spark.conf.set(name, given)
+            load_tables(spark, data_dir("sf0.001"))
+            assert int(spark.conf.get(name).rstrip("b")) == kept
+    finally:
+        spark.conf.set(name, before)
