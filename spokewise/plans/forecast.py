@@ -64,7 +64,8 @@ def likely_buyers(tables: RetailTables) -> DataFrame:
     raised or lowered by the season: by how purchases changed between the same two
     quarters a year before.
     """
-    rows = shard_columns(tables, "customer_key", "order_date").where("customer_key is not null and order_date is not null").distinct()
+    bought = shard_columns(tables, "customer_key", "order_date").where("customer_key is not null and order_date is not null")
+    rows = bought.repartition("customer_key", "order_date").distinct()  # few copies meet before the shuffle, so no task looks for them there
     days = rows.join(tables.customers.select("customer_key").distinct(), "customer_key")
     by_month = days.groupBy(F.trunc("order_date", "month").alias("month")).agg(F.count("*").alias("n"))
     last = by_month.agg(F.max("month").alias("last")).scalar()
