@@ -81,12 +81,14 @@ def _within_dates_of(shard: DataFrame, existing: DataFrame) -> DataFrame:
 def new_rows(shard: DataFrame, existing: DataFrame) -> DataFrame:
     """Distinct rows of ``shard`` that no row of ``existing`` equals in every column.
 
-    NULL equals NULL, and a column that one side lacks is NULL there.
+    NULL equals NULL, and a column that one side lacks is NULL there. Equal rows
+    are brought together before they are compared, so that no task holds all rows
+    of its input split in memory.
     """
     known = _within_dates_of(shard, existing)
     both = union_shards([shard.withColumn("_present", F.lit(False)), known.withColumn("_present", F.lit(True))])
     columns = [c for c in both.columns if c != "_present"]
-    return both.groupBy(*columns).agg(F.max("_present").alias("_present")).where("not _present").select(*columns)
+    return both.repartition(*columns).groupBy(*columns).agg(F.max("_present").alias("_present")).where("not _present").select(*columns)
 
 
 def append_shard(spark: SparkSession, folder: str, shard: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 from support import data_dir
 
 from spokewise import load_tables
-from spokewise.plans import identities, quality
+from spokewise.plans import identities, publish, quality
 from spokewise.session import MERGED_PARTITION_BYTES
 
 
@@ -24,6 +24,12 @@ def test_suspicious_orders_are_found_with_one_shuffle(spark):
     assert plan_of(quality.suspicious_orders(load_tables(spark, data_dir("sf0.001")))).count("Exchange ") == 1
 
 
+def test_arriving_rows_are_compared_only_after_the_shuffle(spark):
+    earlier, _, arriving = load_tables(spark, data_dir("sf0.001")).shards
+    plan = plan_of(publish.new_rows(arriving, earlier))
+    assert plan.count("Exchange ") == 1 and plan.rindex("Aggregate(") < plan.index("Exchange ")
+
+
 def test_names_are_not_repeated_for_each_of_their_letters(spark, monkeypatch):
     plans = []
 
