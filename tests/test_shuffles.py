@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from support import data_dir
 
 from spokewise import load_tables
+from spokewise.operators import consolidate, distinct_lines
 from spokewise.plans import identities, publish, quality
 from spokewise.session import MERGED_PARTITION_BYTES
 
@@ -24,6 +26,12 @@ def test_suspicious_orders_are_found_with_one_shuffle(spark):
     assert plan_of(quality.suspicious_orders(load_tables(spark, data_dir("sf0.001")))).count("Exchange ") == 1
 
 
+@pytest.mark.parametrize("rows", [consolidate, distinct_lines])
+def test_copies_are_looked_for_only_after_the_shuffle(spark, rows):
+    plan = plan_of(rows(load_tables(spark, data_dir("sf0.001")).shards))
+    assert plan.count("Exchange ") == 1 and plan.rindex("Aggregate(") < plan.index("Exchange ")
+
+
 def test_arriving_rows_are_compared_only_after_the_shuffle(spark):
     earlier, _, arriving = load_tables(spark, data_dir("sf0.001")).shards
     plan = plan_of(publish.new_rows(arriving, earlier))
