Sort counts of equal lines instead of lines (line_markup)

Symptom: line_markup shuffled four times its input, because after the search for copies every priced line was shuffled again with all its measures, only to be sorted. The copies were also looked for twice, as the sort first samples its rows.
Evidence: Over 0.08 GB (5.9 million lines) it wrote 339 MB of shuffle data and read 479 MB. 199 MB of what it wrote were lines on their way to the sort.
Fix: Lines with the same product and quantity look the same in this report. They are now counted, only the counts are sorted, and each count becomes its lines again, spread over several tasks. Lines with the same markup are no longer ordered by date within a product.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 997 -> 522 s, shuffle 2.54 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 84 -> 118 MB; at 6 GB of input CPU 4982 -> 1779 s, shuffle 15.02 -> 7.89 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 403 -> 437 MB; with hot keys, at 1 GB of input CPU 1030 -> 478 s, shuffle 2.47 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 84 -> 118 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The five columns that identify a sales line in most reports.
@@ -54,18 +54,19 @@ COPY_PIECE = 100_000
 def copy_pieces(df: DataFrame, count: str, piece: int = COPY_PIECE) -> DataFrame:
     """Each row of ``df`` as pieces of at most ``piece`` copies, in column ``copies``.
 
-    The pieces of a row add up to its ``count``; ``count`` itself is dropped,
-    and rows with a NULL count or one below 1 have no piece.
+    The pieces of a row are numbered from 0 in column ``piece`` and add up to its
+    ``count``; ``count`` itself is dropped, and rows with a NULL count or one below 1
+    have no piece.
     """
     n = F.col(count).cast("long")
     kept = [c for c in df.columns if c != count]
     numbers = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(piece)).cast("long"))
-    split = df.where(n > 0).select(*kept, n.alias("_n"), F.explode(numbers).alias("_piece"))
-    size = F.least(F.lit(piece).cast("long"), F.col("_n") - F.col("_piece") * piece).cast("int")
-    return split.select(*kept, size.alias("copies"))
+    split = df.where(n > 0).select(*kept, n.alias("_n"), F.explode(numbers).alias("piece"))
+    size = F.least(F.lit(piece).cast("long"), F.col("_n") - F.col("piece") * piece).cast("int")
+    return split.select(*kept, "piece", size.alias("copies"))
 
 
-def repeat_rows(df: DataFrame, count: str, piece: int = COPY_PIECE) -> DataFrame:
+def repeat_rows(df: DataFrame, count: str, piece: int = COPY_PIECE, order: Sequence[Column] = ()) -> DataFrame:
     """Each row of ``df`` repeated ``count`` times, without the ``count`` column.
 
     Rows with a NULL count or one below 1 drop. The count is expanded piece by
@@ -73,8 +74,16 @@ def repeat_rows(df: DataFrame, count: str, piece: int = COPY_PIECE) -> DataFrame
     range of an int are exact: no array holds more than ``piece`` elements, or
     more than count ÷ ``piece`` piece numbers. The copies of one row are
     streamed out by the task that holds the row.
+
+    With ``order`` the rows come sorted. Only the pieces are then sorted, and the
+    pieces of one row may lie in several partitions, so ``piece`` should be small
+    beside the rows of a partition.
     """
     kept = [c for c in df.columns if c != count]
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a given number is not merged again
-    pieces = copy_pieces(df, count, piece).repartition(tasks)
+    pieces = copy_pieces(df, count, piece)
+    if order:
+        pieces = pieces.repartitionByRange(tasks, *order, "piece").sortWithinPartitions(*order)
+    else:
+        pieces = pieces.repartition(tasks)
     return pieces.select(*kept, F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_copy")).drop("_copy")

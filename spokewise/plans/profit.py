@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions import MONEY, exact_percent, line_profit, ratio_double, to_double
-from spokewise.operators import priced_totals, ranked
+from spokewise.operators import priced_totals, ranked, repeat_rows
 from spokewise.plans import sql_text as sql
 from spokewise.plans.common import asc_first, desc_rounded, period_totals, rounded
 from spokewise.plans.datasets import dated_priced_lines, priced_lines, sales_lines
@@ -147,16 +147,31 @@ def profit_band_counts(tables: RetailTables) -> DataFrame:
     )
 
 
+# Most equal lines that the list of markups places together.
+EQUAL_LINES = 10_000
+
+
 def line_markup(tables: RetailTables) -> DataFrame:
     """Revenue, cost, profit and markup percent of every priced line, highest markup first.
 
-    All lines of a product share its markup, so the sort goes on by the line's
-    own columns; else one task would sort every line of the best-selling product.
+    Lines with the same product and quantity look the same here. They are counted, only
+    the counts are sorted, and each count then becomes its lines again. The lines of a
+    best-selling product are spread over several tasks.
     """
-    markup = to_double(exact_percent("profit", "cost", 2)).alias("markup_pct")
-    lines = dated_priced_lines(tables).select("*", markup)
-    ordered = lines.orderBy(F.col("markup_pct").desc_nulls_last(), "product_name", "order_date", "customer_key", "order_quantity")
-    return ordered.select("product_name", *[to_double(c).alias(c) for c in ("revenue", "cost", "profit")], "markup_pct")
+    measures = ("revenue", "cost", "profit")
+    counted = (
+        dated_priced_lines(tables)
+        .groupBy("product_name", "product_price", "product_cost", "order_quantity")
+        .agg(*[F.max(m).alias(m) for m in measures], F.count("*").alias("lines"))
+    )
+    marked = counted.select(
+        "product_name",
+        *[to_double(m).alias(m) for m in measures],
+        to_double(exact_percent("profit", "cost", 2)).alias("markup_pct"),
+        "lines",
+    )
+    order = [F.col("markup_pct").desc_nulls_last(), F.col("product_name"), F.col("revenue")]
+    return repeat_rows(marked, "lines", EQUAL_LINES, order)
 
 
 # Reference SQL (DuckDB) stating what each report returns; see ``sql_text``.

@@ -9,7 +9,7 @@ from support import data_dir
 
 from spokewise import load_tables
 from spokewise.operators import consolidate, distinct_lines
-from spokewise.plans import identities, publish, quality
+from spokewise.plans import identities, profit, publish, quality
 from spokewise.session import MERGED_PARTITION_BYTES
 
 
@@ -38,6 +38,12 @@ def test_arriving_rows_are_compared_only_after_the_shuffle(spark):
     assert plan.count("Exchange ") == 1 and plan.rindex("Aggregate(") < plan.index("Exchange ")
 
 
+def test_markups_are_sorted_as_counts_of_equal_lines(spark):
+    plan = plan_of(profit.line_markup(load_tables(spark, data_dir("sf0.001"))))
+    sort, lines = plan.index("Exchange rangepartitioning"), plan.index("Exchange hashpartitioning(product_key")
+    assert "functions=[partial_max" in plan[sort:lines]
+
+
 def test_names_are_not_repeated_for_each_of_their_letters(spark, monkeypatch):
     plans = []
 
