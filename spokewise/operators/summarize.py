Price products after pairing customers (best_subcategory_per_year)

Symptom: best_subcategory_per_year shuffled over five times its input. Each customer's purchases were priced first, and then moved twice more with subcategory names and money amounts.
Evidence: Over 0.08 GB (5.9 million lines) it wrote 453 MB of shuffle data and read 594 MB. About 200 MB of what it wrote were priced totals per customer and subcategory, nearly as many rows as there are lines.
Fix: Only the units per customer and product are joined with the customer's lines per year. Their sums per year and product are few, and those are priced and grouped by subcategory or category. The other reports by category that pair lines by customer take the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1058 -> 804 s, shuffle 4.54 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 4487 -> 3449 s, shuffle 27.56 -> 19.35 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 864 -> 693 s, shuffle 3.94 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -18,8 +18,8 @@ Two ways to attribute measures to the line-side keys (year, month, region):
     ``S(c, h)`` the customer's measure total in product group ``h``, the
     paired total is ``sum_c n(c, g) * S(c, h)`` and the paired line count is
     ``sum_c n(c, g) * k(c, h)`` (eager aggregation, Yan and Larson, VLDB 1995).
-    A customer with a third of all lines still becomes a handful of rows
-    before the join on customer key.
+    A customer with a third of all lines still becomes at most one row per
+    product before the join on customer key.
 """
 
 from __future__ import annotations
@@ -112,23 +112,23 @@ def priced_totals(
     )
 
 
-def _customer_totals(tables: RetailTables, lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Per customer and product ``attributes``: the :data:`TOTAL_COLUMNS` of its priced lines.
+def _known_totals(
+    tables: RetailTables, totals: DataFrame, keys: Sequence[str], attributes: Sequence[str]
+) -> DataFrame:
+    """:data:`TOTAL_COLUMNS` per ``keys`` and product ``attributes`` from product ``totals``.
 
-    Products are attached with a left join, and a line whose product is
-    unknown adds nothing but still leaves its customer a row with
-    ``_priced`` = 0. An inner join would make Catalyst infer a
-    non-NULL product filter and push it into this branch's scan alone, and the
-    two sides of the customer pairing would then read and deduplicate the
-    sales lines twice instead of sharing one exchange.
+    Products are attached with a left join, and a product that is unknown adds
+    nothing but still leaves its keys a row with ``_priced`` = 0. An inner join
+    would make Catalyst infer a non-NULL product filter and push it into this
+    branch's scan alone, and the two sides of the customer pairing would then
+    read and deduplicate the sales lines twice instead of sharing one exchange.
     """
-    attributes = list(attributes)
     price, cost = F.col("product_price"), F.col("product_cost")
     known = F.col("_known").isNotNull()
     units, counted = F.col("units"), F.col("quantity_lines")
     dim = product_dimension(tables, attributes).withColumn("_known", F.lit(1))
-    priced = product_totals(lines, ["customer_key"]).join(dim, "product_key", "left")
-    return priced.groupBy("customer_key", *attributes).agg(
+    priced = totals.join(dim, "product_key", "left")
+    return priced.groupBy(*keys, *attributes).agg(
         F.sum(F.when(known, units)).alias("units"),
         F.sum(price * units).alias("revenue"),
         F.sum(cost * units).alias("cost"),
@@ -154,22 +154,37 @@ def customer_paired_totals(
     group is kept only if at least one of its pairs has a priced line. The
     result has the columns of :func:`priced_totals`, each weighted by the
     number of pairs.
+
+    With ``attributes`` the customers' units per product are paired first and
+    priced afterwards. Pricing them first would shuffle names and decimals of
+    nearly every line once more, as customers seldom buy a product twice.
     """
     keys, attributes = list(keys), list(attributes)
     has_customer = F.col("customer_key").isNotNull()
     rows_per_customer = (
         left_rows.where(has_customer).groupBy("customer_key", *keys).agg(F.count(F.lit(1)).alias("pairs"))
     )
-    per_customer = _customer_totals(tables, lines.where(has_customer), attributes)
+    bought = product_totals(lines.where(has_customer), ["customer_key"])
     pairs = F.col("pairs")
-    totals = (
-        rows_per_customer.join(per_customer, "customer_key")
-        .groupBy(*keys, *attributes)
-        .agg(
-            *[F.sum(pairs * F.col(name)).alias(name) for name in TOTAL_COLUMNS],
-            F.sum(pairs * F.col("_priced")).alias("_priced"),
+    if attributes:
+        paired = (
+            rows_per_customer.join(bought, "customer_key")
+            .groupBy(*keys, "product_key")
+            .agg(
+                F.sum(pairs.cast("decimal(20,0)") * F.col("units")).alias("units"),  # can exceed a long
+                F.sum(pairs * F.col("quantity_lines")).alias("quantity_lines"),
+            )
+        )
+        totals = _known_totals(tables, paired, keys, attributes).withColumn("units", F.col("units").cast("long"))
+    else:
+        totals = (
+            rows_per_customer.join(_known_totals(tables, bought, ["customer_key"], []), "customer_key")
+            .groupBy(*keys)
+            .agg(
+                *[F.sum(pairs * F.col(name)).alias(name) for name in TOTAL_COLUMNS],
+                F.sum(pairs * F.col("_priced")).alias("_priced"),
+            )
         )
-    )
     return totals.where(F.col("_priced") > 0).drop("_priced")
 
 

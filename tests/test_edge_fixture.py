@@ -103,6 +103,14 @@ def test_null_customer_key_never_pairs(spark):
     assert by_line[2017] == 401.01
 
 
+def test_paired_categories_with_missing_customer_and_quantity_and_a_copy(spark):
+    # Customer 1 has two lines in 2017, one of them without a quantity and stored twice.
+    unknown = (date(2017, 3, 2), "I", 2, 1, 1, 1, None)
+    t = fixture.tables(spark, sales=[*fixture.SALES, (date(2017, 3, 1), "H", 1, None, 1, 1, 4), unknown, unknown])
+    got = rows(categories.categories_ranked_in_year(t, "customer"))
+    assert sorted(r for r in got if r[0] == 2017) == [(2017, "Extras", 62.01, 2), (2017, "Vehicles", 400.0, 1)]
+
+
 def test_profit_equal_to_the_mean_is_below(spark):
     # Two lines with profits 4 and 8 around a third line of exactly the mean, 6.
     products = [(1, 10, "P4", "5", "1"), (2, 10, "P8", "9", "1"), (3, 10, "P6", "7", "1")]

@@ -7,7 +7,7 @@ import re
 import pytest
 from support import data_dir
 
-from spokewise import load_tables
+from spokewise import jobs, load_tables
 from spokewise.operators import consolidate, distinct_lines
 from spokewise.plans import identities, profit, publish, quality
 from spokewise.session import MERGED_PARTITION_BYTES
@@ -44,6 +44,13 @@ def test_markups_are_sorted_as_counts_of_equal_lines(spark):
     assert "functions=[partial_max" in plan[sort:lines]
 
 
+def test_paired_totals_move_no_names_or_money_per_customer(spark):
+    plan = plan_of(jobs.best_subcategory_per_year(spark, data_dir("sf0.001")))
+    moved = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert any("customer_key" in keys for keys in moved)
+    assert not any("customer_key" in keys and "subcategory_name" in keys for keys in moved)
+
+
 def test_names_are_not_repeated_for_each_of_their_letters(spark, monkeypatch):
     plans = []
 
