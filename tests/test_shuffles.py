@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
+import fixture
 import pytest
+from pyspark.sql import functions as F
 from support import data_dir
 
 from spokewise import jobs, load_tables
@@ -32,6 +35,22 @@ def test_copies_are_looked_for_only_after_the_shuffle(spark, rows):
     assert plan.count("Exchange ") == 1 and plan.rindex("Aggregate(") < plan.index("Exchange ")
 
 
+def test_consolidated_rows_of_an_order_stay_together(spark):
+    # Made-up orders: one of three rows stored twice, and many that share a placeholder number.
+    day = date(2016, 1, 1)
+    order = [(day, "A", product, 1, 1, product, 1) for product in (1, 2, 3)]
+    unnumbered = [(day, "NONE", 1, customer, None, 1, None) for customer in [None, *range(2, 200)]]
+    rows = consolidate([fixture.shard(spark, order + unnumbered), fixture.shard(spark, order + unnumbered)])
+    placed = rows.select("order_number", F.spark_partition_id().alias("task"))
+    assert rows.count() == len(order + unnumbered)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = {r[0]: r[1] for r in placed.groupBy("order_number").agg(F.count_distinct("task")).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks["A"] == 1 and tasks["NONE"] > 1
+
+
 def test_arriving_rows_are_compared_only_after_the_shuffle(spark):
     earlier, _, arriving = load_tables(spark, data_dir("sf0.001")).shards
     plan = plan_of(publish.new_rows(arriving, earlier))
